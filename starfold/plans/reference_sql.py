@@ -294,3 +294,92 @@ REVIEWS_WITH_DIMENSIONS = _with("""
 SELECT r.review_id, r.stars, d.date, d.weekday, u.name AS user_name, b.name AS business_name, b.city, b.state
 FROM fact_review r JOIN dim_date d USING (date_id) JOIN dim_user u USING (user_id)
 JOIN dim_business b USING (business_id)""")
+
+_COUNTED = ("staging_businesses", "staging_users", "staging_reviews", "staging_tips", "staging_checkins",
+            "staging_friends", "dim_date", "dim_user", "dim_business", "fact_review", "fact_business_category",
+            "fact_tip", "fact_checkin", "fact_friend")
+
+WAREHOUSE_ROW_COUNTS = _with("\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS n_rows FROM {t}" for t in _COUNTED))
+RERUN_ROW_COUNTS = _with("\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS n_first, "
+    f"{'2 * ' if t.startswith('fact_') else ''}count(*) AS n_second FROM {t}" for t in _COUNTED))
+
+
+def _blank_count(t: str, c: str) -> str:
+    return (f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'not_blank' AS rule, "
+            f"count(*) FILTER (WHERE coalesce(trim(CAST({c} AS VARCHAR)), '') = '') AS violations FROM {t}")
+
+
+def _unique_count(t: str, c: str) -> str:
+    return (f"SELECT '{t}', '{c}', 'unique', (SELECT count(*) FROM (SELECT {c} FROM {t} GROUP BY {c} "
+            f"HAVING count(*) > 1))")
+
+
+_QUALITY_PARTS = (
+    [f"SELECT '{t}' AS table_name, '*' AS column_name, 'not_empty' AS rule, "
+     f"CASE WHEN count(*) = 0 THEN 1 ELSE 0 END AS violations FROM {t}"
+     for t in ("fact_review", "fact_checkin", "fact_tip", "fact_business_category", "dim_business", "dim_user")]
+    + [_unique_count("dim_user", "user_id"), _blank_count("dim_user", "name"),
+       "SELECT 'dim_user', 'user_id', 'not_null', count(*) FILTER (WHERE user_id IS NULL) FROM dim_user",
+       "SELECT 'dim_business', 'business_id', 'not_null', count(*) FILTER (WHERE business_id IS NULL) FROM dim_business",
+       _blank_count("dim_business", "name"),
+       _unique_count("fact_review", "review_id")]
+    + [_blank_count("fact_review", c) for c in ("review_id", "user_id", "business_id", "text")]
+    + ["SELECT 'fact_review', 'stars', 'range', count(*) FILTER (WHERE stars < 1 OR stars > 5) FROM fact_review"]
+    + [_blank_count("fact_business_category", c) for c in ("category", "business_id")]
+    + [_blank_count("fact_tip", c) for c in ("user_id", "business_id", "text")]
+    + [_blank_count("fact_checkin", c) for c in ("business_id", '"timestamp"')]
+    + [_blank_count("fact_friend", c) for c in ("user_id", "friend_id")])
+QUALITY_CHECKS = _with(
+    "SELECT table_name, replace(column_name, '\"', '') AS column_name, rule, CAST(violations AS BIGINT) AS violations, "
+    "violations = 0 AS passed FROM (\n" + "\nUNION ALL\n".join(_QUALITY_PARTS) + ")")
+
+
+def _pk(t: str, c: str) -> str:
+    return (f"SELECT '{t}.{c}' AS constraint, (SELECT count(*) FROM (SELECT {c} FROM {t} GROUP BY {c} "
+            f"HAVING count(*) > 1)) AS violations")
+
+
+def _fk(t: str, c: str, p: str, pc: str) -> str:
+    return (f"SELECT '{t}.{c}->{p}', (SELECT count(*) FROM {t} WHERE {c} IS NOT NULL "
+            f"AND {c} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL))")
+
+
+KEY_AUDIT = _with("\nUNION ALL\n".join(
+    [_pk("dim_date", "date_id"), _pk("dim_user", "user_id"), _pk("dim_business", "business_id"),
+     _pk("fact_review", "review_id"),
+     _fk("dim_user", "member_since_date_id", "dim_date", "date_id"),
+     _fk("fact_review", "user_id", "dim_user", "user_id"),
+     _fk("fact_review", "business_id", "dim_business", "business_id"),
+     _fk("fact_review", "date_id", "dim_date", "date_id"),
+     _fk("fact_business_category", "business_id", "dim_business", "business_id"),
+     _fk("fact_tip", "user_id", "dim_user", "user_id"), _fk("fact_tip", "business_id", "dim_business", "business_id"),
+     _fk("fact_checkin", "business_id", "dim_business", "business_id"),
+     _fk("fact_checkin", "date_id", "dim_date", "date_id"),
+     _fk("fact_friend", "user_id", "dim_user", "user_id"), _fk("fact_friend", "friend_id", "dim_user", "user_id")]))
+
+REJECTS_BY_REASON = _with("""
+SELECT table_name, reason, count(*) AS n_rows FROM (
+  SELECT 'dim_user' AS table_name, CASE WHEN user_id IS NULL THEN 'null:user_id' WHEN name IS NULL THEN 'null:name' END
+         AS reason FROM staging_users
+  UNION ALL
+  SELECT 'dim_business', CASE WHEN business_id IS NULL THEN 'null:business_id' WHEN name IS NULL THEN 'null:name' END
+  FROM staging_businesses
+  UNION ALL
+  SELECT 'fact_review', CASE WHEN review_id IS NULL THEN 'null:review_id' WHEN user_id IS NULL THEN 'null:user_id'
+         WHEN business_id IS NULL THEN 'null:business_id' WHEN stars IS NULL THEN 'null:stars'
+         WHEN date IS NULL THEN 'null:date_id' WHEN text IS NULL THEN 'null:text' END FROM staging_reviews
+  UNION ALL
+  SELECT 'fact_business_category', CASE WHEN business_id IS NULL THEN 'null:business_id' END
+  FROM (SELECT business_id FROM fact_business_category WHERE false)
+  UNION ALL
+  SELECT 'fact_tip', CASE WHEN user_id IS NULL THEN 'null:user_id' WHEN business_id IS NULL THEN 'null:business_id'
+         WHEN text IS NULL THEN 'null:text' WHEN length(text) > 5000 THEN 'too_long:text' END FROM staging_tips
+  UNION ALL
+  SELECT 'fact_checkin', CASE WHEN business_id IS NULL THEN 'null:business_id' WHEN date IS NULL
+         THEN 'null:timestamp' END FROM staging_checkins
+  UNION ALL
+  SELECT 'fact_friend', CASE WHEN user_id IS NULL THEN 'null:user_id' WHEN friend_id IS NULL
+         THEN 'null:friend_id' END FROM staging_friends)
+WHERE reason IS NOT NULL GROUP BY 1, 2""")

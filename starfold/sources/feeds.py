@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 
 from starfold.schema import RAW_SCHEMAS
 
+# NULL is written as \N, so an empty string ('', written quoted) reads back as ''.
+NULL_MARK = "\\N"
+
 
 def feed_path(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
@@ -37,14 +40,14 @@ def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType, header
 
     With ``header=True`` each part's first line is skipped. FAILFAST makes a
     malformed line fail the job instead of loading NULLs. Values are not
-    trimmed and empty fields stay empty strings, so callers apply their own
-    conforming rules.
+    trimmed, a quoted empty field stays '', and only \\N reads as NULL, so
+    callers apply their own conforming rules.
     """
     return (spark.read.schema(schema)
             .option("header", header).option("mode", "FAILFAST")
             .option("escape", '"').option("multiLine", False)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("emptyValue", "")
+            .option("nullValue", NULL_MARK).option("emptyValue", "")
             .csv(path))
 
 
@@ -53,6 +56,7 @@ def write_csv_folder(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
      .option("quoteAll", True).option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False).option("emptyValue", '""')
+     .option("nullValue", NULL_MARK)
      .csv(path))
 
 
