@@ -383,3 +383,48 @@ SELECT table_name, reason, count(*) AS n_rows FROM (
   SELECT 'fact_friend', CASE WHEN user_id IS NULL THEN 'null:user_id' WHEN friend_id IS NULL
          THEN 'null:friend_id' END FROM staging_friends)
 WHERE reason IS NOT NULL GROUP BY 1, 2""")
+
+
+def _field(key: str) -> str:
+    # value text of the top-level key equal to ``key`` ignoring case
+    found = f"list_filter(json_keys(line), lambda k: lower(k) = '{key}')"
+    return f"(CASE WHEN len({found}) > 0 THEN json_extract_string(line, '$.\"' || {found}[1] || '\"') END)"
+
+
+def _valid_time(v: str) -> str:
+    return (f"(regexp_full_match(trim({v}), '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}') "
+            f"AND try_strptime(trim({v}), '%Y-%m-%d %H:%M:%S') IS NOT NULL)")
+
+
+_LINE_REASON = f"""
+CASE
+  WHEN NOT coalesce(json_valid(line), false) OR json_type(line) IS DISTINCT FROM 'OBJECT' THEN 'not_object'
+  WHEN len(list_distinct(list_transform(json_keys(line), lambda k: lower(k)))) < len(json_keys(line)) THEN 'duplicate_key'
+  WHEN (feed = 'review' AND ({_field('review_id')} IS NULL OR {_field('user_id')} IS NULL
+                             OR {_field('business_id')} IS NULL))
+    OR (feed = 'user' AND {_field('user_id')} IS NULL)
+    OR (feed IN ('business', 'checkin') AND {_field('business_id')} IS NULL)
+    OR (feed = 'tip' AND ({_field('user_id')} IS NULL OR {_field('business_id')} IS NULL)) THEN 'missing_id'
+  WHEN (feed IN ('review', 'tip') AND {_field('date')} IS NOT NULL AND NOT {_valid_time(_field('date'))})
+    OR (feed = 'user' AND {_field('member_since')} IS NOT NULL AND NOT {_valid_time(_field('member_since'))})
+    OR (feed = 'checkin' AND {_field('date')} IS NOT NULL
+        AND list_bool_or(list_transform(string_split({_field('date')}, ','), lambda x: NOT {_valid_time('x')})))
+    THEN 'bad_time'
+END"""
+
+BAD_FEED_LINES = f"""
+SELECT line_id, feed, reason FROM (SELECT line_id, feed, {_LINE_REASON.strip()} AS reason FROM feed_lines)
+WHERE reason IS NOT NULL"""
+
+
+def _num(key: str, to: str) -> str:
+    d = f"TRY_CAST({_field(key)} AS DOUBLE)"
+    return f"TRY_CAST(round({d}) AS INTEGER)" if to == "INTEGER" else f"TRY_CAST({d} AS {to})"
+
+
+CONFORMED_REVIEW_LINES = f"""
+SELECT line_id, {_text(_field('review_id'), 22)} AS review_id, {_text(_field('user_id'), 22)} AS user_id,
+       {_text(_field('business_id'), 22)} AS business_id, {_num('cool', 'INTEGER')} AS cool,
+       {_time(_blank_null(_field('date')))} AS date, {_num('funny', 'INTEGER')} AS funny,
+       {_num('stars', 'FLOAT')} AS stars, {_text(_field('text'), 5000)} AS text, {_num('useful', 'INTEGER')} AS useful
+FROM (SELECT * FROM feed_lines WHERE feed = 'review' AND ({_LINE_REASON.strip()}) IS NULL)"""
