@@ -69,11 +69,13 @@ class Warehouse:
                 created.append(spec.name)
         return created
 
-    def create_table(self, spec: Table, location: str | None = None) -> None:
+    def create_table(self, spec: Table, location: str | None = None,
+                     partitioned_by: tuple[str, ...] = ()) -> None:
         location = location or os.path.join(self.root, spec.name, "v0")
+        parts = f" PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(spec.name)} ({spec.ddl_columns()}) "
-            f"USING parquet LOCATION '{quote(location)}'")
+            f"USING parquet{parts} LOCATION '{quote(location)}'")
 
     # ---------------------------------------------------------- loads
     def _conformed(self, table: str, df: DataFrame) -> DataFrame:
@@ -109,5 +111,22 @@ class Warehouse:
         self.append(table, df)
         return True
 
+    def overwrite_partition(self, table: str, df: DataFrame, partition: dict[str, object]) -> None:
+        """Replace exactly one partition of a partitioned table with ``df``'s rows.
+
+        A static ``INSERT OVERWRITE ... PARTITION`` touches only that partition;
+        when ``df`` is empty the partition ends up empty.
+        """
+        cols = [f for f in self.table(table).schema.fields if f.name not in partition]
+        view = f"_starfold_slice_{uuid.uuid4().hex[:12]}"
+        df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in cols]).createOrReplaceTempView(view)
+        spec = ", ".join(f"`{k}` = {v!r}" if isinstance(v, str) else f"`{k}` = {v}" for k, v in partition.items())
+        try:
+            self.spark.sql(f"INSERT OVERWRITE TABLE {self.qualified(table)} PARTITION ({spec}) "
+                           f"SELECT {', '.join('`' + f.name + '`' for f in cols)} FROM `{view}`")
+        finally:
+            self.spark.catalog.dropTempView(view)
+        self.spark.catalog.refreshTable(self.qualified(table))
+
     def row_count(self, table: str) -> int:
         return self.table(table).count()

@@ -428,3 +428,44 @@ SELECT line_id, {_text(_field('review_id'), 22)} AS review_id, {_text(_field('us
        {_time(_blank_null(_field('date')))} AS date, {_num('funny', 'INTEGER')} AS funny,
        {_num('stars', 'FLOAT')} AS stars, {_text(_field('text'), 5000)} AS text, {_num('useful', 'INTEGER')} AS useful
 FROM (SELECT * FROM feed_lines WHERE feed = 'review' AND ({_LINE_REASON.strip()}) IS NULL)"""
+
+_BUSINESS_VALUES = ("address", "categories", "city", "is_open", "latitude", "longitude", "name", "postal_code",
+                    "review_count", "stars", "state")
+_CONFORMED_BUSINESS = (f"{_text('business_id', 22)} AS business_id, {_text('address')} AS address, "
+                       f"{_text('categories')} AS categories, {_text('city')} AS city, "
+                       f"CAST(is_open AS BOOLEAN) AS is_open, CAST(latitude AS DOUBLE) AS latitude, "
+                       f"CAST(longitude AS DOUBLE) AS longitude, {_text('name')} AS name, "
+                       f"{_text('postal_code', 32)} AS postal_code, CAST(review_count AS INTEGER) AS review_count, "
+                       f"CAST(stars AS FLOAT) AS stars, {_text('state', 3)} AS state")
+_VALUES = ", ".join(_BUSINESS_VALUES)
+
+DELIVERY_SLICE = f"""
+SELECT delivery_date, {_CONFORMED_BUSINESS} FROM business_updates WHERE delivery_date = DATE '2022-01-10'"""
+
+CURRENT_BUSINESSES = f"""
+WITH base AS (SELECT DISTINCT {_CONFORMED_BUSINESS} FROM businesses),
+upd AS (SELECT delivery_date, {_CONFORMED_BUSINESS} FROM business_updates),
+latest AS (SELECT * FROM upd QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY delivery_date DESC) = 1)
+SELECT business_id, delivery_date AS last_delivery, {_VALUES} FROM latest
+UNION ALL
+SELECT business_id, CAST(NULL AS DATE), {_VALUES} FROM base WHERE business_id NOT IN (SELECT business_id FROM latest)"""
+
+_SAME_AS_PREVIOUS = " AND ".join(
+    f"{c} IS NOT DISTINCT FROM lag({c}) OVER w" for c in _BUSINESS_VALUES)
+
+BUSINESS_VERSIONS = f"""
+WITH rows AS (
+  SELECT * FROM (SELECT DISTINCT business_id, CAST(NULL AS DATE) AS valid_from, {_VALUES}
+                 FROM (SELECT {_CONFORMED_BUSINESS} FROM businesses))
+  UNION ALL
+  SELECT DISTINCT business_id, delivery_date, {_VALUES}
+  FROM (SELECT delivery_date, {_CONFORMED_BUSINESS} FROM business_updates)),
+marked AS (
+  SELECT *, row_number() OVER w = 1 OR NOT ({_SAME_AS_PREVIOUS}) AS opens
+  FROM rows WINDOW w AS (PARTITION BY business_id ORDER BY valid_from NULLS FIRST)),
+versions AS (SELECT * FROM marked WHERE opens)
+SELECT business_id, CAST(row_number() OVER v AS INTEGER) AS version, valid_from,
+       lead(valid_from) OVER v AS valid_to, lead(valid_from) OVER v IS NULL AS is_current, {_VALUES}
+FROM versions WINDOW v AS (PARTITION BY business_id ORDER BY valid_from NULLS FIRST)"""
+
+REVIEWS_OF_DAY = _with("SELECT * FROM fact_review WHERE date_id = 20190615")
