@@ -110,7 +110,9 @@ busiest AS (
 
 
 def _with(body: str) -> str:
-    return f"WITH {WAREHOUSE_CTES.strip()}\n{body.strip()}"
+    body = body.strip()
+    sep = "" if body.startswith(",") else "\n"
+    return f"WITH {WAREHOUSE_CTES.strip()}{sep}{body}"
 
 
 _BEST = "stars DESC NULLS LAST, review_count DESC NULLS LAST, business_id"
@@ -469,3 +471,17 @@ SELECT business_id, CAST(row_number() OVER v AS INTEGER) AS version, valid_from,
 FROM versions WINDOW v AS (PARTITION BY business_id ORDER BY valid_from NULLS FIRST)"""
 
 REVIEWS_OF_DAY = _with("SELECT * FROM fact_review WHERE date_id = 20190615")
+
+RECIPROCAL_FRIENDS = _with("""
+SELECT DISTINCT x.user_id AS user_a, x.friend_id AS user_b FROM fact_friend x
+WHERE x.user_id < x.friend_id
+  AND EXISTS (SELECT 1 FROM fact_friend y WHERE y.user_id = x.friend_id AND y.friend_id = x.user_id)""")
+
+TRIANGLES_PER_USER = _with(""",
+v AS (SELECT DISTINCT user_id AS id FROM dim_user),
+e AS (SELECT DISTINCT least(user_id, friend_id) AS a, greatest(user_id, friend_id) AS b FROM fact_friend
+      WHERE user_id <> friend_id AND user_id IN (SELECT id FROM v) AND friend_id IN (SELECT id FROM v)),
+adj AS (SELECT a AS s, b AS d FROM e UNION ALL SELECT b, a FROM e),
+t AS (SELECT x.s AS id, count(*) AS n FROM adj x JOIN adj y ON x.s = y.s AND x.d < y.d
+      JOIN e z ON z.a = x.d AND z.b = y.d GROUP BY 1)
+SELECT v.id AS user_id, CAST(coalesce(t.n, 0) AS BIGINT) AS triangles FROM v LEFT JOIN t USING (id)""")
