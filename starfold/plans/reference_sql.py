@@ -485,3 +485,7 @@ adj AS (SELECT a AS s, b AS d FROM e UNION ALL SELECT b, a FROM e),
 t AS (SELECT x.s AS id, count(*) AS n FROM adj x JOIN adj y ON x.s = y.s AND x.d < y.d
       JOIN e z ON z.a = x.d AND z.b = y.d GROUP BY 1)
 SELECT v.id AS user_id, CAST(coalesce(t.n, 0) AS BIGINT) AS triangles FROM v LEFT JOIN t USING (id)""")
+
+DISTINCT_REVIEWS_PER_DAY = _with("""
+SELECT strptime(CAST(date_id AS VARCHAR), '%Y%m%d')::DATE AS date, count(DISTINCT review_id) AS n_reviews
+FROM fact_review GROUP BY 1""")
