@@ -95,9 +95,10 @@ def rating_predictions(facts: DataFrame, rank: int = 8, reg: float = 0.1, bias_r
     model = als.fit(residuals)
     scored = (test.join(user_bias, "user_id", "left").join(item_bias, "business_id", "left")
               .join(users, "user_id", "left").join(items, "business_id", "left"))
-    factors = model.transform(scored.where(F.col("user_id_ix").isNotNull() & F.col("business_id_ix").isNotNull()))
-    scored = scored.join(factors.select("review_id", "user_id_ix", "business_id_ix", F.col("prediction").alias("f")),
-                         ["review_id", "user_id_ix", "business_id_ix"], "left")
+    pairs = (scored.where(F.col("user_id_ix").isNotNull() & F.col("business_id_ix").isNotNull())
+             .select("user_id_ix", "business_id_ix").distinct())
+    factors = model.transform(pairs).select("user_id_ix", "business_id_ix", F.col("prediction").alias("f"))
+    scored = scored.join(factors, ["user_id_ix", "business_id_ix"], "left")
     factor = F.when(F.isnan("f"), F.lit(0.0)).otherwise(F.coalesce("f", F.lit(0.0)))
     raw = F.lit(mu) + F.coalesce("bu", F.lit(0.0)) + F.coalesce("bi", F.lit(0.0)) + factor
     return scored.select("review_id", "user_id", "business_id",
