@@ -99,6 +99,28 @@ def load_calendar(spark: SparkSession, wh: Warehouse) -> bool:
     return wh.load_if_empty("dim_date", model.calendar(spark, *span))
 
 
+CALENDAR_CSV = T.StructType([
+    T.StructField("date_id", T.IntegerType()), T.StructField("date", T.DateType()),
+    T.StructField("day", T.ShortType()), T.StructField("week", T.ShortType()),
+    T.StructField("weekday", T.ShortType()), T.StructField("month", T.ShortType()),
+    T.StructField("quarter", T.ShortType()), T.StructField("year", T.ShortType())])
+
+
+def load_calendar_from_csv(spark: SparkSession, wh: Warehouse, path: str) -> bool:
+    """Load dim_date from a headerless calendar CSV, by column position, only when dim_date is empty.
+
+    The file is parsed in full (FAILFAST) before anything is written, so a
+    malformed line fails the load and leaves dim_date as it was.
+    """
+    wh.create_schema({"dim_date": WAREHOUSE["dim_date"]})
+    if not wh.table("dim_date").isEmpty():
+        return False
+    rows = (spark.read.schema(CALENDAR_CSV).option("header", False).option("mode", "FAILFAST")
+            .option("dateFormat", "yyyy-MM-dd").csv(path))
+    rows.count()
+    return wh.load_if_empty("dim_date", rows)
+
+
 def load_model_table(wh: Warehouse, table: str, mode: str) -> None:
     """Build one dimension or fact from its staging table and load it with its quarantine."""
     source, build = model.BUILDERS[table]
