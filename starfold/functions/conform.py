@@ -43,31 +43,29 @@ def conform_text(c: str | Column, width: int | None = None) -> Column:
 def try_parse_time(c: str | Column) -> Column:
     """Parse trimmed 'yyyy-MM-dd HH:mm:ss' text to TIMESTAMP_NTZ, NULL if it is not a real time.
 
-    The shape check keeps the parse strict; the parse itself rejects impossible
-    dates such as February 29 of a common year. Components are rebuilt with
-    ``make_timestamp_ntz`` so the result never passes through a time zone.
+    The shape check keeps the parse strict (two-digit fields, nothing around
+    them); ``try_to_timestamp`` rejects impossible dates such as February 29
+    of a common year. Only text that passed both reaches ``to_timestamp_ntz``,
+    which never goes through a time zone.
     """
     s = F.trim(col_(c))
-    valid = s.rlike(_TIME_SHAPE) & F.try_to_timestamp(s, F.lit(TIME_FORMAT)).isNotNull()
-    parsed = F.try_make_timestamp_ntz(
-        F.substring(s, 1, 4).cast("int"), F.substring(s, 6, 2).cast("int"),
-        F.substring(s, 9, 2).cast("int"), F.substring(s, 12, 2).cast("int"),
-        F.substring(s, 15, 2).cast("int"), F.substring(s, 18, 2).cast("int"))
-    return F.when(valid, parsed)
+    fmt = F.lit(TIME_FORMAT)
+    valid = s.rlike(_TIME_SHAPE) & F.try_to_timestamp(s, fmt).isNotNull()
+    return F.when(valid, F.to_timestamp_ntz(s, fmt))
 
 
 def is_valid_time(c: str | Column) -> Column:
     """True when the trimmed text is a real calendar time in 'yyyy-MM-dd HH:mm:ss'."""
-    return try_parse_time(c).isNotNull()
+    s = F.trim(col_(c))
+    return s.rlike(_TIME_SHAPE) & F.try_to_timestamp(s, F.lit(TIME_FORMAT)).isNotNull()
 
 
 def parse_time_strict(c: str | Column, what: str) -> Column:
     """Parse a time; a non-NULL value that is not a real time fails the job."""
     c = col_(c)
-    parsed = try_parse_time(c)
-    return F.when(c.isNotNull() & parsed.isNull(),
-                  F.raise_error(F.concat(F.lit(f"unparseable {what}: '"), c, F.lit("'")))
-                  ).otherwise(parsed)
+    return F.coalesce(try_parse_time(c), F.when(
+        c.isNotNull(), F.raise_error(F.concat(F.lit(f"unparseable {what}: '"), c, F.lit("'")))
+    ).cast("timestamp_ntz"))
 
 
 def date_key(c: str | Column) -> Column:

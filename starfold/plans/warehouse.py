@@ -18,6 +18,8 @@ leaves every table as it was.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +51,18 @@ QUALITY_REPORT = Table("quality_report", (
     Column("rule", T.StringType()), Column("violations", T.LongType()), Column("passed", T.BooleanType())))
 
 
+def run_together(steps: list[Callable[[], object]], max_parallel: int = 4) -> None:
+    """Run independent load steps as concurrent Spark jobs; the first failure is raised.
+
+    Each step is its own action; submitting them from several threads lets
+    the scheduler run the stages of small tables side by side instead of
+    leaving most of the cluster idle between them.
+    """
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
+
+
 def processed_paths(wh: Warehouse) -> dict[str, str]:
     return {"checkins": os.path.join(wh.root, "processed", "checkins"),
             "friends": os.path.join(wh.root, "processed", "friends")}
@@ -57,8 +71,12 @@ def processed_paths(wh: Warehouse) -> dict[str, str]:
 def write_processed_zone(spark: SparkSession, source_dir: str, wh: Warehouse) -> dict[str, str]:
     """Un-nest check-ins and friends into header CSV folders, replacing them."""
     paths = processed_paths(wh)
-    write_csv_folder(unnest.unnest_checkins(read_feed(spark, source_dir, "checkins")), paths["checkins"])
-    write_csv_folder(unnest.unnest_friends(read_feed(spark, source_dir, "reviewers")), paths["friends"])
+    run_together([
+        lambda: write_csv_folder(unnest.unnest_checkins(read_feed(spark, source_dir, "checkins")),
+                                 paths["checkins"]),
+        lambda: write_csv_folder(unnest.unnest_friends(read_feed(spark, source_dir, "reviewers")),
+                                 paths["friends"]),
+    ])
     return paths
 
 
@@ -77,14 +95,16 @@ def stage_all(spark: SparkSession, source_dir: str, wh: Warehouse) -> None:
         return read_feed(spark, source_dir, name)
 
     paths = processed_paths(wh)
-    wh.replace("staging_businesses", staging.stage_businesses(raw("businesses")))
-    wh.replace("staging_users", staging.stage_users(raw("reviewers")))
-    wh.replace("staging_reviews", staging.stage_reviews(raw("reviews")))
-    wh.replace("staging_tips", staging.stage_tips(raw("tips")))
-    wh.replace("staging_checkins",
-               staging.stage_checkins(read_csv_folder(spark, paths["checkins"], UNNESTED_CHECKINS)))
-    wh.replace("staging_friends",
-               staging.stage_friends(read_csv_folder(spark, paths["friends"], UNNESTED_FRIENDS)))
+    run_together([
+        lambda: wh.replace("staging_businesses", staging.stage_businesses(raw("businesses"))),
+        lambda: wh.replace("staging_users", staging.stage_users(raw("reviewers"))),
+        lambda: wh.replace("staging_reviews", staging.stage_reviews(raw("reviews"))),
+        lambda: wh.replace("staging_tips", staging.stage_tips(raw("tips"))),
+        lambda: wh.replace("staging_checkins", staging.stage_checkins(
+            read_csv_folder(spark, paths["checkins"], UNNESTED_CHECKINS))),
+        lambda: wh.replace("staging_friends", staging.stage_friends(
+            read_csv_folder(spark, paths["friends"], UNNESTED_FRIENDS))),
+    ])
 
 
 def load_calendar(spark: SparkSession, wh: Warehouse) -> bool:
@@ -142,10 +162,8 @@ def load_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse | None =
     if stage_feeds:
         stage_all(spark, source_dir, wh)
     load_calendar(spark, wh)
-    for table in DIMENSIONS:
-        load_model_table(wh, table, dimension_mode)
-    for table in FACTS:
-        load_model_table(wh, table, fact_mode)
+    run_together([lambda t=t: load_model_table(wh, t, dimension_mode) for t in DIMENSIONS])
+    run_together([lambda t=t: load_model_table(wh, t, fact_mode) for t in FACTS])
     report = quality.quality_report(wh.table)
     wh.replace(QUALITY_REPORT.name, report)
     if raise_on_failure:

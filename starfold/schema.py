@@ -207,3 +207,15 @@ ALL_TABLES: dict[str, Table] = {**STAGING, **WAREHOUSE}
 
 DIMENSIONS = ("dim_user", "dim_business")
 FACTS = ("fact_review", "fact_business_category", "fact_tip", "fact_checkin", "fact_friend")
+
+
+def data_dictionary_rows() -> list[tuple[str, bool, str, str, bool, str, str]]:
+    """One row per warehouse column: table, is_key, column, type, nullable, description, source."""
+    rows = []
+    for spec in WAREHOUSE.values():
+        fk = {c for c, _, _ in spec.foreign_keys}
+        for c in spec.columns:
+            type_name = c.type.simpleString() + (f"({c.width})" if c.width else "")
+            rows.append((spec.name, c.name == spec.primary_key or c.name in fk, c.name, type_name,
+                         c.nullable, c.description, c.source))
+    return rows
