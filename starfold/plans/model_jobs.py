@@ -1,7 +1,9 @@
-"""Jobs that stage feeds and build the warehouse tables from a folder of raw feeds.
+"""Jobs that stage one feed, or load one warehouse table, from a folder of raw feeds.
 
-These return the rows a load would write. ``starfold.plans.warehouse`` runs
-the same steps against real tables.
+The ``stage_*`` jobs return the conformed rows. The ``build_*`` jobs load
+the table into a new warehouse (staging it first, quarantining rejected
+rows, in the table's mode: dimensions replace, facts append) and return the
+loaded table.
 """
 
 from __future__ import annotations
@@ -9,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starfold.plans.inputs import Feeds
+from starfold.plans.warehouse import load_one
 
 
 def stage_businesses(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -28,32 +31,32 @@ def stage_tips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Feeds(spark, source_dir).dim_date()
+    return load_one(spark, source_dir, "dim_date")
 
 
 def build_dim_user(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Feeds(spark, source_dir).loaded("dim_user")
+    return load_one(spark, source_dir, "dim_user")
 
 
 def build_dim_business(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Feeds(spark, source_dir).loaded("dim_business")
+    return load_one(spark, source_dir, "dim_business")
 
 
 def build_fact_review(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Feeds(spark, source_dir).loaded("fact_review")
+    return load_one(spark, source_dir, "fact_review")
 
 
 def build_fact_business_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Feeds(spark, source_dir).loaded("fact_business_category")
+    return load_one(spark, source_dir, "fact_business_category")
 
 
 def build_fact_checkin(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Feeds(spark, source_dir).loaded("fact_checkin")
+    return load_one(spark, source_dir, "fact_checkin")
 
 
 def build_fact_tip(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Feeds(spark, source_dir).loaded("fact_tip")
+    return load_one(spark, source_dir, "fact_tip")
 
 
 def build_fact_friend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Feeds(spark, source_dir).loaded("fact_friend")
+    return load_one(spark, source_dir, "fact_friend")

@@ -183,6 +183,46 @@ def table_counts(wh: Warehouse, column: str = "n_rows") -> DataFrame:
 
 # ------------------------------------------------------------------ jobs
 
+STAGERS = {
+    "staging_businesses": ("businesses", staging.stage_businesses),
+    "staging_users": ("reviewers", staging.stage_users),
+    "staging_reviews": ("reviews", staging.stage_reviews),
+    "staging_tips": ("tips", staging.stage_tips),
+}
+DEFAULT_MODE = {**{t: REPLACE for t in DIMENSIONS}, **{t: APPEND for t in FACTS}}
+
+
+def stage_one(spark: SparkSession, source_dir: str, wh: Warehouse, table: str) -> None:
+    """Stage one feed into its staging table (check-ins and friends through the processed zone)."""
+    if table in STAGERS:
+        feed, stage = STAGERS[table]
+        wh.replace(table, stage(read_feed(spark, source_dir, feed)))
+        return
+    paths = processed_paths(wh)
+    if table == "staging_checkins":
+        write_csv_folder(unnest.unnest_checkins(read_feed(spark, source_dir, "checkins")), paths["checkins"])
+        wh.replace(table, staging.stage_checkins(read_csv_folder(spark, paths["checkins"], UNNESTED_CHECKINS)))
+    elif table == "staging_friends":
+        write_csv_folder(unnest.unnest_friends(read_feed(spark, source_dir, "reviewers")), paths["friends"])
+        wh.replace(table, staging.stage_friends(read_csv_folder(spark, paths["friends"], UNNESTED_FRIENDS)))
+    else:
+        raise KeyError(table)
+
+
+def load_one(spark: SparkSession, source_dir: str, table: str, wh: Warehouse | None = None) -> DataFrame:
+    """Stage what ``table`` needs and load it, with its quarantine, in its default mode; returns the table."""
+    wh = wh or Warehouse(spark)
+    create_all(wh)
+    if table == "dim_date":
+        run_together([lambda t=t: stage_one(spark, source_dir, wh, t)
+                      for t in ("staging_reviews", "staging_tips", "staging_checkins", "staging_users")])
+        load_calendar(spark, wh)
+    else:
+        stage_one(spark, source_dir, wh, model.BUILDERS[table][0])
+        load_model_table(wh, table, DEFAULT_MODE[table])
+    return wh.table(table)
+
+
 def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load a new warehouse from the feeds; one row per table with its row count."""
     wh = load_warehouse(spark, source_dir)
