@@ -354,10 +354,16 @@ def review_star_join(fact_review: DataFrame, dim_user: DataFrame, dim_business:
 
 # ------------------------------------------------------------ estimates
 
-def approx_distinct_reviewers(fact_review: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct reviewers per business (relative error ~ rsd)."""
+def approx_distinct_reviewers(fact_review: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct reviewers per business from a mergeable HLL sketch.
+
+    The sketch keeps exact hash coupons while a business has few reviewers,
+    so small counts do not suffer register collisions, and has about
+    1.04 / sqrt(2^lg_k) relative standard error (0.8% at 14) for large ones.
+    Sketches merge map-side, so a hot business sends one sketch per map task.
+    """
     return (fact_review.groupBy("business_id")
-            .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("n_reviewers")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("n_reviewers")))
 
 
 def approx_review_length_quantiles(fact_review: DataFrame, accuracy: int = 10000) -> DataFrame:
