@@ -79,8 +79,11 @@ class Warehouse:
 
     # ---------------------------------------------------------- loads
     def _conformed(self, table: str, df: DataFrame) -> DataFrame:
+        """Bind ``df`` to the table's columns by name; a column ``df`` lacks is loaded as NULL."""
+        have = set(df.columns)
         cols = self.table(table).schema
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in cols.fields])
+        return df.select(*[(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
+                           for f in cols.fields])
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Write ``df`` to a new folder, then point the table at it.

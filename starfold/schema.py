@@ -52,7 +52,10 @@ class Table:
         return [c.name for c in self.columns if not c.nullable]
 
     def ddl_columns(self) -> str:
-        return ", ".join(f"`{c.name}` {c.type.simpleString()}" for c in self.columns)
+        def comment(c: Column) -> str:
+            text = c.description.replace("\\", "\\\\").replace("'", "\\'")
+            return f" COMMENT '{text}'" if text else ""
+        return ", ".join(f"`{c.name}` {c.type.simpleString()}{comment(c)}" for c in self.columns)
 
 
 S, I, SH, F, D = T.StringType(), T.IntegerType(), T.ShortType(), T.FloatType(), T.DoubleType()

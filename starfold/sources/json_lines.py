@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfold.functions.conform import conform_text, is_valid_time, parse_time_strict
-from starfold.schema import ID_WIDTH, TEXT_WIDTH
+from starfold.schema import STAGING
 
 # Ids a line must carry, per feed.
 REQUIRED_IDS = {
@@ -82,30 +82,46 @@ def good_lines(feed_lines: DataFrame) -> DataFrame:
     return with_parse(feed_lines).where(F.col("reason").isNull()).drop("reason")
 
 
+# Staging table each JSON feed is conformed to.
+STAGING_OF_FEED = {"review": "staging_reviews", "user": "staging_users", "business": "staging_businesses",
+                   "tip": "staging_tips"}
+
+
 def _number(text: Column, to: str) -> Column:
-    """A JSON number given as a number or as a string; ints are rounded half away from zero."""
+    """A JSON number given as a number or as a string; whole-number types round half away from zero."""
     d = text.try_cast("double")
-    if to == "int":
-        return F.round(d).try_cast("int")
+    if to in ("int", "smallint", "bigint"):
+        return F.round(d).try_cast(to)
     return d.try_cast(to)
 
 
+def _conformed_field(name: str, spark_type: str, width: int | None) -> Column:
+    """One staging column from the lower-cased field map, by the staging rules of its type."""
+    v = F.col("fields")[name]
+    if spark_type == "string":
+        return conform_text(v, width)
+    if spark_type == "timestamp_ntz":
+        return parse_time_strict(conform_text(v), name)
+    if spark_type == "boolean":
+        return F.lower(F.trim(v)).try_cast("boolean")
+    return _number(v, spark_type)
+
+
+def conform_lines(feed_lines: DataFrame, feed: str) -> DataFrame:
+    """Good lines of one JSON feed -> line_id plus that feed's typed staging columns.
+
+    Each column takes the top-level key equal to its name ignoring case; extra
+    keys and nested values are ignored and a missing key gives NULL.
+    """
+    spec = STAGING[STAGING_OF_FEED[feed]]
+    lines = good_lines(feed_lines.where(F.col("feed") == feed))
+    return lines.select("line_id", *[_conformed_field(c.name, c.type.simpleString(), c.width).alias(c.name)
+                                     for c in spec.columns])
+
+
 def conform_review_lines(feed_lines: DataFrame) -> DataFrame:
     """Good review lines -> typed review staging columns plus line_id."""
-    m = F.col("fields")
-    lines = good_lines(feed_lines.where(F.col("feed") == "review"))
-    return lines.select(
-        "line_id",
-        conform_text(m["review_id"], ID_WIDTH).alias("review_id"),
-        conform_text(m["user_id"], ID_WIDTH).alias("user_id"),
-        conform_text(m["business_id"], ID_WIDTH).alias("business_id"),
-        _number(m["cool"], "int").alias("cool"),
-        parse_time_strict(conform_text(m["date"]), "review date").alias("date"),
-        _number(m["funny"], "int").alias("funny"),
-        _number(m["stars"], "float").alias("stars"),
-        conform_text(m["text"], TEXT_WIDTH).alias("text"),
-        _number(m["useful"], "int").alias("useful"),
-    )
+    return conform_lines(feed_lines, "review")
 
 
 def infer_feed_schema(feed_lines: DataFrame) -> DataFrame:

@@ -55,3 +55,25 @@ def test_inferred_schema_lists_fields_per_feed(spark):
     assert out[("review", "review_id")] == "STRING"
     assert ("business", "attributes") in out
     assert {f for f, _ in out} == {"review", "user", "business", "tip", "checkin"}
+
+
+def test_every_json_feed_conforms_to_its_staging_columns(spark):
+    from starfold.schema import STAGING
+    src = data_dir("odd")
+    lines = feed_jobs.read_feed(spark, src, "feed_lines")
+    good = json_lines.good_lines(lines).groupBy("feed").count().collect()
+    counts = {r.feed: r["count"] for r in good}
+    for feed, table in json_lines.STAGING_OF_FEED.items():
+        out = json_lines.conform_lines(lines, feed)
+        assert out.columns == ["line_id"] + STAGING[table].column_names
+        assert out.count() == counts.get(feed, 0)
+
+
+def test_business_line_with_boolean_and_string_numbers(spark):
+    # a made-up business line: keys in odd case, is_open as a boolean, numbers as strings
+    line = ('{"Business_Id":"b1","NAME":"  ","is_open":true,"latitude":"35.5","review_count":"7.5",'
+            '"stars":4,"state":"ABCD","attributes":{"WiFi":"free"}}')
+    df = spark.createDataFrame([(1, "business", line)], "line_id bigint, feed string, line string")
+    r = json_lines.conform_lines(df, "business").first()
+    assert (r.business_id, r.name, r.is_open, r.latitude, r.review_count, r.stars, r.state) == \
+        ("b1", None, True, 35.5, 8, 4.0, "ABC")

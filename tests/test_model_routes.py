@@ -104,3 +104,30 @@ def test_blank_name_breaks_not_blank(spark):
               for r in quality.quality_report(lambda t: frames[t]).collect()}
     assert report[("dim_user", "name", "not_blank")] == 1
     assert report[("dim_user", "user_id", "not_null")] == 0
+
+
+def test_created_tables_carry_column_comments_and_keep_rows(spark):
+    from starfold.operators.loading import Warehouse
+    wh = Warehouse(spark)
+    assert "dim_user" in wh.create_schema()
+    cols = {c.name: c.description for c in spark.catalog.listColumns(f"{wh.database}.dim_user")}
+    assert cols["name"] == WAREHOUSE["dim_user"].column("name").description
+    wh.append("dim_user", spark.createDataFrame([("u1", "Ann")], "user_id string, name string"))
+    assert wh.create_schema() == []
+    assert wh.table("dim_user").count() == 1
+
+
+def test_replace_keeps_old_rows_when_the_new_load_fails(spark):
+    from starfold.operators.loading import Warehouse
+    from starfold.functions.conform import parse_time_strict
+    wh = Warehouse(spark)
+    wh.create_schema()
+    wh.replace("dim_business", spark.createDataFrame([("b1", "One")], "business_id string, name string"))
+    # made-up bad input: a time that cannot parse makes the new load fail mid-write
+    bad = spark.createDataFrame([("b2", "2021-02-29 00:00:00")], "business_id string, t string").select(
+        "business_id", parse_time_strict("t", "t").cast("string").alias("name"))
+    with pytest.raises(Exception):
+        wh.replace("dim_business", bad)
+    assert [tuple(r)[:2] for r in wh.table("dim_business").collect()] == [("b1", "One")]
+    with pytest.raises(ValueError):
+        wh.load("dim_business", bad, "merge")
