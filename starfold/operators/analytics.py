@@ -444,3 +444,22 @@ def city_name_variants(dim_business: DataFrame) -> DataFrame:
                                     spellings["city_norm"] == totals["city_norm"]])
             .select(spellings["state_norm"], spellings["city_norm"], "usual",
                     F.col("n_spellings").cast("bigint"), F.col("n_businesses").cast("bigint")))
+
+
+def category_rating_summary(fact_business_category: DataFrame, dim_business: DataFrame,
+                            fact_review: DataFrame) -> DataFrame:
+    """Per category: businesses, their mean stated stars, and the volume and mean stars of their reviews.
+
+    Reviews are reduced to one row per business before the join, and each
+    business counts once per category however often it lists it.
+    """
+    pairs = fact_business_category.select("category", "business_id").distinct()
+    stated = dim_business.groupBy("business_id").agg(F.first("stars", ignorenulls=True).alias("stated"))
+    per_business = fact_review.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s"))
+    j = pairs.join(stated, "business_id").join(per_business, "business_id", "left")
+    return j.groupBy("category").agg(
+        F.count(F.lit(1)).alias("n_businesses"),
+        F.avg("stated").alias("avg_business_stars"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_reviews"),
+        (F.sum("s") / F.sum("n")).alias("avg_review_stars"))

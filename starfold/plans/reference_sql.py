@@ -489,3 +489,12 @@ SELECT v.id AS user_id, CAST(coalesce(t.n, 0) AS BIGINT) AS triangles FROM v LEF
 DISTINCT_REVIEWS_PER_DAY = _with("""
 SELECT strptime(CAST(date_id AS VARCHAR), '%Y%m%d')::DATE AS date, count(DISTINCT review_id) AS n_reviews
 FROM fact_review GROUP BY 1""")
+
+CATEGORY_RATINGS = _with("""
+SELECT p.category, count(*) AS n_businesses, avg(b.stated) AS avg_business_stars,
+       CAST(coalesce(sum(r.n), 0) AS BIGINT) AS n_reviews, sum(r.s) / sum(r.n) AS avg_review_stars
+FROM (SELECT DISTINCT category, business_id FROM fact_business_category) p
+JOIN (SELECT business_id, any_value(stars ORDER BY stars NULLS LAST) AS stated FROM dim_business GROUP BY 1) b
+  USING (business_id)
+LEFT JOIN (SELECT business_id, count(*) AS n, sum(stars) AS s FROM fact_review GROUP BY 1) r USING (business_id)
+GROUP BY 1""")

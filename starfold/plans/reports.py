@@ -176,3 +176,10 @@ def review_star_join(spark: SparkSession, source_dir: str) -> DataFrame:
     f = Feeds(spark, source_dir)
     return A.review_star_join(f.loaded("fact_review"), f.loaded("dim_user"), f.loaded("dim_business"),
                               f.dim_date())
+
+
+def category_rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per category: businesses, mean stated stars, review volume and mean review stars."""
+    f = Feeds(spark, source_dir)
+    return A.category_rating_summary(f.loaded("fact_business_category"), f.loaded("dim_business"),
+                                     f.loaded("fact_review"))

@@ -50,6 +50,7 @@ CASES = {
     "orphan_reviews": (reports.orphan_reviews, R.ORPHANED_REVIEWS),
     "tips_by_month": (reports.tips_by_month, R.TIPS_PER_MONTH),
     "review_star_join": (reports.review_star_join, R.REVIEWS_WITH_DIMENSIONS),
+    "category_rating_summary": (reports.category_rating_summary, R.CATEGORY_RATINGS),
 }
 
 

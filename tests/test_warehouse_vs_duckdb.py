@@ -26,3 +26,25 @@ def test_matches_duckdb(spark, name, folder):
     job, sql = CASES[name]
     src = data_dir(folder)
     assert_same(job(spark, src), duck(src, sql), name)
+
+
+def test_unknown_mode_fails_before_any_write(spark):
+    from starfold.operators.loading import Warehouse
+    src = data_dir("odd")
+    wh = W.load_warehouse(spark, src, Warehouse(spark))
+    before = sorted(tuple(r) for r in W.table_counts(wh).collect())
+    with pytest.raises(ValueError):
+        W.load_warehouse(spark, src, wh, fact_mode="merge")
+    with pytest.raises(ValueError):
+        W.load_warehouse(spark, src, wh, dimension_mode="upsert")
+    assert sorted(tuple(r) for r in W.table_counts(wh).collect()) == before
+
+
+def test_dimension_append_mode_doubles_dimensions(spark):
+    from starfold.operators.loading import Warehouse
+    src = data_dir("odd")
+    out = {r.table_name: (r.n_first, r.n_second)
+           for r in W.rerun_warehouse(spark, src, dimension_mode="append").collect()}
+    assert out["dim_user"][1] == 2 * out["dim_user"][0]
+    assert out["dim_business"][1] == 2 * out["dim_business"][0]
+    assert out["dim_date"][1] == out["dim_date"][0]
