@@ -130,7 +130,9 @@ def apply_deliveries_by_day(spark: SparkSession, businesses: DataFrame, updates:
     and a restart continues from the ledger. ``max_days`` stops after that
     many newly applied days.
     """
-    done = {r[0] for r in read_ledger(spark, root).select("delivery_date").collect()}
+    ledger = read_ledger(spark, root).select("delivery_date", "snapshot").collect()
+    done = {r[0] for r in ledger}
+    last = max(ledger, key=lambda r: r[0])[1] if ledger else None
     days = sorted(r[0] for r in updates.select("delivery_date").distinct().collect()
                   if r[0] is not None)
     applied = 0
@@ -139,11 +141,13 @@ def apply_deliveries_by_day(spark: SparkSession, businesses: DataFrame, updates:
             continue
         if max_days is not None and applied >= max_days:
             break
-        current = current_snapshot(spark, root, businesses)
+        current = (spark.read.parquet(last) if last is not None
+                   else as_current(conform_base(businesses), None))
         incoming = as_current(conform_deliveries(updates.where(F.col("delivery_date") == F.lit(day))),
                               "delivery_date")
         snapshot = os.path.join(root, "snapshots", f"{day.isoformat()}-{uuid.uuid4().hex[:8]}")
         merge_current(current, incoming).write.mode("errorifexists").parquet(snapshot)
         record_applied_day(spark, root, day, snapshot)
+        last = snapshot
         applied += 1
     return current_snapshot(spark, root, businesses)

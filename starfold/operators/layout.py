@@ -2,7 +2,7 @@
 
 * ``write_bucketed`` saves a table bucketed and sorted on a key; two tables
   bucketed alike on the join key join without an Exchange.
-* ``z_order_key`` interleaves the bits of several per-key range buckets into
+* ``with_z_order_key`` interleaves the bits of several per-key range buckets into
   one long, so sorting by it clusters rows on all keys with equal weight;
   ``write_clustered`` range-partitions on that key, so each output file covers
   a narrow slice of every clustering key and Parquet min/max statistics skip
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,29 +43,38 @@ def _order_number(c: Column, is_string: bool) -> Column:
     return F.conv(F.hex(F.encode(prefix, "UTF-8")).substr(1, 12), 16, 10).cast("double")
 
 
-def z_order_key(df: DataFrame, keys: list[str], bits: int = BITS_PER_KEY,
-                relative_error: float = 0.001) -> Column:
-    """Interleaved range-bucket number of ``keys`` (Morton order)."""
+def with_z_order_key(df: DataFrame, keys: list[str], out: str = "_z", bits: int = BITS_PER_KEY,
+                     relative_error: float = 0.001) -> DataFrame:
+    """``df`` plus column ``out``: the interleaved range-bucket numbers of ``keys`` (Morton order).
+
+    Each key is mapped to an order-preserving number, cut into up to
+    ``2**bits`` ranges at approximate quantiles, and the range numbers are
+    bit-interleaved. The range lookup is ``Bucketizer``'s binary search.
+    """
     n_buckets = 1 << bits
     probs = [i / n_buckets for i in range(1, n_buckets)]
     types = dict(df.dtypes)
-    numbered = df.select(*[_order_number(F.col(k), types[k] == "string").alias(k) for k in keys])
-    bounds = numbered.approxQuantile(keys, probs, relative_error)
-    bucket_of = []
-    for k, b in zip(keys, bounds):
-        value = _order_number(F.col(k), types[k] == "string")
-        distinct = sorted(set(b))
-        edges = F.array(*[F.lit(float(x)) for x in distinct]) if distinct else F.array().cast("array<double>")
-        rank = F.coalesce(F.size(F.filter(edges, lambda e: e <= value)), F.lit(0))
-        # spread the 0..len(edges) ranks over the full bucket range, so a key
-        # with few distinct values still splits on its top bit
-        bucket_of.append(F.floor(rank * F.lit(n_buckets / (len(distinct) + 1))).cast("long"))
+    order_cols = [f"_o{j}" for j in range(len(keys))]
+    numbered = df.select("*", *[_order_number(F.col(k), types[k] == "string").alias(o)
+                                for k, o in zip(keys, order_cols)])
+    bounds = numbered.approxQuantile(order_cols, probs, relative_error)
+    splits = [[float("-inf")] + sorted(set(float(x) for x in b)) + [float("inf")] for b in bounds]
+    rank_cols = [f"_r{j}" for j in range(len(keys))]
+    ranked = Bucketizer(splitsArray=splits, inputCols=order_cols, outputCols=rank_cols,
+                        handleInvalid="keep").transform(numbered)
     z = F.lit(0).cast("long")
+    for j, (r, sp) in enumerate(zip(rank_cols, splits)):
+        # spread the ranks over the full bucket range, so a key with few
+        # distinct values still splits on its top bit; NULLs take the last range
+        width = len(sp) - 1
+        bucket = F.least(F.floor(F.col(r) * F.lit(n_buckets / width)), F.lit(n_buckets - 1)).cast("long")
+        ranked = ranked.withColumn(f"_b{j}", bucket)
     for bit in range(bits - 1, -1, -1):
-        for j, bucket in enumerate(bucket_of):
+        for j in range(len(keys)):
             position = bit * len(keys) + (len(keys) - 1 - j)
-            z = z.bitwiseOR(F.shiftleft(F.shiftright(bucket, bit).bitwiseAND(F.lit(1)), position))
-    return z
+            z = z.bitwiseOR(F.shiftleft(F.shiftright(F.col(f"_b{j}"), bit).bitwiseAND(F.lit(1)), position))
+    helper = order_cols + rank_cols + [f"_b{j}" for j in range(len(keys))]
+    return ranked.withColumn(out, z).drop(*helper)
 
 
 def write_clustered(df: DataFrame, path: str, keys: list[str], files: int) -> DataFrame:
@@ -72,12 +82,11 @@ def write_clustered(df: DataFrame, path: str, keys: list[str], files: int) -> Da
 
     A file holds whole Morton cells, so empty cells give fewer files. Returns the written rows.
     """
-    z = z_order_key(df, keys)
     # Files hold whole Morton cells: partition on the top bits of the key, so
     # a file never straddles two cells that differ in a low-order key's bit.
     total_bits = BITS_PER_KEY * len(keys)
     prefix_bits = min(total_bits, max(1, math.ceil(math.log2(files))))
     cell = F.shiftright(F.col("_z"), total_bits - prefix_bits)
-    (df.withColumn("_z", z).repartitionByRange(files, cell).sortWithinPartitions("_z")
+    (with_z_order_key(df, keys).repartitionByRange(files, cell).sortWithinPartitions("_z")
      .drop("_z").write.mode("errorifexists").parquet(path))
     return df.sparkSession.read.parquet(path)
