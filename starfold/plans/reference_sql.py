@@ -498,3 +498,18 @@ JOIN (SELECT business_id, any_value(stars ORDER BY stars NULLS LAST) AS stated F
   USING (business_id)
 LEFT JOIN (SELECT business_id, count(*) AS n, sum(stars) AS s FROM fact_review GROUP BY 1) r USING (business_id)
 GROUP BY 1""")
+
+CITY_SPELLINGS = _with(r"""
+, spelled AS (
+  SELECT DISTINCT business_id, city, state,
+         regexp_replace(regexp_replace(lower(nfc_normalize(city)), '^\s+|\s+$', '', 'g'), '\s+', ' ', 'g') AS city_norm,
+         upper(trim(state)) AS state_norm
+  FROM dim_business WHERE city IS NOT NULL),
+per_spelling AS (
+  SELECT state_norm, city_norm, city, count(DISTINCT business_id) AS n FROM spelled GROUP BY 1, 2, 3)
+SELECT p.state_norm, p.city_norm, arg_min(p.city, (-p.n, p.city)) AS usual, count(*) AS n_spellings,
+       any_value(t.n_businesses) AS n_businesses
+FROM per_spelling p
+JOIN (SELECT state_norm, city_norm, count(DISTINCT business_id) AS n_businesses FROM spelled GROUP BY 1, 2) t
+  ON p.state_norm IS NOT DISTINCT FROM t.state_norm AND p.city_norm = t.city_norm
+GROUP BY 1, 2""")

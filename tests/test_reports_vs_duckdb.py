@@ -51,6 +51,7 @@ CASES = {
     "tips_by_month": (reports.tips_by_month, R.TIPS_PER_MONTH),
     "review_star_join": (reports.review_star_join, R.REVIEWS_WITH_DIMENSIONS),
     "category_rating_summary": (reports.category_rating_summary, R.CATEGORY_RATINGS),
+    "city_name_variants": (reports.city_name_variants, R.CITY_SPELLINGS),
 }
 
 
