@@ -68,3 +68,17 @@ def test_tip_stream_restart_adds_nothing(spark):
     first = canon_rows(stream_jobs.stream_tip_load(spark, src, paths.root).collect())
     second = canon_rows(stream_jobs.stream_tip_load(spark, src, paths.root).collect())
     assert first == second
+
+
+def test_daily_counts_survive_restarts_with_late_rows(spark):
+    src = data_dir("odd")
+    reviews = read_feed(spark, src, "reviews")
+    # later batches carry older days and repeats of rows already counted
+    ordered = reviews.withColumn("_d", F.trim("date")).orderBy(F.desc("_d")).drop("_d")
+    batches = _batches(ordered, 3)
+    landing = new_work_dir(spark, "daily-input")
+    paths = ingest.StreamPaths(new_work_dir(spark, "daily-state"))
+    for batch in batches:
+        batch.coalesce(1).write.mode("append").parquet(landing)
+        out = ingest.daily_review_counts(spark, ingest.StreamSource(landing, "reviews"), paths)
+    assert_same(out, duck(src, R.DISTINCT_REVIEWS_PER_DAY), "daily after restarts")
