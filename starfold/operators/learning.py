@@ -12,7 +12,8 @@ falls on the same side), train on the rest, and score the held-out rows.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, NGram, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -33,23 +34,45 @@ def rated(facts: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ text -> sentiment
 
-def star_classifier(facts: DataFrame, num_features: int = 1 << 14, iterations: int = 30) -> DataFrame:
-    """p_positive for each held-out review with non-blank text, from a model fitted on the rest."""
-    rows = (rated(facts).where(F.coalesce(F.trim("text"), F.lit("")) != "")
-            .select("review_id", "text", (F.col("stars") >= 4).cast("double").alias("label")))
-    train = rows.where(~is_held_out(F.col("review_id")))
-    test = rows.where(is_held_out(F.col("review_id")))
-    pipeline = Pipeline(stages=[
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when they arrive in fewer partitions (a small input file)."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def text_features(num_features: int) -> PipelineModel:
+    """Words and word pairs of the lower-cased text, hashed into two blocks of ``num_features``."""
+    return PipelineModel(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[\s.,;!?]+", toLowercase=True),
         NGram(n=2, inputCol="words", outputCol="bigrams"),
         HashingTF(inputCol="words", outputCol="tf1", numFeatures=num_features),
         HashingTF(inputCol="bigrams", outputCol="tf2", numFeatures=num_features),
         VectorAssembler(inputCols=["tf1", "tf2"], outputCol="tf"),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=iterations, regParam=0.01),
     ])
-    model = pipeline.fit(train)
-    return model.transform(test).select("review_id", vector_to_array("probability")[1].alias("p_positive"))
+
+
+def star_classifier(facts: DataFrame, num_features: int = 1 << 14, iterations: int = 30) -> DataFrame:
+    """p_positive for each held-out review with non-blank text, from a model fitted on the rest.
+
+    The training text is featurized once and kept (memory, then disk) for the
+    IDF pass and every optimizer round, instead of being tokenized again for
+    each of them.
+    """
+    rows = (rated(facts).where(F.coalesce(F.trim("text"), F.lit("")) != "")
+            .select("review_id", "text", (F.col("stars") >= 4).cast("double").alias("label")))
+    train = rows.where(~is_held_out(F.col("review_id")))
+    test = rows.where(is_held_out(F.col("review_id")))
+    features = text_features(num_features)
+    train_tf = (features.transform(spread(train)).select("label", "tf")
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2).fit(train_tf)
+        model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=iterations,
+                                   regParam=0.01).fit(idf.transform(train_tf))
+    finally:
+        train_tf.unpersist()
+    scored = model.transform(idf.transform(features.transform(test)))
+    return scored.select("review_id", vector_to_array("probability")[1].alias("p_positive"))
 
 
 # ------------------------------------------------------------ ratings -> stars
