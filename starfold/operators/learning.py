@@ -21,6 +21,8 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starfold.session import checkpoint_root
+
 HELD_OUT = r"^[A-H]"
 
 
@@ -99,7 +101,10 @@ def dense_index(values: DataFrame, column: str, buckets: int = 256) -> DataFrame
 
 def rating_predictions(facts: DataFrame, rank: int = 8, reg: float = 0.1, bias_reg: float = 5.0,
                        iterations: int = 15, seed: int = 7) -> DataFrame:
-    rows = rated(facts).select("review_id", "user_id", "business_id", F.col("stars").cast("double").alias("r"))
+    checkpoint_root(facts.sparkSession)
+    # the rated rows feed the mean, both bias passes, the id indexes and ALS: derive them once
+    rows = (rated(facts).select("review_id", "user_id", "business_id", F.col("stars").cast("double").alias("r"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
     train = rows.where(~is_held_out(F.col("review_id")))
     test = rows.where(is_held_out(F.col("review_id")))
     mu = train.agg(F.avg("r")).first()[0]
@@ -124,5 +129,8 @@ def rating_predictions(facts: DataFrame, rank: int = 8, reg: float = 0.1, bias_r
     scored = scored.join(factors, ["user_id_ix", "business_id_ix"], "left")
     factor = F.when(F.isnan("f"), F.lit(0.0)).otherwise(F.coalesce("f", F.lit(0.0)))
     raw = F.lit(mu) + F.coalesce("bu", F.lit(0.0)) + F.coalesce("bi", F.lit(0.0)) + factor
-    return scored.select("review_id", "user_id", "business_id",
-                         F.least(F.lit(5.0), F.greatest(F.lit(1.0), raw)).alias("predicted"))
+    # written to the checkpoint folder, so the cached rows can be released
+    out = scored.select("review_id", "user_id", "business_id",
+                        F.least(F.lit(5.0), F.greatest(F.lit(1.0), raw)).alias("predicted")).checkpoint()
+    rows.unpersist()
+    return out
