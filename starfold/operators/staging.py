@@ -10,9 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfold.functions.conform import (
-    conform_text, cut, empty_as_null, parse_time_strict, round_half_away, trim_spaces,
-)
+from starfold.functions.conform import conform_text, cut, empty_as_null, parse_time_strict, trim_spaces
 from starfold.schema import ID_WIDTH, POSTAL_WIDTH, STAGING, STATE_WIDTH, TEXT_WIDTH
 
 
@@ -120,5 +118,4 @@ def stage_friends(edges: DataFrame) -> DataFrame:
 
 
 __all__ = ["stage_businesses", "stage_users", "stage_reviews", "stage_tips",
-           "stage_checkins", "stage_friends", "business_columns", "review_columns",
-           "tip_columns", "round_half_away"]
+           "stage_checkins", "stage_friends", "business_columns", "review_columns", "tip_columns"]

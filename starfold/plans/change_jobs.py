@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starfold.functions.conform import date_key
 from starfold.operators import changes, model
 from starfold.operators.loading import Warehouse
 from starfold.operators.staging import business_columns, stage_reviews
@@ -97,4 +96,4 @@ def load_reviews_for_day(spark: SparkSession, source_dir: str, run_date: str | d
 
 
 __all__ = ["upsert_business_updates", "business_history_scd2", "resume_business_updates",
-           "load_delivery_slice", "load_reviews_for_day", "date_key"]
+           "load_delivery_slice", "load_reviews_for_day"]

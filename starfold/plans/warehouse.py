@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from starfold.operators import model, quality, staging, unnest
 from starfold.operators.loading import APPEND, REPLACE, Warehouse, check_mode
-from starfold.schema import DIMENSIONS, FACTS, STAGING, WAREHOUSE, Column, Table
+from starfold.schema import DIMENSIONS, FACTS, WAREHOUSE, Column, Table
 from starfold.sources.feeds import read_csv_folder, read_feed, write_csv_folder
 
 STAGING_ORDER = ("staging_businesses", "staging_users", "staging_reviews", "staging_tips",
@@ -292,6 +292,6 @@ def stage_friends(spark: SparkSession, source_dir: str) -> DataFrame:
     return staging.stage_friends(unnest_friends(spark, source_dir))
 
 
-__all__ = ["load_warehouse", "build_warehouse", "rerun_warehouse", "quality_suite", "check_keys",
-           "reject_report", "unnest_checkins", "unnest_friends", "stage_checkins", "stage_friends",
-           "STAGING", "APPEND", "REPLACE"]
+__all__ = ["load_warehouse", "load_one", "load_calendar_from_csv", "build_warehouse", "rerun_warehouse",
+           "quality_suite", "check_keys", "reject_report", "unnest_checkins", "unnest_friends",
+           "stage_checkins", "stage_friends", "APPEND", "REPLACE"]
