@@ -513,3 +513,16 @@ FROM per_spelling p
 JOIN (SELECT state_norm, city_norm, count(DISTINCT business_id) AS n_businesses FROM spelled GROUP BY 1, 2) t
   ON p.state_norm IS NOT DISTINCT FROM t.state_norm AND p.city_norm = t.city_norm
 GROUP BY 1, 2""")
+
+FRIEND_GROUPS = _with(""",
+v AS (SELECT DISTINCT user_id AS id FROM dim_user),
+e AS (SELECT DISTINCT user_id AS a, friend_id AS b FROM fact_friend
+      WHERE user_id <> friend_id AND user_id IN (SELECT id FROM v) AND friend_id IN (SELECT id FROM v)),
+adj AS (SELECT a AS s, b AS d FROM e UNION SELECT b, a FROM e),
+reach AS (SELECT * FROM (
+  WITH RECURSIVE r(id, src) AS (
+    SELECT id, id FROM v
+    UNION
+    SELECT adj.d, r.src FROM r JOIN adj ON adj.s = r.id)
+  SELECT id, src FROM r))
+SELECT id AS user_id, min(src) AS component, count(*) AS component_size FROM reach GROUP BY id""")
