@@ -3,6 +3,7 @@
     python -m starfold build FEEDS_DIR [--master local[8]]
     python -m starfold report NAME FEEDS_DIR [--limit 20]
     python -m starfold list
+    python -m starfold dictionary
 """
 
 from __future__ import annotations
@@ -37,12 +38,19 @@ def main() -> None:
     r.add_argument("feeds")
     r.add_argument("--limit", type=int, default=20)
     sub.add_parser("list", help="list the jobs")
+    sub.add_parser("dictionary", help="print every warehouse column with its type, key role and description")
     for p in (b, r):
         p.add_argument("--master", default=None)
     args = parser.parse_args()
     if args.command == "list":
         print("\n".join(sorted(jobs())))
         return
+    if args.command == "dictionary":
+        from starfold.schema import data_dictionary_rows
+        for table, is_key, column, type_name, nullable, description, source in data_dictionary_rows():
+            flags = ("key " if is_key else "") + ("" if nullable else "not null")
+            print(f"{table:24s} {column:22s} {type_name:16s} {flags:14s} {description} ({source})")
+        return
     from starfold.session import build_session
     spark = build_session(args.master)
     if args.command == "build":
