@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfold.llm.benchmark_leaks import find_leaks
+from starfold.llm.hidden_states import score_texts
 from starfold.llm.license_spans import license_report
 from starfold.llm.line_rules import judge_lines
 from starfold.llm.near_documents import near_duplicates
 from starfold.llm.repeated_passages import find_repeats
+from starfold.llm.site_quality import judge_quality
 from starfold.llm.source_mix import mix
+from starfold.llm.token_edits import count_after_edits
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +52,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many bytes of each document stand in passages of 400 bytes that occur more than once."""
     return find_repeats(table(spark, folder, "documents"))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of each document before and after its personal data is masked."""
+    return count_after_edits(table(spark, folder, "documents")).drop("edited_text")
+
+
+def quality_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document from its text and from what else its source and language hold."""
+    return judge_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document under word counts and under the hidden Markov model."""
+    return score_texts(table(spark, folder, "documents"))
