@@ -79,7 +79,7 @@ def sequences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def expected(batches: Iterable[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
     """Expected starts, moves and emissions of this task's sequences, and their log likelihood at the end."""
     k = len(model.start)
-    emit = np.concatenate([model.emit, np.ones((k, 1))], axis=1).T.copy()
+    emit = np.concatenate([model.emit, np.ones((k, 1))], axis=1).T.astype(np.float32)
     total = np.zeros(k + k * k + k * CLASSES + 1)
     for batch in batches:
         data, offsets = tb.text_bytes(batch.column("classes"))
@@ -96,25 +96,30 @@ def expected(batches: Iterable[pa.RecordBatch], model: Model) -> Iterator[pa.Rec
 
 
 def _stretches(seen: np.ndarray, real: np.ndarray, emit: np.ndarray, model: Model, k: int) -> np.ndarray:
+    """Forward and backward over stretches side by side, in single precision; places past an end emit nothing."""
     steps, n = seen.shape
+    move, one = model.move.astype(np.float32), np.ones(k, np.float32)
     shown = emit[seen]
-    ahead, scale = np.empty((steps, n, k)), np.empty((steps, n, 1))
-    now = np.broadcast_to(model.start, (n, k))
+    state, scale = np.empty((steps, n, k), np.float32), np.empty((steps, n, 1), np.float32)
+    np.multiply(model.start.astype(np.float32), shown[0], out=state[0])
     for t in range(steps):
-        now = (now if t == 0 else now @ model.move) * shown[t]
-        scale[t] = now.sum(axis=1, keepdims=True)
-        now = ahead[t] = now / scale[t]
-    back, moves = np.ones((n, k)), np.zeros((k, k))
-    state = np.empty_like(ahead)
-    state[-1] = ahead[-1]
+        now = state[t]
+        if t:
+            np.matmul(state[t - 1], move, out=now)
+            now *= shown[t]
+        scale[t, :, 0] = now @ one
+        now /= scale[t]
+    shown /= scale
+    back, moves = np.ones((n, k), np.float32), np.zeros((k, k))
     for t in range(steps - 1, 0, -1):
-        coming = shown[t] * back / scale[t]
-        moves += ahead[t - 1].T @ (coming * real[t][:, None])
-        back = coming @ model.move.T
-        state[t - 1] = ahead[t - 1] * back
-    flat, weight = seen[real], state[real]
-    emitted = [np.bincount(flat, weight[:, i], CLASSES)[:CLASSES] for i in range(k)]
-    return np.concatenate([state[0].sum(axis=0), (moves * model.move).ravel(), *emitted, [np.log(scale[real]).sum()]])
+        coming = shown[t]
+        coming *= back
+        moves += state[t - 1].T @ (coming * real[t][:, None])
+        np.matmul(coming, move.T, out=back)
+        state[t - 1] *= back
+    flat, by_state = seen.ravel(), state.reshape(-1, k).T.astype(np.float64)
+    emitted = [np.bincount(flat, x, CLASSES + 1)[:CLASSES] for x in by_state]
+    return np.concatenate([state[0].sum(axis=0), (moves * model.move).ravel(), *emitted, [np.log(scale[..., 0][real]).sum()]])
 
 
 def train(texts: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> Model:
