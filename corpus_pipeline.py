@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfold.llm.benchmark_leaks import find_leaks
-from starfold.llm.line_rules import judge_lines
+from starfold.llm.line_rules import keep_clean
 from starfold.llm.near_documents import near_duplicates
 from starfold.llm.repeated_passages import drop_repeats
 from starfold.llm.source_mix import mix
@@ -26,7 +26,7 @@ def with_text(docs: DataFrame, text: str) -> DataFrame:
 
 def clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop failing lines, and documents that the quality rules reject."""
-    return with_text(judge_lines(docs).where("rules.kept"), "rules.clean_text")
+    return with_text(keep_clean(docs), "rules.clean_text")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -68,14 +68,14 @@ def repeated_words(words: Column) -> Column:
                  .otherwise(covered(places(w))))
 
 
-def judge_lines(docs: DataFrame, text: str = "text", least_words: int = 20, most_repeated_percent: int = 30,
-                least_left_percent: int = 50) -> DataFrame:
-    """The input's columns plus ``rules``: a struct of counts, verdicts and the cleaned text.
+def line_rules(text: str = "text", least_words: int = 20, most_repeated_percent: int = 30,
+               least_left_percent: int = 50) -> Column:
+    """A struct of counts, verdicts and the cleaned text.
 
     ``base_failed``: fewer than ``least_words`` words, or more than ``most_repeated_percent`` of them in repeated
     runs. ``kept``: not base_failed and at least ``least_left_percent`` of the text's length is left after the
     failing lines are gone. Lines without a word are neither judged nor counted. Null and empty texts have no
-    words and are rejected; their cleaned text is empty. Existing columns stay as they are, except one named ``rules``.
+    words and are rejected; their cleaned text is empty.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
 
@@ -101,4 +101,17 @@ def judge_lines(docs: DataFrame, text: str = "text", least_words: int = 20, most
          | (100 * r["w"]["n_repeat_words"] > most_repeated_percent * r["w"]["n_words"])).alias("base_failed"),
         (100 * r["left"]["chars_left"] >= least_left_percent * r["said"]["chars"]).alias("enough_left"),
         r["left"]["clean_text"].alias("clean_text")))
-    return docs.withColumn("rules", bound(found, lambda r: r.withField("kept", ~r["base_failed"] & r["enough_left"])))
+    return bound(found, lambda r: r.withField("kept", ~r["base_failed"] & r["enough_left"]))
+
+
+def judge_lines(docs: DataFrame, **limits: int) -> DataFrame:
+    """The documents with their ``line_rules`` in a column ``rules``; a column of that name is replaced."""
+    return docs.withColumn("rules", line_rules(**limits))
+
+
+def keep_clean(docs: DataFrame, **limits: int) -> DataFrame:
+    """The documents that the rules keep, with ``rules``. As a generator's output the rules are computed only once;
+    a plain filter would compute them again for the rows that pass.
+    """
+    passed = F.filter(F.array(line_rules(**limits)), lambda r: r["kept"])
+    return docs.drop("rules").select("*", F.explode(passed).alias("rules"))

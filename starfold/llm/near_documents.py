@@ -4,9 +4,9 @@
    set collapse into one representative, so thousands of copies cost one row each and no pairs.
 2. Representatives that agree on a band of the signature meet. Their signatures are compared batch by batch;
    a pair is dropped as soon as the posterior probability that its similarity reaches the threshold falls under
-   the chosen miss probability. What survives is kept as a spanning forest: as many pairs as documents.
+   the chosen miss probability. What survives is kept as trees, written as stars: fewer pairs than documents.
 3. Each tree of surviving pairs is a family. Inside a family the full shingle sets are intersected exactly, and
-   a link is written only where it joins two parts not yet joined.
+   each linked part is written as a star around its first document.
 4. Components of the links give each document the smallest id it can reach.
 
 Large buckets and families are dealt out as pairs of blocks, so no task holds one whole.
@@ -101,19 +101,20 @@ def agreeing(one: np.ndarray, others: np.ndarray, threshold: float, miss: float)
 
 
 def forest(signatures: np.ndarray, threshold: float, miss: float) -> Iterator[tuple[int, int]]:
-    """A spanning forest of the pairs that survive the comparison, strongest first."""
+    """Trees of the pairs that survive the comparison, each given as pairs of its first row and another."""
     rest = np.arange(1, len(signatures))
-    best, partner, node = np.full(len(rest), -1), np.zeros(len(rest), np.int64), 0
+    best, node, root = np.full(len(rest), -1), 0, 0
     while len(rest):
         score = agreeing(signatures[node], signatures[rest], threshold, miss)
-        better = score > best
-        best[better], partner[better] = score[better], node
+        best = np.maximum(best, score)
         k = int(best.argmax())
         node = int(rest[k])
         if best[k] >= 0:
-            yield int(partner[k]), node
+            yield root, node
+        else:
+            root = node
         keep = np.arange(len(rest)) != k
-        rest, best, partner = rest[keep], best[keep], partner[keep]
+        rest, best = rest[keep], best[keep]
 
 
 def propose(batches: Iterable[pa.RecordBatch], threshold: float, miss: float) -> Iterator[pa.RecordBatch]:
@@ -126,7 +127,8 @@ def propose(batches: Iterable[pa.RecordBatch], threshold: float, miss: float) ->
         good = twos[agreeing(held[twos], held[twos + 1], threshold, miss) >= 0] if len(twos) else twos
         a, b = [ids[good]], [ids[good + 1]]
         for at, size in zip(bounds[:-1][sizes > 2], sizes[sizes > 2], strict=True):
-            pairs = np.array(list(forest(held[at:at + size], threshold, miss)), np.int64).reshape(-1, 2) + at
+            order = at + np.argsort(ids[at:at + size])
+            pairs = order[np.array(list(forest(held[order], threshold, miss)), np.int64).reshape(-1, 2)]
             a.append(ids[pairs[:, 0]])
             b.append(ids[pairs[:, 1]])
         a, b = np.concatenate(a), np.concatenate(b)
@@ -134,7 +136,7 @@ def propose(batches: Iterable[pa.RecordBatch], threshold: float, miss: float) ->
 
 
 def confirm(batches: Iterable[pa.RecordBatch], words: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Links between the texts of each family, from their full shingle sets, without those that join nothing new."""
+    """Linked parts of each family, from full shingle sets, as pairs of the part's smallest id and another."""
     for rows, bounds in whole_groups(batches, ["family", "left", "right"], 500):
         ids, own = rows.column("id").to_numpy(), rows.column("own").to_numpy()
         side = own != rows.column("left").to_numpy()
@@ -146,17 +148,20 @@ def confirm(batches: Iterable[pa.RecordBatch], words: int, percent: int) -> Iter
             sizes.append(np.diff(ranges))
         values, sizes = np.concatenate(values), np.concatenate(sizes)
         starts = np.concatenate([[0], np.cumsum(sizes)])
-        links = []
+        first = ids.copy()
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-            links += _links(values[starts[a]:starts[b]], starts[a:b + 1] - starts[a], side[a:b], across[a], percent, a)
-        pairs = ids[np.array(links, np.int64).reshape(-1, 2)]
-        yield pa.RecordBatch.from_arrays([pa.array(pairs.min(axis=1)), pa.array(pairs.max(axis=1))], ["a", "b"])
+            part = _parts(values[starts[a]:starts[b]], starts[a:b + 1] - starts[a], side[a:b], across[a], percent)
+            least = np.full(b - a, np.iinfo(np.int64).max)
+            np.minimum.at(least, part, ids[a:b])
+            first[a:b] = least[part]
+        linked = first != ids
+        yield pa.RecordBatch.from_arrays([pa.array(first[linked]), pa.array(ids[linked])], ["a", "b"])
 
 
-def _links(values: np.ndarray, starts: np.ndarray, side: np.ndarray, across: bool, percent: int,
-           base: int) -> list[tuple[int, int]]:
+def _parts(values: np.ndarray, starts: np.ndarray, side: np.ndarray, across: bool, percent: int) -> np.ndarray:
+    """A number for each text, equal for texts that links join; across two blocks only texts of different sides meet."""
     names = np.unique(values, return_inverse=True)[1]
-    sizes, part, out = np.diff(starts), np.arange(len(starts) - 1), []
+    sizes, part = np.diff(starts), np.arange(len(starts) - 1)
     inside = np.zeros(len(values) + 1, bool)
     for i in range(len(sizes) - 1):
         open_ = part[i + 1:] != part[i]
@@ -171,8 +176,7 @@ def _links(values: np.ndarray, starts: np.ndarray, side: np.ndarray, across: boo
         for j in np.flatnonzero(open_ & (100 * both >= percent * (sizes[i] + sizes[i + 1:] - both))) + i + 1:
             if part[j] != part[i]:
                 part[part == part[j]] = part[i]
-                out.append((base + i, base + int(j)))
-    return out
+    return part
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: float = MISS) -> DataFrame:
