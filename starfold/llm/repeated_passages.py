@@ -28,7 +28,7 @@ from starfold.llm import textbytes as tb
 
 LENGTH = 400
 #: Text bytes that one task holds at a time; also about the number of fingerprints in a bucket.
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 
 
 @cache

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are worked on in pieces of about this many bytes; a longer single text forms its own piece.
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 
 _SPACES = [0x20, *range(0x09, 0x0E)]
 NOT_SPACE = np.ones(256, bool)
