@@ -163,21 +163,3 @@ BUILDERS = {
     "fact_tip": ("staging_tips", build_fact_tip),
     "fact_friend": ("staging_friends", build_fact_friend),
 }
-
-
-def categories_by_position(staging_businesses: DataFrame, spark: SparkSession,
-                           max_items: int = MAX_CATEGORY_ITEMS) -> DataFrame:
-    """The category split by list position, a second route to ``explode_categories``.
-
-    A table of positions 1..max_items (at most 99 rows, so broadcast) is
-    joined to each business on ``position <= commas + 1``, and the item at
-    each position is taken with ``split_part``. It gives the same rows as the
-    explode route and serves to cross-check it.
-    """
-    positions = F.broadcast(spark.range(1, max_items + 1).select(F.col("id").cast("int").alias("pos")))
-    biz = staging_businesses.where(F.col("categories").isNotNull()).select(
-        "business_id", "categories", (F.regexp_count("categories", F.lit(",")) + 1).alias("n_items"))
-    items = biz.join(positions, F.col("pos") <= F.col("n_items"))
-    return (items.select(F.trim(F.split_part("categories", F.lit(","), F.col("pos"))).alias("category"),
-                         "business_id")
-            .where(F.col("category") != ""))

@@ -2,8 +2,9 @@
 
 ``Feeds`` builds, on demand, the DataFrame each warehouse table would hold
 after a load, without writing anything: raw feed -> staging rules -> model
-builder -> contract split. Reports that run straight off the feeds use it;
-in production the same reports read the written warehouse tables instead.
+builder -> contract split. Reports that run straight off the feeds use it.
+Given a loaded ``Warehouse`` instead of a folder, it hands out the written
+tables, and a report then reads only the columns it needs.
 """
 
 from __future__ import annotations
@@ -11,15 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starfold.operators import model, staging, unnest
+from starfold.operators.loading import Warehouse
 from starfold.sources.feeds import read_feed
 
 
 class Feeds:
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source: str | Warehouse):
         self.spark = spark
-        self.source_dir = source_dir
+        self.warehouse = source if isinstance(source, Warehouse) else None
+        self.source_dir = None if self.warehouse else source
 
     def raw(self, name: str) -> DataFrame:
+        if self.warehouse:
+            raise ValueError(f"{name} is a raw feed; give this report the feed folder, not a warehouse")
         return read_feed(self.spark, self.source_dir, name)
 
     # ------------------------------------------------------------ processed zone
@@ -31,6 +36,8 @@ class Feeds:
 
     # ------------------------------------------------------------ staging
     def staged(self, table: str) -> DataFrame:
+        if self.warehouse:
+            return self.warehouse.table(table)
         if table == "staging_businesses":
             return staging.stage_businesses(self.raw("businesses"))
         if table == "staging_users":
@@ -52,6 +59,8 @@ class Feeds:
 
     def loaded(self, table: str) -> DataFrame:
         """The rows ``table`` holds after one load: good rows only."""
+        if self.warehouse:
+            return self.warehouse.table(table)
         if table == "dim_date":
             return self.dim_date()
         return model.split_rejects(self.candidate(table), table)[0]

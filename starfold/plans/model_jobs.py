@@ -1,6 +1,6 @@
 """Jobs that stage one feed, or load one warehouse table, from a folder of raw feeds.
 
-The ``stage_*`` jobs return the conformed rows. The ``build_*`` jobs load
+The ``stage_*`` jobs replace a staging table and return it. The ``build_*`` jobs load
 the table into a new warehouse (staging it first, quarantining rejected
 rows, in the table's mode: dimensions replace, facts append) and return the
 loaded table.
@@ -10,24 +10,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starfold.plans.inputs import Feeds
-from starfold.plans.warehouse import load_one
+from starfold.plans.warehouse import load_one, stage_table
 
 
 def stage_businesses(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Feeds(spark, source_dir).staged("staging_businesses")
+    return stage_table(spark, source_dir, "staging_businesses")
 
 
 def stage_users(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Feeds(spark, source_dir).staged("staging_users")
+    return stage_table(spark, source_dir, "staging_users")
 
 
 def stage_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Feeds(spark, source_dir).staged("staging_reviews")
+    return stage_table(spark, source_dir, "staging_reviews")
 
 
 def stage_tips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Feeds(spark, source_dir).staged("staging_tips")
+    return stage_table(spark, source_dir, "staging_tips")
 
 
 def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:

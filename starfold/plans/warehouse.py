@@ -209,6 +209,14 @@ def stage_one(spark: SparkSession, source_dir: str, wh: Warehouse, table: str) -
         raise KeyError(table)
 
 
+def stage_table(spark: SparkSession, source_dir: str, table: str, wh: Warehouse | None = None) -> DataFrame:
+    """Replace one staging table with its feed's conformed rows; a failed run keeps the old rows."""
+    wh = wh or Warehouse(spark)
+    create_all(wh)
+    stage_one(spark, source_dir, wh, table)
+    return wh.table(table)
+
+
 def load_one(spark: SparkSession, source_dir: str, table: str, wh: Warehouse | None = None) -> DataFrame:
     """Stage what ``table`` needs and load it, with its quarantine, in its default mode; returns the table."""
     wh = wh or Warehouse(spark)
@@ -283,13 +291,13 @@ def unnest_friends(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stage_checkins(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stage check-ins from the processed-zone CSV folder."""
-    return staging.stage_checkins(unnest_checkins(spark, source_dir))
+    """Replace the check-in staging table from the processed-zone CSV folder."""
+    return stage_table(spark, source_dir, "staging_checkins")
 
 
 def stage_friends(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stage friend edges from the processed-zone CSV folder."""
-    return staging.stage_friends(unnest_friends(spark, source_dir))
+    """Replace the friend staging table from the processed-zone CSV folder."""
+    return stage_table(spark, source_dir, "staging_friends")
 
 
 __all__ = ["load_warehouse", "load_one", "load_calendar_from_csv", "build_warehouse", "rerun_warehouse",

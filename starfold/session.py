@@ -67,8 +67,5 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     Each run gets its own folder, so a run never has to clear old output.
     """
     root = checkpoint_root(spark)
-    return os.path.join(_strip_scheme(root), "starfold-runs", f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(root, "starfold-runs", f"{purpose}-{uuid.uuid4().hex[:12]}")
 
-
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path

@@ -33,13 +33,28 @@ def _keys(line: Column) -> Column:
     return F.json_object_keys(line)
 
 
+def _as_map(line: Column) -> Column:
+    return F.from_json(line, "map<string,string>", {"allowSingleQuotes": "false"})
+
+
 def _lowered_map(line: Column) -> Column:
-    return F.transform_keys(F.from_json(line, "map<string,string>"), lambda k, v: F.lower(k))
+    return F.transform_keys(_as_map(line), lambda k, v: F.lower(k))
+
+
+def _is_one_object(line: Column) -> Column:
+    """Whether the line is one complete JSON object and nothing else.
+
+    Spark's parsers stop at the end of the first value, so the line is also parsed inside an array, which must
+    have one item, and inside an object, which more text or a surplus brace would break.
+    """
+    in_array = F.json_array_length(F.concat(F.lit("["), line, F.lit("\n]")))
+    in_object = F.json_object_keys(F.concat(F.lit('{"x":'), line, F.lit("\n}")))
+    return F.coalesce((in_array == 1) & (F.size(in_object) == 1) & _as_map(line).isNotNull(), F.lit(False))
 
 
 def with_parse(feed_lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``fields`` (keys lower-cased -> value text) and ``reason`` (NULL for a good line)."""
-    keys = _keys(F.col(line))
+    keys = F.when(_is_one_object(F.col(line)), _keys(F.col(line)))
     has_dup = F.size(F.array_distinct(F.transform(keys, lambda k: F.lower(k)))) < F.size(keys)
     fields = F.when(keys.isNotNull() & ~has_dup, _lowered_map(F.col(line)))
     df = feed_lines.withColumn("_keys", keys).withColumn("_dup", has_dup).withColumn("fields", fields)

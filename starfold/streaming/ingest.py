@@ -10,7 +10,7 @@ Rows a table contract rejects go to a quarantine sink of their own.
   the state store partitions; it has no watermark because late rows must
   never be dropped.
 * ``daily_review_counts`` - distinct reviews per day, late rows included;
-  the full per-day table is rewritten after each batch.
+  each batch writes the full per-day table anew and the last one counts.
 * ``tip_load``            - append-only tip fact.
 * ``feed_validation``     - bad raw lines quarantined with a reason, good
   lines passed on to a staging sink.
@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,10 +73,12 @@ def _file_sink(df: DataFrame, paths: StreamPaths, name: str, mode: str = "append
 
 def read_sink(spark: SparkSession, paths: StreamPaths, name: str, schema) -> DataFrame:
     """A file sink's committed rows (its commit log hides files of unfinished batches)."""
-    path = paths.sink(name)
-    if not os.path.exists(path.replace("file:", "")):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    try:
+        return spark.read.schema(schema).parquet(paths.sink(name))
+    except AnalysisException as e:  # a sink that never got a row has no folder yet
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def _fact_review_with_reason(raw: DataFrame) -> DataFrame:
@@ -103,14 +106,16 @@ def daily_review_counts(spark: SparkSession, source: StreamSource, paths: Stream
     target = paths.sink("daily_review_counts")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # the whole per-day table is small (one row per day) and replaced each batch
-        batch.write.mode("overwrite").parquet(target)
+        # one small table (a row per day) per batch; a replayed batch rewrites only its own
+        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
     q = (counts.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", paths.checkpoint("daily_review_counts"))
          .trigger(availableNow=True).start())
     _run_to_end(q)
-    return read_sink(spark, paths, "daily_review_counts", "date date, n_reviews bigint")
+    every = read_sink(spark, paths, "daily_review_counts", "date date, n_reviews bigint, batch bigint")
+    last = every.agg(F.max("batch")).first()[0]
+    return every.where(F.col("batch") == F.lit(last)).select("date", "n_reviews")
 
 
 def tip_load(spark: SparkSession, source: StreamSource, paths: StreamPaths) -> DataFrame:

@@ -77,3 +77,12 @@ def test_business_line_with_boolean_and_string_numbers(spark):
     r = json_lines.conform_lines(df, "business").first()
     assert (r.business_id, r.name, r.is_open, r.latitude, r.review_count, r.stars, r.state) == \
         ("b1", None, True, 35.5, 8, 4.0, "ABC")
+
+
+def test_only_one_whole_object_per_line_passes(spark):
+    # made-up lines: text after the object, two objects, a surplus brace and single quotes
+    good = '{"user_id": "u", "member_since": null}'
+    lines = [good, good + " x", good + good, good + "}", good.replace('"', "'"), good + ",", "[" + good + "]", "null", ""]
+    df = spark.createDataFrame([(i, "user", x) for i, x in enumerate(lines)], "line_id long, feed string, line string")
+    got = {r.line_id: r.reason for r in json_lines.validate_feed_lines(df).collect()}
+    assert got == {i: "not_object" for i in range(1, len(lines))}

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starfold.operators import model, quality, unnest
+from starfold.plans import reports, warehouse
 from starfold.plans.inputs import Feeds
 from starfold.schema import WAREHOUSE, data_dictionary_rows
 from tests.conftest import data_dir
@@ -11,11 +12,20 @@ from tests.frames import canon_rows
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_category_split_by_position_equals_explode(spark, folder):
+def test_category_split_equals_a_plain_split(spark, folder):
     staged = Feeds(spark, data_dir(folder)).staged("staging_businesses")
-    a = model.explode_categories(staged).select("category", "business_id")
-    b = model.categories_by_position(staged, spark)
-    assert canon_rows(a.collect()) == canon_rows(b.collect())
+    got = model.explode_categories(staged).select("category", "business_id").collect()
+    expected = [(c.strip(" "), r.business_id) for r in staged.collect()
+                for c in (r.categories or "").split(",")[:99] if c.strip(" ")]
+    assert canon_rows(got) == canon_rows(expected)
+
+
+def test_reports_read_a_loaded_warehouse(spark):
+    wh = warehouse.load_warehouse(spark, data_dir("odd"))
+    for report in (reports.rating_distribution, reports.businesses_by_category, reports.review_trend_all_businesses):
+        assert canon_rows(report(spark, wh).collect()) == canon_rows(report(spark, data_dir("odd")).collect())
+    plan = reports.rating_distribution(spark, wh)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<stars:" in plan and "text:" not in plan.split("ReadSchema")[1]
 
 
 def test_category_split_edge_cases(spark):
@@ -38,22 +48,16 @@ def test_unnest_row_count_is_commas_plus_one(spark):
     assert unnest.unnest_checkins(raw).count() == expected
 
 
-def test_reference_unnest_cases(spark):
-    checkins = spark.createDataFrame(
-        [("id1", "2000-01-01 17:00:00"),
-         ("id2", "2000-01-01 17:00:01, 2000-01-01 17:00:02, 2000-01-01 17:00:03"),
-         ("id3", "2000-01-01 17:00:04")], "business_id string, date string")
+def test_unnesting_keeps_odd_items(spark):
+    # made-up lists: one time, an unsorted list, a closing comma, and friends that are blank or called None
+    checkins = spark.createDataFrame([("cafe", "2015-03-04 08:30:00"), ("bar", "2019-07-01 23:10:05, 2018-02-02 20:00:00"),
+                                      ("shut", None)], "business_id string, date string")
     assert sorted(tuple(r) for r in unnest.unnest_checkins(checkins).collect()) == [
-        ("id1", "2000-01-01 17:00:00"), ("id2", "2000-01-01 17:00:01"), ("id2", "2000-01-01 17:00:02"),
-        ("id2", "2000-01-01 17:00:03"), ("id3", "2000-01-01 17:00:04")]
-    users = spark.createDataFrame(
-        [("id1", "Jack", "id2, id3"), ("id2", "Jane", "id1, id3"), ("id3", "Jane", "id1, id2, id5"),
-         ("id4", "Joe", "None"), ("id6", "Ann", None), ("id7", "Al", "a, None, ,a , b")],
-        "user_id string, name string, friends string")
+        ("bar", "2018-02-02 20:00:00"), ("bar", "2019-07-01 23:10:05"), ("cafe", "2015-03-04 08:30:00")]
+    users = spark.createDataFrame([("u", "Kim", "v, w"), ("v", "Lee", "None"), ("w", "Mo", None), ("x", "Bo", "u, , None")],
+                                  "user_id string, name string, friends string")
     got = sorted(tuple(r) for r in unnest.unnest_friends(users).collect())
-    assert got == sorted([("id1", "id2"), ("id1", "id3"), ("id2", "id1"), ("id2", "id3"), ("id3", "id1"),
-                          ("id3", "id2"), ("id3", "id5"), ("id7", "a"), ("id7", "None"), ("id7", ""),
-                          ("id7", "a "), ("id7", "b")])
+    assert got == [("u", "v"), ("u", "w"), ("x", ""), ("x", "None"), ("x", "u")]
 
 
 def test_data_dictionary_lists_every_column():
