@@ -239,4 +239,4 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, part_bytes: int = PART_B
 def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """The documents with a column ``kept_text``: their text without repeated passages. Ids are taken as unique."""
     kept = find_repeats(docs, length, texts=True).where("n_removed > 0").select("doc_id", F.col("kept_text").alias("_left"))
-    return docs.join(kept, "doc_id", "left").select(*docs.columns, F.coalesce("_left", "text").alias("kept_text"))
+    return docs.drop("kept_text").join(kept, "doc_id", "left").select(*[c for c in docs.columns if c != "kept_text"], F.coalesce("_left", "text").alias("kept_text"))
