@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,6 +81,7 @@ def load_reviews_for_day(spark: SparkSession, source_dir: str, run_date: str | d
 
     The fact table is partitioned by date_id; a static partition overwrite
     rewrites that day and nothing else, so reruns and backfills are safe.
+    Rows that break the table's contract go to a quarantine folder of this run, with their reason.
     """
     day = _as_date(run_date)
     wh = warehouse or Warehouse(spark)
@@ -88,8 +90,9 @@ def load_reviews_for_day(spark: SparkSession, source_dir: str, run_date: str | d
         wh.create_table(DAILY_FACT_REVIEW, partitioned_by=("date_id",))
     staged = stage_reviews(read_feed(spark, source_dir, "reviews"))
     day_rows = staged.where(F.to_date("date") == F.lit(day))
-    good, _ = model.split_rejects(model.build_fact_review(day_rows), "fact_review")
+    good, rejects = model.split_rejects(model.build_fact_review(day_rows), "fact_review")
     key = day.year * 10000 + day.month * 100 + day.day
+    rejects.write.parquet(os.path.join(wh.root, "quarantine_fact_review_by_day", f"{key}-{uuid.uuid4().hex[:12]}"))
     wh.overwrite_partition(DAILY_FACT_REVIEW.name, good, {"date_id": key})
     return wh.table(DAILY_FACT_REVIEW.name).where(F.col("date_id") == F.lit(key)).select(
         *WAREHOUSE["fact_review"].column_names)
