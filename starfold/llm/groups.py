@@ -1,4 +1,4 @@
-"""Work on groups of rows of any size: whole groups per Arrow chunk, and large groups dealt out as pairs of blocks."""
+"""Work on groups of rows of any size: linked groups, whole groups per Arrow chunk, large groups as pairs of blocks."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starfold.session import new_work_dir
+
 
 def block_pairs(members: DataFrame, group: str, member: str, limit: int) -> DataFrame:
     """Deal each group out so that any two of its members meet in some unit of at most about 2 * ``limit`` rows.
@@ -24,6 +26,47 @@ def block_pairs(members: DataFrame, group: str, member: str, limit: int) -> Data
             .drop("blocks", "other"))
 
 
+def written(rows: DataFrame, path: str) -> DataFrame:
+    """The rows written as Parquet and read again: small files share a task, and Spark sizes the next join anew."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def linked_groups(pairs: DataFrame) -> DataFrame:
+    """(id, label) for every id in ``pairs`` (a, b; both long): the smallest id it can reach.
+
+    Each round every id joins the first of its neighbours and itself, and the pairs are rewritten between those
+    that were joined; what is left shrinks until no pair is. Odd rounds take the smallest id as the first, which
+    settles groups linked through their smallest member at once. Even rounds take a new random order, which shortens
+    chains of any order by a constant share. Rounds are kept as small tables in the session's shared folder.
+    """
+    work = new_work_dir(pairs.sparkSession, "groups")
+    steps, left = [], pairs.where("a != b")
+    while not steps or not left.isEmpty():
+        at = len(steps) + 1
+        rank = (lambda c: F.col(c)) if at % 2 else (lambda c, at=at: F.xxhash64(c, F.lit(at)))
+        ends = left if steps else pairs
+        near = ends.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
+        joined = (near.select(F.col("e.a").alias("id"), F.col("e.b").alias("other"))
+                  .groupBy("id").agg(F.min_by("other", rank("other")).alias("other"))
+                  .select("id", F.when(rank("id") <= rank("other"), F.col("id")).otherwise(F.col("other")).alias("label")))
+        joined = written(joined, f"{work}/joined-{at}")
+        steps.append(joined)
+        left = (left.join(joined.select(F.col("id").alias("a"), F.col("label").alias("x")), "a")
+                .join(joined.select(F.col("id").alias("b"), F.col("label").alias("y")), "b").where("x != y")
+                .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
+        left = written(left, f"{work}/left-{at}")
+    labels = steps.pop()
+    if not steps:
+        return labels
+    while steps:
+        later = labels.select(F.col("id").alias("label"), F.col("label").alias("next"))
+        labels = steps.pop().join(later, "label", "left").select("id", F.coalesce("next", "label").alias("label"))
+        labels = written(labels, f"{work}/labels-{len(steps)}")
+    least = labels.groupBy("label").agg(F.min("id").alias("least"))
+    return labels.join(least, "label").select("id", F.col("least").alias("label"))
+
+
 def together(rows: DataFrame, *keys: str) -> DataFrame:
     """Bring the rows of each key to one task, next to each other; Spark's sort spills, so size is no matter."""
     return rows.repartition(*keys).sortWithinPartitions(*keys)

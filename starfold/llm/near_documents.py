@@ -24,9 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfold.llm import textbytes as tb
-from starfold.llm.groups import block_pairs, together, whole_groups
-from starfold.operators.graph import component_labels
-from starfold.session import checkpoint_root
+from starfold.llm.groups import block_pairs, linked_groups, together, whole_groups, written
+from starfold.session import new_work_dir
 
 #: Bands times rows is the length of the signature. At similarity 0.8 no band agrees once in 20 million pairs.
 BANDS, ROWS = 32, 4
@@ -186,7 +185,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
     ``words`` words is one shingle; a null or empty text has none and is linked with nothing. Rows with a null
     id are returned as their own component (null) and kept. An empty table gives an empty result.
     """
-    checkpoint_root(docs.sparkSession)
+    work = new_work_dir(docs.sparkSession, "near")
     signed = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
               .mapInArrow(lambda b: sign(b, words), _SIGNED).checkpoint())
     named = signed.where("n_shingles > 0 and doc_id is not null")
@@ -198,14 +197,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
     members = met.join(shared, "band").join(first.select("id", "signature"), "id")
     threshold = percent / 100
     proposed = (together(block_pairs(members, "band", "id", BUCKET_ROWS), "band", "left", "right")
-                .mapInArrow(lambda b: propose(b, threshold, miss), "a long, b long").distinct().checkpoint())
-    ends = proposed.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    families = component_labels(ends, proposed).withColumnRenamed("label", "family")
+                .mapInArrow(lambda b: propose(b, threshold, miss), "a long, b long").distinct())
+    proposed = written(proposed, f"{work}/proposed")
+    families = linked_groups(proposed).withColumnRenamed("label", "family")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     dealt = block_pairs(families, "family", "id", FAMILY_ROWS).join(texts, "id")
     links = (together(dealt, "family", "left", "right")
-             .mapInArrow(lambda b: confirm(b, words, percent), "a long, b long").checkpoint())
-    reached = component_labels(ends, links)
+             .mapInArrow(lambda b: confirm(b, words, percent), "a long, b long"))
+    reached = linked_groups(written(links, f"{work}/links"))
     sets = (sets.join(reached, "id", "left")
             .select("set_a", "set_b", "n_shingles", F.coalesce("label", "id").alias("component_id")))
     return (signed.select("doc_id", "n_shingles", "set_a", "set_b").join(sets, ["set_a", "set_b", "n_shingles"], "left")
