@@ -394,13 +394,17 @@ def dedupe_reviews(raw_reviews: DataFrame) -> DataFrame:
 
 
 def duplicate_keys_report(keyed: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """Natural keys held by more than one row, with the number of distinct row versions."""
+    """Natural keys held by more than one row, with the number of distinct row versions.
+
+    Repeated keys are found from the key column alone; whole rows are compared only for those.
+    """
     out = None
     for table_name, (df, key) in keyed.items():
-        versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        repeated = df.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+        rows = df.join(repeated, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+        versions = rows.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         per_key = (versions.groupBy(F.col(key).alias("key_value"))
                    .agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
-                   .where(F.col("n_rows") > 1)
                    .select(F.lit(table_name).alias("table_name"), "key_value",
                            F.col("n_rows").cast("bigint"), F.col("n_versions").cast("bigint")))
         out = per_key if out is None else out.unionByName(per_key)

@@ -2,91 +2,70 @@
 
 * ``write_bucketed`` saves a table bucketed and sorted on a key; two tables
   bucketed alike on the join key join without an Exchange.
-* ``with_z_order_key`` interleaves the bits of several per-key range buckets into
-  one long, so sorting by it clusters rows on all keys with equal weight;
-  ``write_clustered`` range-partitions on that key, so each output file covers
-  a narrow slice of every clustering key and Parquet min/max statistics skip
-  files whichever key a filter uses.
-
-Range boundaries come from ``approxQuantile``, a mergeable sketch computed in
-one pass with bounded memory; no value list is collected.
+* ``write_clustered`` cuts every key into the same number of ranges and
+  interleaves the bits of the range numbers (Morton order). Each file holds one
+  cell of that grid, so it covers a narrow slice of every key and Parquet
+  min/max statistics skip files whichever key a filter uses.
 """
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfold.operators.loading import Warehouse
 
-BITS_PER_KEY = 8  # 256 range buckets per key; four keys fit in 32 bits of a long
+FINER_BITS = 2  # rows inside a file are ordered by ranges four times as fine per key
 
 
-def write_bucketed(wh: Warehouse, df: DataFrame, table: str, key: str, buckets: int) -> DataFrame:
-    """Save ``df`` as a catalog table bucketed and sorted on ``key``; returns the table."""
+def write_bucketed(wh: Warehouse, df: DataFrame, table: str, key: str, buckets: int, splits: int = 4) -> DataFrame:
+    """Save ``df`` as a catalog table bucketed and sorted on ``key``; returns the table.
+
+    Rows are gathered by bucket first, so a bucket has about ``splits`` files however many tasks read ``df``, and
+    a key that holds a large share of the rows is written by several tasks.
+    """
     wh.create_schema({})
-    (df.write.mode("overwrite").format("parquet")
+    bucket = F.pmod(F.hash(key), F.lit(buckets))
+    (df.repartition(buckets * splits, bucket, F.pmod(F.xxhash64(*df.columns), F.lit(splits)))
+     .write.mode("overwrite").format("parquet")
      .option("path", f"{wh.root}/{table}")
      .bucketBy(buckets, key).sortBy(key)
      .saveAsTable(wh.qualified(table)))
     return wh.table(table)
 
 
-def _order_number(c: Column, is_string: bool) -> Column:
-    """A double that preserves the order of ``c``: numbers as they are, strings by their first 6 bytes."""
-    if not is_string:
-        return c.cast("double")
-    prefix = F.substring(F.concat(c, F.lit("\u0000" * 6)), 1, 6)
-    return F.conv(F.hex(F.encode(prefix, "UTF-8")).substr(1, 12), 16, 10).cast("double")
+def range_starts(df: DataFrame, key: str, ranges: int) -> list:
+    """The smallest value of each but the first of up to ``ranges`` even ranges of a key, compared as whole values."""
+    held = df.select(key).where(F.col(key).isNotNull()).repartitionByRange(ranges, key)
+    starts = held.withColumn("_range", F.spark_partition_id()).groupBy("_range").agg(F.min(key).alias("start"))
+    return sorted(r.start for r in starts.collect())[1:]
 
 
-def with_z_order_key(df: DataFrame, keys: list[str], out: str = "_z", bits: int = BITS_PER_KEY,
-                     relative_error: float = 0.001) -> DataFrame:
-    """``df`` plus column ``out``: the interleaved range-bucket numbers of ``keys`` (Morton order).
-
-    Each key is mapped to an order-preserving number, cut into up to
-    ``2**bits`` ranges at approximate quantiles, and the range numbers are
-    bit-interleaved. The range lookup is ``Bucketizer``'s binary search.
-    """
-    n_buckets = 1 << bits
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    types = dict(df.dtypes)
-    order_cols = [f"_o{j}" for j in range(len(keys))]
-    numbered = df.select("*", *[_order_number(F.col(k), types[k] == "string").alias(o)
-                                for k, o in zip(keys, order_cols)])
-    bounds = numbered.approxQuantile(order_cols, probs, relative_error)
-    splits = [[float("-inf")] + sorted(set(float(x) for x in b)) + [float("inf")] for b in bounds]
-    rank_cols = [f"_r{j}" for j in range(len(keys))]
-    ranked = Bucketizer(splitsArray=splits, inputCols=order_cols, outputCols=rank_cols,
-                        handleInvalid="keep").transform(numbered)
+def z_order(df: DataFrame, keys: list[str], bits: int) -> Column:
+    """The interleaved range numbers of ``keys``, each cut into up to ``2 ** bits`` ranges; NULLs take the last one."""
     z = F.lit(0).cast("long")
-    for j, (r, sp) in enumerate(zip(rank_cols, splits)):
-        # spread the ranks over the full bucket range, so a key with few
-        # distinct values still splits on its top bit; NULLs take the last range
-        width = len(sp) - 1
-        bucket = F.least(F.floor(F.col(r) * F.lit(n_buckets / width)), F.lit(n_buckets - 1)).cast("long")
-        ranked = ranked.withColumn(f"_b{j}", bucket)
-    for bit in range(bits - 1, -1, -1):
-        for j in range(len(keys)):
-            position = bit * len(keys) + (len(keys) - 1 - j)
-            z = z.bitwiseOR(F.shiftleft(F.shiftright(F.col(f"_b{j}"), bit).bitwiseAND(F.lit(1)), position))
-    helper = order_cols + rank_cols + [f"_b{j}" for j in range(len(keys))]
-    return ranked.withColumn(out, z).drop(*helper)
+    for j, key in enumerate(keys):
+        starts, last = range_starts(df, key, 1 << bits), (1 << bits) - 1
+        below = reduce(lambda n, start: n + (F.col(key) >= F.lit(start)).cast("int"), starts, F.lit(0))
+        # a key with few distinct values is spread over all range numbers, so that it still splits on its top bit
+        number = F.coalesce(F.floor(below * F.lit((last + 1) / (len(starts) + 1))), F.lit(last)).cast("long")
+        for bit in range(bits):
+            one = F.shiftright(number, bit).bitwiseAND(F.lit(1))
+            z = z.bitwiseOR(F.shiftleft(one, bit * len(keys) + len(keys) - 1 - j))
+    return z
 
 
 def write_clustered(df: DataFrame, path: str, keys: list[str], files: int) -> DataFrame:
     """Write ``df`` as at most ``files`` Parquet files clustered on ``keys`` with equal weight.
 
-    A file holds whole Morton cells, so empty cells give fewer files. Returns the written rows.
+    A file holds one cell of the grid of key ranges, so empty cells give fewer files. Returns the written rows.
     """
-    # Files hold whole Morton cells: partition on the top bits of the key, so
-    # a file never straddles two cells that differ in a low-order key's bit.
-    total_bits = BITS_PER_KEY * len(keys)
-    prefix_bits = min(total_bits, max(1, math.ceil(math.log2(files))))
-    cell = F.shiftright(F.col("_z"), total_bits - prefix_bits)
-    (with_z_order_key(df, keys).repartitionByRange(files, cell).sortWithinPartitions("_z")
-     .drop("_z").write.mode("errorifexists").parquet(path))
-    return df.sparkSession.read.parquet(path)
+    cell_bits = files.bit_length() - 1
+    bits = -(-cell_bits // len(keys)) + FINER_BITS
+    ordered = df.withColumn("_z", z_order(df, keys, bits))
+    (ordered.withColumn("z_cell", F.shiftright("_z", bits * len(keys) - cell_bits))
+     .repartitionByRange(files, "z_cell").sortWithinPartitions("z_cell", "_z").drop("_z")
+     .write.mode("errorifexists").partitionBy("z_cell").parquet(path))
+    return df.sparkSession.read.parquet(path).select(df.columns)

@@ -39,33 +39,36 @@ def near_duplicates(docs: DataFrame, id_col: str = "review_id", text_col: str =
                     threshold: float = 0.8, bands: int = 16, rows: int = 4) -> DataFrame:
     """Pairs (a < b) of different ids whose texts have shingle Jaccard >= threshold; best over each id's texts.
 
-    The signature is computed as ``bands * rows`` ``min`` aggregates over the
-    exploded shingle hashes, a code-generated hash aggregate, rather than
-    per-row array lambdas.
+    Signatures, candidates and the exact check work on distinct shingle sets; ids come in at the end, so copies
+    of a text cost nothing but the pairs they are reported in. The signature is computed as ``bands * rows``
+    ``min`` aggregates over the exploded shingle hashes, a code-generated hash aggregate, rather than per-row
+    array lambdas.
     """
     n_hashes = bands * rows
-    sets = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .where(F.col("text").isNotNull()).distinct()
-            .select("id", shingles(F.col("text")).alias("sh"))
-            .where(F.size("sh") > 0)
-            .select("id", F.xxhash64("sh").alias("text_key"), "sh").distinct())
-    grams = sets.select("id", "text_key", F.explode(F.transform("sh", lambda g: F.xxhash64(g))).alias("g"))
-    sig = grams.groupBy("id", "text_key").agg(
+    held = (docs.select(F.col(id_col).alias("id"), shingles(F.col(text_col)).alias("sh"))
+            .where(F.size("sh") > 0).select("id", F.xxhash64("sh").alias("set_key"), "sh"))
+    owners = held.select("id", "set_key").distinct()
+    sets = held.select("set_key", "sh").dropDuplicates(["set_key"])
+    grams = sets.select("set_key", F.explode(F.transform("sh", lambda g: F.xxhash64(g))).alias("g"))
+    sig = grams.groupBy("set_key").agg(
         *[F.min(F.hash(F.col("g"), F.lit(i))).alias(f"m{i}") for i in range(n_hashes)])
     band_keys = F.array(*[F.xxhash64(*[F.col(f"m{b * rows + r}") for r in range(rows)]) for b in range(bands)])
-    buckets = sig.select("id", "text_key", F.posexplode(band_keys).alias("band", "bucket"))
+    buckets = sig.select("set_key", F.posexplode(band_keys).alias("band", "bucket"))
     a, b = buckets.alias("a"), buckets.alias("b")
     candidates = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket"))
-                         & (F.col("a.id") < F.col("b.id")))
-                  .select(F.col("a.id").alias("ida"), F.col("a.text_key").alias("ka"),
-                          F.col("b.id").alias("idb"), F.col("b.text_key").alias("kb"))
-                  .distinct())
-    sa = sets.select(F.col("id").alias("ida"), F.col("text_key").alias("ka"), F.col("sh").alias("sha"))
-    sb = sets.select(F.col("id").alias("idb"), F.col("text_key").alias("kb"), F.col("sh").alias("shb"))
-    scored = (candidates.join(sa, ["ida", "ka"]).join(sb, ["idb", "kb"])
-              .select("ida", "idb",
-                      (F.size(F.array_intersect("sha", "shb")) / F.size(F.array_union("sha", "shb")))
-                      .alias("similarity")))
-    return (scored.where(F.col("similarity") >= F.lit(threshold))
-            .groupBy(F.col("ida").alias("review_a"), F.col("idb").alias("review_b"))
+                         & (F.col("a.set_key") < F.col("b.set_key")))
+                  .select(F.col("a.set_key").alias("ka"), F.col("b.set_key").alias("kb")).distinct())
+    sa = sets.select(F.col("set_key").alias("ka"), F.col("sh").alias("sha"))
+    sb = sets.select(F.col("set_key").alias("kb"), F.col("sh").alias("shb"))
+    scored = (candidates.join(sa, "ka").join(sb, "kb")
+              .select("ka", "kb", (F.size(F.array_intersect("sha", "shb")) / F.size(F.array_union("sha", "shb")))
+                      .alias("similarity"))
+              .where(F.col("similarity") >= F.lit(threshold)))
+    same = (owners.groupBy("set_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+            .select(F.col("set_key").alias("ka"), F.col("set_key").alias("kb"), F.lit(1.0).alias("similarity")))
+    return (scored.unionByName(same)
+            .join(owners.select(F.col("set_key").alias("ka"), F.col("id").alias("ida")), "ka")
+            .join(owners.select(F.col("set_key").alias("kb"), F.col("id").alias("idb")), "kb")
+            .where((F.col("ka") != F.col("kb")) & (F.col("ida") != F.col("idb")) | (F.col("ida") < F.col("idb")))
+            .groupBy(F.least("ida", "idb").alias("review_a"), F.greatest("ida", "idb").alias("review_b"))
             .agg(F.max("similarity").alias("similarity")))

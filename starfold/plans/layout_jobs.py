@@ -13,17 +13,21 @@ from starfold.plans.inputs import Feeds
 CLUSTER_KEYS = ["review_id", "user_id", "business_id", "date_id"]
 
 
-def bucket_fact_review(spark: SparkSession, source_dir: str, buckets: int = 8,
+def bucket_fact_review(spark: SparkSession, source_dir: str, buckets: int | None = None,
                        warehouse: Warehouse | None = None) -> DataFrame:
-    """Review fact and business dimension saved bucketed and sorted on business_id."""
+    """Review fact and business dimension saved bucketed and sorted on business_id.
+
+    Without ``buckets``, there are as many as the session has shuffle partitions.
+    """
     f = Feeds(spark, source_dir)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     wh = warehouse or Warehouse(spark)
     layout.write_bucketed(wh, f.loaded("dim_business"), "dim_business_bucketed", "business_id", buckets)
     return layout.write_bucketed(wh, f.loaded("fact_review"), "fact_review_bucketed", "business_id", buckets)
 
 
-def cluster_fact_review(spark: SparkSession, source_dir: str, files: int = 16) -> DataFrame:
-    """Review fact written as ``files`` files Z-ordered on review_id, user_id, business_id, date_id."""
+def cluster_fact_review(spark: SparkSession, source_dir: str, files: int = 256) -> DataFrame:
+    """Review fact written as up to ``files`` files Z-ordered on review_id, user_id, business_id, date_id."""
     wh = Warehouse(spark)
     return layout.write_clustered(Feeds(spark, source_dir).loaded("fact_review"),
                                   os.path.join(wh.root, "fact_review_clustered"), CLUSTER_KEYS, files)

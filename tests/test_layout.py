@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from starfold.operators import layout
 from starfold.operators.loading import Warehouse
 from starfold.plans import layout_jobs, model_jobs
 from tests.conftest import data_dir
@@ -22,18 +23,35 @@ def test_bucketed_join_has_no_shuffle(spark):
     assert "SortMergeJoin" in plan and "Exchange" not in plan
 
 
+def share_of_files(out, keys, sample):
+    """Per key, the share of files whose [min, max] contains a looked-up value."""
+    stats = (out.withColumn("f", F.input_file_name()).groupBy("f")
+             .agg(*[F.min(k).alias(f"lo_{k}") for k in keys], *[F.max(k).alias(f"hi_{k}") for k in keys])
+             .collect())
+    hits = {k: sum(s[f"lo_{k}"] is not None and s[f"lo_{k}"] <= row[k] <= s[f"hi_{k}"] for row in sample for s in stats)
+            for k in keys}
+    return len(stats), {k: n / (len(sample) * len(stats)) for k, n in hits.items()}
+
+
 def test_clustered_files_keep_rows_and_skip_on_every_key(spark):
     src = data_dir("sf0.01")
-    out = layout_jobs.cluster_fact_review(spark, src, files=16)
+    out = layout_jobs.cluster_fact_review(spark, src)
     expected = model_jobs.build_fact_review(spark, src)
     assert canon_rows(out.collect()) == canon_rows(expected.collect())
     keys = layout_jobs.CLUSTER_KEYS
-    stats = (out.withColumn("f", F.input_file_name()).groupBy("f")
-             .agg(*[F.min(k).alias(f"lo_{k}") for k in keys], *[F.max(k).alias(f"hi_{k}") for k in keys])
-             .collect())
-    assert 8 <= len(stats) <= 16
     sample = expected.select(*keys).orderBy(F.xxhash64(*keys)).limit(200).collect()
-    for k in keys:
-        # share of files whose [min, max] on this key contains a looked-up value
-        hits = [sum(1 for s in stats if s[f"lo_{k}"] <= row[k] <= s[f"hi_{k}"]) for row in sample]
-        assert sum(hits) / (len(hits) * len(stats)) < 0.75, k
+    files, shares = share_of_files(out, keys, sample)
+    assert 128 <= files <= 256
+    assert max(shares.values()) <= 0.3, shares
+
+
+def test_keys_with_a_long_common_start_still_skip(spark, tmp_path):
+    # made-up ids that differ only after a long prefix, with some missing
+    rows = spark.range(4000).select(
+        F.when(F.col("id") % 50 != 0, F.concat(F.lit("customer-number-"), F.format_string("%06d", F.col("id")))).alias("a"),
+        F.pmod(F.xxhash64("id"), F.lit(1000)).alias("b"))
+    out = layout.write_clustered(rows, str(tmp_path / "rows"), ["a", "b"], 16)
+    assert canon_rows(out.collect()) == canon_rows(rows.collect())
+    sample = rows.where("a is not null").orderBy(F.xxhash64("a")).limit(100).collect()
+    files, shares = share_of_files(out, ["a", "b"], sample)
+    assert files == 16 and max(shares.values()) <= 0.35, shares
