@@ -9,6 +9,7 @@ import pytest
 
 from starfold.llm import hidden_states, token_edits
 from starfold.llm.benchmark_leaks import find_leaks
+from starfold.llm.groups import linked_groups
 from starfold.llm.license_spans import find_licenses, license_report
 from starfold.llm.line_rules import judge_lines, keep_clean
 from starfold.llm.near_documents import near_duplicates
@@ -60,6 +61,19 @@ def test_near_duplicates_join_copies_and_small_edits(spark):
     assert got[10] == (9, False) and all(got[i] == (i, True) for i in (1, 4, 5, 6, 7, 8, 9, 11))
 
 
+def test_linked_groups_reach_the_smallest_id(spark):
+    """A chain in shuffled order, a star, a pair with itself, and pairs given twice, against a plain search."""
+    chain = random.Random(5).sample(range(100, 130), 30)
+    pairs = [*zip(chain, chain[1:]), *[(7, i) for i in range(8, 20)], (3, 3), (9, 7)]
+    least = {i: i for p in pairs for i in p}
+    for _ in least:
+        for a, b in pairs:
+            least[a] = least[b] = min(least[a], least[b])
+    got = linked_groups(spark.createDataFrame(pairs, "a long, b long")).collect()
+    assert sorted(map(tuple, got)) == sorted(least.items())
+    assert linked_groups(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
 def test_repeated_passages_match_a_plain_search(spark):
     rng = random.Random(4)
     shared = ["".join(rng.choice("abcdéf ") for _ in range(60)) for _ in range(4)]
