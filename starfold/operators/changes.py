@@ -2,7 +2,7 @@
 
 * ``latest_businesses`` - upsert: one row per business, the latest delivery
   winning over the base feed; merging is order-independent and idempotent.
-* ``business_history`` - slowly changing dimension, type 2: one row per
+* ``merge_history`` - slowly changing dimension, type 2: one row per
   version, a new version only when a delivery changes a value.
 * ``apply_deliveries_by_day`` - the upsert applied one delivery day at a
   time with a durable ledger, so a stopped run resumes where it left off.
@@ -62,28 +62,42 @@ def latest_businesses(businesses: DataFrame, updates: DataFrame) -> DataFrame:
     return merge_current(base, incoming)
 
 
-def business_history(businesses: DataFrame, updates: DataFrame) -> DataFrame:
-    """All versions of every business (SCD type 2).
+HISTORY_COLUMNS = ("business_id", "version", "valid_from", "valid_to", "is_current") + VALUE_COLUMNS
 
-    The base row opens version 1 (valid_from NULL); each delivery, in date
-    order, opens a new version only when one of the eleven values differs
-    from the previous one (NULL equal to NULL).
+
+def open_history(businesses: DataFrame) -> DataFrame:
+    """Version 1 of every business in the base feed, open at both ends."""
+    day = F.lit(None).cast("date")
+    return conform_base(businesses).dropDuplicates(["business_id"]).select(
+        "business_id", F.lit(1).alias("version"), day.alias("valid_from"), day.alias("valid_to"),
+        F.lit(True).alias("is_current"), *VALUE_COLUMNS)
+
+
+def merge_history(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """The history (SCD type 2) after further deliveries; closed versions stay as they are.
+
+    A delivery closes the current version and opens the next when one of the
+    eleven values differs from the version before it (NULL equal to NULL).
+    Deliveries are merged in date order, in one call or many; one that is not
+    later than the current version has been merged before and changes nothing.
     """
-    base = conform_base(businesses).dropDuplicates(["business_id"]).select(
-        "business_id", F.lit(None).cast("date").alias("valid_from"), *VALUE_COLUMNS)
     days = (conform_deliveries(updates).dropDuplicates(["business_id", "delivery_date"])
-            .select("business_id", F.col("delivery_date").alias("valid_from"), *VALUE_COLUMNS))
-    rows = base.unionByName(days)
-    values = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
-    w = Window.partitionBy("business_id").orderBy(F.col("valid_from").asc_nulls_first())
-    prev = F.lag(values).over(w)
-    changed = prev.isNull() | ~values.eqNullSafe(prev)
-    versions = rows.withColumn("_changed", changed).where("_changed").drop("_changed")
-    vw = Window.partitionBy("business_id").orderBy(F.col("valid_from").asc_nulls_first())
-    out = (versions.withColumn("version", F.row_number().over(vw).cast("int"))
-           .withColumn("valid_to", F.lead("valid_from").over(vw)))
-    return out.select("business_id", "version", "valid_from", "valid_to",
-                      F.col("valid_to").isNull().alias("is_current"), *VALUE_COLUMNS)
+            .select("business_id", F.lit(None).cast("int").alias("version"),
+                    F.col("delivery_date").alias("valid_from"), *VALUE_COLUMNS))
+    current = history.where("is_current").select("business_id", "version", "valid_from", *VALUE_COLUMNS)
+    business = Window.partitionBy("business_id")
+    in_order = business.orderBy(F.col("version").asc_nulls_last(), "valid_from")
+    values = F.struct(*VALUE_COLUMNS)
+    before = F.lag(values).over(in_order)
+    since = F.max(F.when(F.col("version").isNotNull(), F.col("valid_from"))).over(business)
+    opened = (current.unionByName(days).withColumn("_since", since)
+              .where(F.col("version").isNotNull() | F.col("_since").isNull() | (F.col("valid_from") > F.col("_since")))
+              .withColumn("_opens", before.isNull() | ~values.eqNullSafe(before)).where("_opens")
+              .withColumn("_first", F.coalesce(F.max("version").over(business), F.lit(1)))
+              .withColumn("_nth", F.row_number().over(in_order))
+              .withColumn("valid_to", F.lead("valid_from").over(in_order)))
+    merged = opened.withColumn("version", F.col("_first") + F.col("_nth") - 1).withColumn("is_current", F.col("valid_to").isNull())
+    return history.where("not is_current").select(*HISTORY_COLUMNS).unionByName(merged.select(*HISTORY_COLUMNS))
 
 
 # ------------------------------------------------------------- resumable apply

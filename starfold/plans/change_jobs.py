@@ -22,6 +22,10 @@ CURRENT_BUSINESS = Table("business_current", (
     *[Column(c, WAREHOUSE["dim_business"].column(c).type) if c != "categories" else Column(c, T.StringType())
       for c in changes.VALUE_COLUMNS]))
 
+BUSINESS_HISTORY = Table("business_history", (
+    Column("business_id", T.StringType()), Column("version", T.IntegerType()), Column("valid_from", T.DateType()),
+    Column("valid_to", T.DateType()), Column("is_current", T.BooleanType()), *CURRENT_BUSINESS.columns[2:]))
+
 
 def _as_date(d: str | date) -> date:
     return d if isinstance(d, date) else date.fromisoformat(d)
@@ -43,14 +47,23 @@ def upsert_business_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.table(CURRENT_BUSINESS.name)
 
 
-def business_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every version of every business, dated by delivery, written as the history table."""
-    wh = Warehouse(spark)
-    history = changes.business_history(read_feed(spark, source_dir, "businesses"),
-                                       read_feed(spark, source_dir, "business_updates"))
-    path = os.path.join(wh.root, "business_history")
-    history.write.parquet(path)
-    return spark.read.parquet(path)
+def business_history_scd2(spark: SparkSession, source_dir: str, run_date: str | date | None = None,
+                          warehouse: Warehouse | None = None) -> DataFrame:
+    """Merge deliveries into the history table: changed businesses get a new version, their last one is closed.
+
+    A warehouse without the table starts it from the base feed. ``run_date``
+    merges that day's delivery only; without it, all of them.
+    """
+    wh = warehouse or Warehouse(spark)
+    name = BUSINESS_HISTORY.name
+    if not wh.exists(name):
+        wh.create_schema({name: BUSINESS_HISTORY})
+        wh.replace(name, changes.open_history(read_feed(spark, source_dir, "businesses")))
+    updates = read_feed(spark, source_dir, "business_updates")
+    if run_date is not None:
+        updates = updates.where(F.col("delivery_date") == F.lit(_as_date(run_date)))
+    wh.replace(name, changes.merge_history(wh.table(name), updates))
+    return wh.table(name)
 
 
 def resume_business_updates(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:

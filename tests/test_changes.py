@@ -72,3 +72,16 @@ def test_day_reload_touches_only_that_day(spark):
     second = canon_rows(change_jobs.load_reviews_for_day(spark, src, day, wh).collect())
     assert first == second and sum(first.values()) > 0
     assert canon_rows(wh.table("fact_review_by_day").where("date_id = 20150101").collect()) == before_other
+
+
+def test_history_merged_by_day_equals_one_pass(spark):
+    from starfold.operators.loading import Warehouse
+    src, wh = data_dir("sf0.01"), Warehouse(spark)
+    updates = read_feed(spark, src, "business_updates")
+    days = [r[0] for r in updates.select("delivery_date").distinct().orderBy("delivery_date").limit(3).collect()]
+    at_once = changes.merge_history(changes.open_history(read_feed(spark, src, "businesses")),
+                                    updates.where(F.col("delivery_date").isin(days)))
+    for day in [*days, days[0], days[2]]:  # two of them are delivered again
+        history = change_jobs.business_history_scd2(spark, src, day, wh)
+    assert history.where("version > 1").count() > 0
+    assert canon_rows(history.collect()) == canon_rows(at_once.collect())
