@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfold.llm.benchmark_leaks import find_leaks
+from starfold.llm.groups import written
 from starfold.llm.line_rules import keep_clean
 from starfold.llm.near_documents import near_duplicates
 from starfold.llm.repeated_passages import drop_repeats
@@ -29,10 +30,18 @@ def clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return with_text(keep_clean(docs), "rules.clean_text")
 
 
+def without_repeated_rows(docs: DataFrame) -> DataFrame:
+    """One row for each id and text. Only ids that repeat have their texts compared."""
+    again = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 and doc_id is not null").select("doc_id")
+    again = written(again, new_work_dir(docs.sparkSession, "repeated-ids"))
+    once = docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(again, "doc_id", "left_anti").unionByName(once)
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates, and one row of a document given twice."""
     gone = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    return without_repeated_rows(docs).join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,9 +50,11 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).where("n_hit > 0").select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that hold a passage of a benchmark item; a fingerprint of id and text names each row."""
+    name = F.xxhash64("doc_id", "text")
+    found = find_leaks(docs.select(name.alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    leaks = found.where("n_hit > 0").select(F.col("doc_id").alias("_name"))
+    return docs.withColumn("_name", name).join(leaks, "_name", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

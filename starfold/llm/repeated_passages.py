@@ -237,6 +237,14 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, part_bytes: int = PART_B
 
 
 def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """The documents with a column ``kept_text``: their text without repeated passages. Ids are taken as unique."""
-    kept = find_repeats(docs, length, texts=True).where("n_removed > 0").select("doc_id", F.col("kept_text").alias("_left"))
-    return docs.drop("kept_text").join(kept, "doc_id", "left").select(*[c for c in docs.columns if c != "kept_text"], F.coalesce("_left", "text").alias("kept_text"))
+    """The documents with a column ``kept_text``: their text without repeated passages.
+
+    Rows are matched by a fingerprint of id and text, so repeated and null ids keep their own texts and no row is
+    multiplied. A column ``kept_text`` of the input is replaced.
+    """
+    name = F.xxhash64("doc_id", "text")
+    found = find_repeats(docs.select(name.alias("doc_id"), "text"), length, texts=True).where("n_removed > 0")
+    cut = found.select(F.col("doc_id").alias("_name"), F.col("kept_text").alias("_left")).dropDuplicates(["_name"])
+    columns = [c for c in docs.columns if c != "kept_text"]
+    return (docs.withColumn("_name", name).join(cut, "_name", "left")
+            .select(*columns, F.coalesce("_left", "text").alias("kept_text")))

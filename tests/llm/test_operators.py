@@ -41,7 +41,8 @@ def odd_texts():
 
 
 OPERATORS = {
-    "lines": judge_lines, "clean": keep_clean, "near": near_duplicates, "repeats": find_repeats, "licenses": license_report,
+    "lines": judge_lines, "clean": keep_clean, "near": near_duplicates, "repeats": find_repeats,
+    "cut": drop_repeats, "licenses": license_report,
     "mix": mix, "leaks": lambda d: find_leaks(d, d.selectExpr("doc_id as item_id", "text")),
     "tokens": token_edits.count_after_edits, "scores": lambda d: hidden_states.score_texts(d, rounds=2),
     "quality": lambda d: judge_quality(d, d.selectExpr("doc_id", "doc_id % 2 as quality")),

@@ -16,3 +16,16 @@ def test_stages_keep_columns_and_shrink(spark, data_root):
 def test_run_returns_the_mix(spark, data_root):
     rows = pipeline.run(spark, f"{data_root}/sf0.001").collect()
     assert rows and all(0 <= r.taken <= 3 * r.size for r in rows)
+
+
+def test_repeated_rows_and_missing_ids(spark, tmp_path):
+    """Made-up rows: one given twice, one id with two texts, a leak without an id."""
+    words = [f"w{i}" for i in range(400)]
+    leak, other, plain = (" ".join(words[a:a + 120]) for a in (0, 120, 240))
+    spark.createDataFrame([("q", leak)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, other), (1, other), (2, plain), (2, "short"), (None, leak)], "doc_id long, text string")
+    kept = pipeline.one_of_each_group(spark, docs, str(tmp_path))
+    assert sorted(r.text for r in kept.collect()) == sorted([leak, other, plain, "short"])
+    uncut = pipeline.drop_repeats(kept)
+    assert uncut.where("kept_text = text").count() == 4
+    assert sorted(r.text for r in pipeline.decontaminate(spark, kept, str(tmp_path)).collect()) == sorted([other, plain, "short"])
