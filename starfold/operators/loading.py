@@ -63,7 +63,7 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
                        f"LOCATION '{quote(os.path.join(self.root, '_catalog'))}'")
         created = []
-        for spec in (tables or ALL_TABLES).values():
+        for spec in (ALL_TABLES if tables is None else tables).values():
             if not self.exists(spec.name):
                 self.create_table(spec)
                 created.append(spec.name)
@@ -91,11 +91,32 @@ class Warehouse:
         The old folder is left untouched, so the table keeps its old rows if
         the write fails, and readers never see a half-empty table.
         """
+        parts = self.partition_columns(table)
+        if parts:
+            self.lay_out_by(table, parts, df)
+            return
         target = os.path.join(self.root, table, f"v-{uuid.uuid4().hex[:12]}")
         self._conformed(table, df).write.mode("errorifexists").parquet(target)
         self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{quote(target)}'")
         self.spark.catalog.refreshTable(self.qualified(table))
 
+    def partition_columns(self, table: str) -> tuple[str, ...]:
+        return tuple(c.name for c in self.spark.catalog.listColumns(self.qualified(table)) if c.isPartition)
+
+    def lay_out_by(self, table: str, columns: tuple[str, ...], df: DataFrame | None = None) -> None:
+        """Partition a warehouse table by ``columns``, holding ``df`` or, without it, the rows it has.
+
+        The rows are written to a new folder first; then the table is declared anew over that folder. Rebalancing
+        gathers small partitions and lets large ones be written by several tasks.
+        """
+        target = os.path.join(self.root, table, f"v-{uuid.uuid4().hex[:12]}")
+        rows = self._conformed(table, self.table(table) if df is None else df)
+        rows.hint("rebalance", *columns).write.mode("errorifexists").partitionBy(*columns).parquet(target)
+        self.spark.sql(f"DROP TABLE {self.qualified(table)}")
+        self.create_table(ALL_TABLES[table], target, columns)
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} RECOVER PARTITIONS")
+        self.spark.catalog.refreshTable(self.qualified(table))
+
     def append(self, table: str, df: DataFrame) -> None:
         self._conformed(table, df).write.insertInto(self.qualified(table))
         self.spark.catalog.refreshTable(self.qualified(table))

@@ -85,30 +85,29 @@ def load_delivery_slice(spark: SparkSession, source_dir: str, run_date: str | da
     return updates.select(F.col("delivery_date"), *business_columns(updates))
 
 
-DAILY_FACT_REVIEW = Table("fact_review_by_day", WAREHOUSE["fact_review"].columns)
-
-
 def load_reviews_for_day(spark: SparkSession, source_dir: str, run_date: str | date = "2019-06-15",
                          warehouse: Warehouse | None = None) -> DataFrame:
-    """Load one day's reviews into the review fact, replacing that day's partition only.
+    """Load one day's reviews into fact_review, replacing that day only, so reruns and backfills are safe.
 
-    The fact table is partitioned by date_id; a static partition overwrite
-    rewrites that day and nothing else, so reruns and backfills are safe.
-    Rows that break the table's contract go to a quarantine folder of this run, with their reason.
+    The fact is partitioned by date_id; one that is not yet is laid out by day first. A static partition
+    overwrite then rewrites that day and nothing else. Rows that break the table's contract go to a quarantine
+    folder of this run, with their reason.
     """
     day = _as_date(run_date)
     wh = warehouse or Warehouse(spark)
-    if not wh.exists(DAILY_FACT_REVIEW.name):
+    fact = WAREHOUSE["fact_review"]
+    if not wh.exists(fact.name):
         wh.create_schema({})
-        wh.create_table(DAILY_FACT_REVIEW, partitioned_by=("date_id",))
+        wh.create_table(fact, partitioned_by=("date_id",))
+    elif not wh.partition_columns(fact.name):
+        wh.lay_out_by(fact.name, ("date_id",))
     staged = stage_reviews(read_feed(spark, source_dir, "reviews"))
     day_rows = staged.where(F.to_date("date") == F.lit(day))
-    good, rejects = model.split_rejects(model.build_fact_review(day_rows), "fact_review")
+    good, rejects = model.split_rejects(model.build_fact_review(day_rows), fact.name)
     key = day.year * 10000 + day.month * 100 + day.day
-    rejects.write.parquet(os.path.join(wh.root, "quarantine_fact_review_by_day", f"{key}-{uuid.uuid4().hex[:12]}"))
-    wh.overwrite_partition(DAILY_FACT_REVIEW.name, good, {"date_id": key})
-    return wh.table(DAILY_FACT_REVIEW.name).where(F.col("date_id") == F.lit(key)).select(
-        *WAREHOUSE["fact_review"].column_names)
+    rejects.write.parquet(os.path.join(wh.root, "quarantine_fact_review_days", f"{key}-{uuid.uuid4().hex[:12]}"))
+    wh.overwrite_partition(fact.name, good, {"date_id": key})
+    return wh.table(fact.name).where(F.col("date_id") == F.lit(key)).select(*fact.column_names)
 
 
 __all__ = ["upsert_business_updates", "business_history_scd2", "resume_business_updates",

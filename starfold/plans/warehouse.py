@@ -20,6 +20,8 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +30,9 @@ from pyspark.sql import types as T
 from starfold.operators import model, quality, staging, unnest
 from starfold.operators.loading import APPEND, REPLACE, Warehouse, check_mode
 from starfold.schema import DIMENSIONS, FACTS, WAREHOUSE, Column, Table
-from starfold.sources.feeds import read_csv_folder, read_feed, write_csv_folder
+from starfold.session import new_work_dir
+from starfold.sources import json_lines
+from starfold.sources.feeds import feed_path, read_csv_folder, read_feed, read_lines, write_csv_folder
 
 STAGING_ORDER = ("staging_businesses", "staging_users", "staging_reviews", "staging_tips",
                  "staging_checkins", "staging_friends")
@@ -237,6 +241,39 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return table_counts(wh)
 
 
+def load_from_lines(spark: SparkSession, lines: DataFrame, wh: Warehouse | None = None) -> Warehouse:
+    """Load a warehouse from JSON Lines (line_id, feed, line).
+
+    Bad lines are set aside in the warehouse's folder with their reason. The others are parsed once, into raw
+    tables that the load then reads like any other feed folder.
+    """
+    wh, landed = wh or Warehouse(spark), new_work_dir(spark, "landed-feeds")
+    bad = os.path.join(wh.root, "quarantine_feed_lines", os.path.basename(landed))
+    run_together([lambda: json_lines.validate_feed_lines(lines).write.parquet(bad),
+                  *[lambda f=f, t=t: json_lines.records(lines, f).write.parquet(feed_path(landed, t))
+                    for f, t in json_lines.TABLE_OF_FEED.items()]])
+    return load_warehouse(spark, landed, wh)
+
+
+def load_warehouse_from_json(spark: SparkSession, source_dir: str, templates: dict[str, str] | None = None,
+                             run_date: date | None = None) -> DataFrame:
+    """Load a new warehouse from JSON feeds; per table, the rows it took and the rows its contract rejected.
+
+    With ``templates``, each feed's text files are found under ``source_dir`` by its path template and the run
+    date; without, the lines come from the folder's ``feed_lines`` table.
+    """
+    if templates:
+        paths = {feed: os.path.join(source_dir, path) for feed, path in templates.items()}
+        lines = read_lines(spark, paths, run_date or date.today())
+    else:
+        lines = read_feed(spark, source_dir, "feed_lines")
+    wh = load_from_lines(spark, lines)
+    rejected = [wh.table(f"quarantine_{t}").select(F.lit(t).alias("table_name")) for t in DIMENSIONS + FACTS]
+    rejected = reduce(DataFrame.unionByName, rejected).groupBy("table_name").agg(F.count(F.lit(1)).alias("n_rejected"))
+    return (table_counts(wh).join(rejected, "table_name", "left")
+            .select("table_name", "n_rows", F.coalesce("n_rejected", F.lit(0)).cast("long").alias("n_rejected")))
+
+
 def rerun_warehouse(spark: SparkSession, source_dir: str, dimension_mode: str = REPLACE,
                     fact_mode: str = APPEND) -> DataFrame:
     """Load the same feeds twice into one warehouse and report the counts after each run."""
@@ -300,6 +337,6 @@ def stage_friends(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage_table(spark, source_dir, "staging_friends")
 
 
-__all__ = ["load_warehouse", "load_one", "load_calendar_from_csv", "build_warehouse", "rerun_warehouse",
+__all__ = ["load_warehouse", "load_from_lines", "load_warehouse_from_json", "load_one", "load_calendar_from_csv", "build_warehouse", "rerun_warehouse",
            "quality_suite", "check_keys", "reject_report", "unnest_checkins", "unnest_friends",
            "stage_checkins", "stage_friends", "APPEND", "REPLACE"]

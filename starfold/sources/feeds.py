@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import os
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starfold.schema import RAW_SCHEMAS
@@ -71,3 +73,15 @@ def render_path(template: str, run_date: date, **params: str) -> str:
               "year": f"{run_date.year:04d}", "month": f"{run_date.month:02d}",
               "day": f"{run_date.day:02d}", **params}
     return template.format(**values)
+
+
+def read_lines(spark: SparkSession, templates: dict[str, str], run_date: date) -> DataFrame:
+    """The text lines that each feed delivered for a run, as (line_id, feed, line).
+
+    ``templates`` maps a feed to its path, with placeholders as in ``render_path``. ``line_id`` tells the lines
+    of one feed apart.
+    """
+    parts = [spark.read.text(render_path(path, run_date))
+             .select(F.monotonically_increasing_id().alias("line_id"), F.lit(feed).alias("feed"), F.col("value").alias("line"))
+             for feed, path in templates.items()]
+    return reduce(DataFrame.unionByName, parts)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfold.functions.conform import conform_text, is_valid_time, parse_time_strict
-from starfold.schema import STAGING
+from starfold.schema import RAW_SCHEMAS, STAGING
 
 # Ids a line must carry, per feed.
 REQUIRED_IDS = {
@@ -139,6 +139,22 @@ def conform_review_lines(feed_lines: DataFrame) -> DataFrame:
     return conform_lines(feed_lines, "review")
 
 
+#: Raw table that the records of each feed form.
+TABLE_OF_FEED = {"business": "businesses", "user": "reviewers", "review": "reviews", "tip": "tips", "checkin": "checkins"}
+
+
+def records(feed_lines: DataFrame, feed: str) -> DataFrame:
+    """Good lines of one feed as rows of its raw table: text as it is, numbers as ``conform_lines`` reads them."""
+    def field(name: str, kind: str) -> Column:
+        value = F.col("fields")[name]
+        if name == "is_open":
+            return F.lower(F.trim(value)).try_cast("boolean").cast(kind)
+        return value if kind == "string" else _number(value, kind)
+
+    return (good_lines(feed_lines.where(F.col("feed") == feed))
+            .select(*[field(c.name, c.dataType.simpleString()).alias(c.name) for c in RAW_SCHEMAS[TABLE_OF_FEED[feed]]]))
+
+
 def infer_feed_schema(feed_lines: DataFrame) -> DataFrame:
     """Field names and inferred types per feed, without a declared schema.
 

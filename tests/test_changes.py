@@ -60,18 +60,23 @@ def test_merge_is_idempotent_and_order_free(spark):
 
 
 def test_day_reload_touches_only_that_day(spark):
+    """Into the fact of a full load: the day is as before, and so is every other day, also after a second reload."""
     from starfold.operators.loading import Warehouse
-    src = data_dir("sf0.01")
-    day = (read_feed(spark, src, "reviews").select(F.trim("date").substr(1, 10).alias("d"))
-           .where(F.col("d").isNotNull()).groupBy("d").count().orderBy(F.desc("count"), "d").first()["d"])
-    other = "2015-01-01"
-    wh = Warehouse(spark)
-    change_jobs.load_reviews_for_day(spark, src, other, wh)
-    before_other = canon_rows(wh.table("fact_review_by_day").where("date_id = 20150101").collect())
-    first = canon_rows(change_jobs.load_reviews_for_day(spark, src, day, wh).collect())
-    second = canon_rows(change_jobs.load_reviews_for_day(spark, src, day, wh).collect())
-    assert first == second and sum(first.values()) > 0
-    assert canon_rows(wh.table("fact_review_by_day").where("date_id = 20150101").collect()) == before_other
+    from starfold.plans import warehouse as W
+    src, wh = data_dir("sf0.001"), Warehouse(spark)
+    columns = W.load_one(spark, src, "fact_review", wh).columns
+    everything = canon_rows(wh.table("fact_review").collect())
+    key = wh.table("fact_review").groupBy("date_id").count().orderBy(F.desc("count"), "date_id").first()["date_id"]
+    day = f"{key // 10000}-{key // 100 % 100:02d}-{key % 100:02d}"
+    for _ in range(2):
+        assert change_jobs.load_reviews_for_day(spark, src, day, wh).count() > 0
+        assert canon_rows(wh.table("fact_review").select(columns).collect()) == everything
+    wh.overwrite_partition("fact_review", spark.createDataFrame([], wh.table("fact_review").schema), {"date_id": key})
+    assert wh.table("fact_review").count() < sum(everything.values())
+    change_jobs.load_reviews_for_day(spark, src, day, wh)
+    assert canon_rows(wh.table("fact_review").select(columns).collect()) == everything
+    wh.replace("fact_review", wh.table("fact_review").where(F.col("date_id") == key))
+    assert wh.table("fact_review").select("date_id").distinct().count() == 1
 
 
 def test_history_merged_by_day_equals_one_pass(spark):
