@@ -1,9 +1,11 @@
 """Mix sources to target weights with a low-discrepancy schedule.
 
-The mix is a sequence of slots, each one block of words long. Slot i stands at the i-th golden-ratio point of
+The mix is a sequence of slots, each one block of words long; a source's blocks are of even length. Slot i stands at the i-th golden-ratio point of
 [0, 1); the sources' shares cut that range into pieces, and the piece a point falls in names the slot's source.
 Every stretch of the sequence so has close to the target proportions. A source's slots are ranked, and slot r
-takes block r of that source's shuffled documents, starting over when they run out.
+takes block r of that source's shuffled documents, starting over when they run out. The last slot is cut where the
+source reaches its target. A source that the sequence meets too seldom for that, as small ones are, gets the slots
+it lacks at the end.
 
 Ranks and running word counts over a large source are built in two steps: totals of small parts, then places
 inside each part. No task ever holds a whole source.
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 SPACES = r"[\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
-#: Words per block. A source's taken words differ from its target by less than one block.
+#: Words per block, at most. What a source gives is its target, rounded to whole words.
 BLOCK_WORDS = 256
 #: Rows per part of a running count, at most about.
 PART_ROWS = 20_000
@@ -79,31 +81,43 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_RE
     share = F.sum("target").over(Window.orderBy("key"))
     pieces = (plan.withColumn("to", share / F.lit(float(words or 1)))
               .withColumn("from", F.lag("to", 1, 0.0).over(Window.orderBy("key")))
-              .withColumn("blocks", F.ceil(F.col("source_size") / block))
-              .withColumn("slots", F.least(F.round(F.col("target") / block).cast("long"), F.col("blocks") * most))
-              .where("target > 0"))
+              .withColumn("width", F.ceil(F.col("source_size") / F.ceil(F.col("source_size") / block)))
+              .withColumn("blocks", F.ceil(F.col("source_size") / F.col("width")))
+              .withColumn("goal", F.round("target").cast("long"))
+              .withColumn("rounds", F.floor(F.col("goal") / F.col("source_size")))
+              .withColumn("rest", F.col("goal") % F.col("source_size"))
+              .withColumn("slots", F.col("rounds") * F.col("blocks") + F.ceil(F.col("rest") / F.col("width")))
+              .where("goal > 0"))
     n_slots = words // block + 64 + words // (50 * block)
     cells = 1024
-    grid = pieces.select("key", "from", "to", "blocks", "slots", F.explode(F.sequence(
+    grid = pieces.select("key", "from", "to", F.explode(F.sequence(
         F.floor(F.col("from") * cells), F.floor(F.col("to") * cells))).alias("cell"))
     slots = (spark.range(n_slots).withColumn("point", (F.col("id") * F.lit(_GOLDEN)) % 1.0)
              .withColumn("cell", F.floor(F.col("point") * cells)))
     placed = (slots.join(grid, "cell").where("point >= from and point < to")
               .withColumn("part", F.floor(F.col("id") / PART_ROWS)))
-    ranked = running(placed.select("key", "id", "part", "blocks", "slots"), "key", "part", ["id"], F.lit(1), "rank")
-    turns = (ranked.where("rank < slots").groupBy("key", (F.col("rank") % F.col("blocks")).alias("block"))
-             .agg(F.count(F.lit(1)).alias("times")))
+    ranked = running(placed.select("key", "id", "part"), "key", "part", ["id"], F.lit(1), "rank").select("key", "rank").checkpoint()
+    met = ranked.groupBy("key").agg(F.count(F.lit(1)).alias("met"))
+    lacking = (pieces.join(met, "key", "left").withColumn("met", F.coalesce("met", F.lit(0).cast("long"))).where("met < slots")
+               .select("key", F.explode(F.sequence("met", F.col("slots") - 1)).alias("rank")))
+    last = F.floor(F.col("rank") / F.col("blocks")) == F.col("rounds")
+    turns = (ranked.unionByName(lacking).join(pieces.select("key", "blocks", "slots", "rounds"), "key").where("rank < slots")
+             .groupBy("key", (F.col("rank") % F.col("blocks")).alias("block"))
+             .agg(F.count(F.when(~last, 1)).alias("times"), F.count(F.when(last, 1)).alias("last")))
 
     parts = max(1, -(-rows // PART_ROWS))
     order = F.xxhash64(F.lit(seed), "doc_id")
     shuffled = (sizes.where("size > 0").withColumn("order", order).withColumn("part", F.pmod(order, F.lit(parts))))
     placed_docs = running(shuffled, "key", "part", ["order", "doc_id", "size"], F.col("size"), "start")
-    cut = placed_docs.select("key", "doc_id", "size", "start", F.explode(F.sequence(
-        F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block))).alias("block"))
-    overlap = (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block)
-               - F.greatest("start", F.col("block") * block))
+    cut = (placed_docs.join(pieces.select("key", "width", "rest"), "key")
+           .select("key", "size", "start", "width", "rest", F.explode(F.sequence(
+               F.floor(F.col("start") / F.col("width")),
+               F.floor((F.col("start") + F.col("size") - 1) / F.col("width")))).alias("block")))
+    begin = F.greatest("start", F.col("block") * F.col("width"))
+    end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * F.col("width"))
+    words_taken = (end - begin) * F.col("times") + F.greatest(F.lit(0), F.least(end, "rest") - begin) * F.col("last")
     taken = (cut.join(turns, ["key", "block"])
-             .groupBy("key", "start").agg(F.sum(overlap * F.col("times")).cast("long").alias("taken")))
+             .groupBy("key", "start").agg(F.sum(words_taken).cast("long").alias("taken")))
     nothing = F.lit(0).cast("long")
     whole = (placed_docs.select("key", "doc_id", "size", "start").join(taken, ["key", "start"], "left")
              .unionByName(sizes.where("size = 0").select("key", "doc_id", "size", nothing.alias("start"),

@@ -142,6 +142,14 @@ def test_mix_meets_capped_targets(spark):
     assert abs(sum(target.values()) - sum(r.size for r in rows)) < 1e-3
 
 
+def test_small_sources_meet_their_targets(spark):
+    sizes = [1, 2, 40, 128, 255, 256, 257, 260, 300, 511, 513, 1000, 30000]
+    docs = table(spark, [(i, prose(i, n)) for i, n in enumerate(sizes)], {i: f"s{i}" for i in range(len(sizes))})
+    rows = mix(docs).collect()
+    assert len(rows) == len(sizes) and all(abs(r.taken - r.target) <= 0.5 for r in rows)
+    assert {r.taken for r in rows if r.size == 40} == {120}
+
+
 def test_urls_by_rule_then_list(spark):
     urls = ["http://A.example.org/es/x", "https://www.shop.net/a/?utm_source=q#top", "http://shop.net/b", None, "no scheme", "http://shop.net/a"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
