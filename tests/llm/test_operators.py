@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from starfold.llm import hidden_states, token_edits
 from starfold.llm.benchmark_leaks import find_leaks
@@ -181,9 +182,17 @@ def test_states_beat_word_counts_on_held_out_texts(spark, data_root):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows) * 0.95
 
 
+def test_toxic_documents_go_and_clean_ones_stay(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    unseen = labels.where("doc_id % 2 = 1 and quality = 1").select("doc_id", F.col("toxic").alias("label"))
+    rows = judge_quality(docs, labels.where("doc_id % 2 = 0")).join(unseen, "doc_id").collect()
+    toxic, clean = ([r.kept for r in rows if r.label == x] for x in (1, 0))
+    assert sum(toxic) <= 0.1 * len(toxic) and sum(clean) >= 0.97 * len(clean)
+
+
 def test_quality_on_labels_not_seen(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
-    got = judge_quality(docs, labels.where("doc_id % 2 = 0")).join(labels.where("doc_id % 2 = 1").selectExpr("doc_id", "quality as good"), "doc_id")
+    got = judge_quality(docs, labels.where("doc_id % 2 = 0")).join(labels.where("doc_id % 2 = 1").selectExpr("doc_id", "quality * (1 - toxic) as good"), "doc_id")
     right = got.where("kept = (good = 1)").count()
     assert right >= 0.97 * got.count()
 
