@@ -16,21 +16,33 @@ NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that must stand word for word, and their labels.
 EXACT_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Phrases that may stand with small changes, and their labels.
+#: Names of licenses and longer passages of their texts, with their labels. A name without a version gets the label
+#: of the family's current one.
 LOOSE_PHRASES = {
-    "licensed under cc by nc": "cc-by-nc",
-    "licensed under cc by sa": "cc-by-sa",
+    "cc by nc": "cc-by-nc",
+    "cc by sa": "cc-by-sa",
     "creative commons attribution": "cc-by",
-    "licensed under the apache license version 2 0": "apache-2.0",
-    "released under the mit license": "mit",
+    "apache license": "apache-2.0",
+    "apache licence": "apache-2.0",
+    "apache software license": "apache-2.0",
+    "you may not use this file except in compliance with the license": "apache-2.0",
+    "mit license": "mit",
+    "mit licence": "mit",
     "permission is hereby granted free of charge to any person": "mit",
+    "bsd license": "bsd",
+    "bsd licence": "bsd",
     "redistribution and use in source and binary forms": "bsd",
-    "mozilla public license version 2 0": "mpl-2.0",
-    "gnu lesser general public license": "lgpl",
-    "this work is dedicated to the public domain": "public-domain",
+    "mozilla public license": "mpl-2.0",
+    "mozilla public licence": "mpl-2.0",
+    "lesser general public license": "lgpl",
+    "lesser general public licence": "lgpl",
+    "dedicated to the public domain": "public-domain",
+    "released into the public domain": "public-domain",
+    "placed in the public domain": "public-domain",
 }
-#: Share of a loose phrase's word pairs that must be found.
-LEAST_SHARE = 0.8
+#: Phrases with so many word pairs may have one word changed, added or left out, which costs two pairs at most;
+#: shorter ones are names, and must be whole.
+EDIT_PAIRS = 7
 #: Diagonals this close belong to one span: so many words may be added or missing.
 SLACK = 2
 
@@ -51,8 +63,7 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(lowered, NOT_WORD), lambda w: w != "")
 
 
-def find_licenses(docs: DataFrame, exact: dict[str, str] = EXACT_PHRASES, loose: dict[str, str] = LOOSE_PHRASES,
-                  least_share: float = LEAST_SHARE) -> DataFrame:
+def find_licenses(docs: DataFrame, exact: dict[str, str] = EXACT_PHRASES, loose: dict[str, str] = LOOSE_PHRASES) -> DataFrame:
     """Spans (doc_id, label, exact, first_word, last_word, share), at most one per phrase, label and place.
 
     Phrases need two words or more. Null and empty texts have no spans. Rows that repeat a doc_id with the same
@@ -74,7 +85,8 @@ def find_licenses(docs: DataFrame, exact: dict[str, str] = EXACT_PHRASES, loose:
               .groupBy("doc_id", "phrase", "label", "exact", "pairs", "span")
               .agg(F.min("diagonal").alias("first_word"), F.max("diagonal").alias("last_start"),
                    F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("n")))
-    return (merged.withColumn("share", F.col("n") / F.col("pairs")).where(F.col("share") >= least_share)
+    lost = F.when(~F.col("exact") & (F.col("pairs") >= EDIT_PAIRS), 2).otherwise(0)
+    return (merged.where(F.col("n") + lost >= F.col("pairs")).withColumn("share", F.col("n") / F.col("pairs"))
             .select("doc_id", "label", "exact", F.greatest(F.lit(0), "first_word").cast("long").alias("first_word"),
                     (F.col("last_start") + F.col("pairs")).cast("long").alias("last_word"), "share"))
 

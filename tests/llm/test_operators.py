@@ -128,6 +128,16 @@ def test_licenses_by_diagonals(spark):
     assert {("reserved", True, 0), ("cc-by", True, 16)} <= got and {x[0] for x in got if not x[1]} == {"apache-2.0"}
 
 
+def test_reworded_licenses_are_found_and_prose_is_not(spark):
+    texts = {"Licensed under the MIT license": "mit", "Released under the terms of the MIT License.": "mit",
+             "Licensed under the Apache License 2.0": "apache-2.0", "Mozilla Public License 2.0": "mpl-2.0",
+             "Permission is hereby given, free of charge, to any person": "mit",
+             "Redistribution and use in both source and binary forms": "bsd",
+             "The park is dedicated to the public. A license to fish costs nothing, free of charge to any person.": ""}
+    got = {r.doc_id: r.labels for r in license_report(table(spark, list(enumerate(texts)))).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_mix_meets_capped_targets(spark):
     texts = [(i, prose(i, 300 if i % 4 else 40)) for i in range(80)]
     source = {i: None if i % 9 == 0 else f"s{i % 4}" for i in range(80)}
