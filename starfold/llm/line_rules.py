@@ -14,13 +14,18 @@ from pyspark.sql import functions as F
 
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
-#: A line that is prose has at least one of these.
-SENTENCE_MARKS = "[.!?;:…。！？؟।]"
-#: Short lines with one of these phrases are page furniture.
+#: Marks that end or part sentences, in all scripts that have their own. Headings, list items, verse and Thai have none.
+SENTENCE_MARKS = "[.!?;:…。｡．！？；：؟؛۔।॥։՜՞።፣፤፥፧፨၊။។៕៖།༎᠃᙮]"
+#: A line without sentence marks is navigation if it has a separator of links, or only names of usual menu items.
+LINK_SEPARATORS = r"[|»›]|\S > \S"
+MENU = (r"(?i)^\s*(?:(?:home|news|sports?|shop|help|faq|login|register|menu|search|sitemap|next|previous|about us|"
+        r"contact(?: us)?|my account|cart|checkout)\b\s*)+$")
+#: Very short lines with one of these phrases, and short ones with several, are page furniture.
 BOILERPLATE = ("cookie policy", "accept cookies", "privacy policy", "terms of use", "terms of service",
                "enable javascript", "sign in", "log in", "subscribe to our", "share this", "read more",
                "back to top", "skip to content", "click here")
-BOILERPLATE_CHARS = 200
+FURNITURE = rf"\b(?:{'|'.join(BOILERPLATE)})\b"
+ONE_PHRASE_CHARS, BOILERPLATE_CHARS = 50, 200
 
 WINDOW = 8
 
@@ -35,12 +40,14 @@ def words_of(text: Column) -> Column:
 
 
 def line_fails(line: Column) -> Column:
-    """Navigation (a separator for every fifth word or more), symbols for punctuation, no sentence mark, furniture."""
+    """Navigation (a separator for every fifth word or more), symbols for punctuation, menus, furniture."""
     spaced = F.size(F.split(line, " "))
     marks = F.regexp_count(line, F.lit(SYMBOLS))
+    phrases = F.regexp_count(F.lower(line), F.lit(FURNITURE))
     return (((marks >= 3) & (marks * 5 >= spaced))
-            | ~line.rlike(SENTENCE_MARKS)
-            | ((F.length(line) < BOILERPLATE_CHARS) & F.lower(line).rlike("|".join(BOILERPLATE))))
+            | (~line.rlike(SENTENCE_MARKS) & (line.rlike(LINK_SEPARATORS) | line.rlike(MENU)))
+            | ((F.length(line) < BOILERPLATE_CHARS)
+               & (phrases >= F.when(F.length(line) < ONE_PHRASE_CHARS, 1).otherwise(2))))
 
 
 def repeated_words(words: Column) -> Column:

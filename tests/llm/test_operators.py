@@ -54,7 +54,7 @@ OPERATORS = {
 def test_empty_tables_and_odd_rows(spark, name):
     assert OPERATORS[name](table(spark, [])).count() == 0
     n = OPERATORS[name](table(spark, odd_texts())).count()
-    assert n == (0 if name == "clean" else 12)  # none of the made-up prose has a sentence mark
+    assert n == (6 if name == "clean" else 12)  # six of the made-up texts have 20 words or more
 
 
 def test_near_duplicates_join_copies_and_small_edits(spark):
@@ -112,6 +112,15 @@ def test_line_rules_drop_lines_and_reject_documents(spark):
     assert got[2].clean_text == good and got[3].n_dup_lines == 8 and got[4].n_repeat_words == 59
 
 
+def test_clean_lines_stay(spark):
+    clean = ["The design in the hall was new.", "They spread more butter on it.", "A History of the Northern Lighthouses",
+             "- two cups of flour", "And all the air a solemn stillness holds", "นี่คือข้อความภาษาไทย", "Սա հայերեն է։", "ይህ አማርኛ ነው።",
+             "Readers who want to know how the lamp was built may read more about it in the second chapter."]
+    furniture = ["Home | About us", "Home News Sport", "Please sign in", "Read our privacy policy and our terms of use before you go on to the next page."]
+    row = judge_lines(table(spark, [(1, "\n".join([*clean, *furniture]))])).select("rules.clean_text").first()
+    assert row.clean_text.split("\n") == clean
+
+
 def test_leaks_are_found_word_for_word(spark):
     item = prose(9, 14)
     passage = " ".join(item.split()[2:13]).upper().replace(" ", ", ")
