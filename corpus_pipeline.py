@@ -15,10 +15,16 @@ from starfold.llm.groups import written
 from starfold.llm.line_rules import keep_clean
 from starfold.llm.near_documents import near_duplicates
 from starfold.llm.repeated_passages import drop_repeats
-from starfold.llm.source_mix import mix
+from starfold.llm.source_mix import mix, word_count
 from starfold.session import new_work_dir
 
 
+#: Passages of so many words are cut out where they repeat.
+PASSAGE_WORDS = 51
+#: Texts whose words are longer than this on average are in a script without spaces; their passages go by bytes.
+UNSPACED_BYTES = 20
+
+
 def with_text(docs: DataFrame, text: str) -> DataFrame:
     """The documents' own columns, with the text of another column in place of the old one."""
     new = {"text": F.col(text), "n_chars": F.length(text).cast("long")}
@@ -46,7 +52,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut out long passages that also stand elsewhere; documents with nothing left go."""
-    return with_text(drop_repeats(docs), "kept_text").where("text != ''")
+    unspaced = F.coalesce(F.octet_length("text") > UNSPACED_BYTES * word_count(F.col("text")), F.lit(False))
+    cut = drop_repeats(docs.where(~unspaced), PASSAGE_WORDS, words=True).unionByName(drop_repeats(docs.where(unspaced)))
+    return with_text(cut, "kept_text").where("trim(text) != ''")
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,7 +10,8 @@ agree on a shorter window at a sampled position, and
    by the fingerprint of their first ``length`` bytes, and each bucket is sorted on its own.
 
 Texts stay in parts of bounded size. What travels is, per part and bucket, a sorted list of distinct fingerprints,
-packed as differences; what comes back is two bits for each. Whole copies of a text are recognised in the first
+packed as differences; what comes back is two bits for each. Passages can also be measured in words; every position
+and length then counts words, and a word's fingerprint stands for its bytes. Whole copies of a text are recognised in the first
 step and send no suffixes of their own. Fingerprints have 64 bits.
 """
 
@@ -98,13 +99,13 @@ def compare(rows: pa.Table) -> pa.Table:
 class Part:
     """The texts of one part, and what is known of their windows so far."""
 
-    def __init__(self, rows: pa.Table, length: int, buckets: int):
-        self.length, self.buckets = length, buckets
+    def __init__(self, rows: pa.Table, length: int, buckets: int, words: bool = False):
+        self.length, self.buckets, self.words = length, buckets, words
         self.period, cover = difference_cover(length // 2)
         self.window = length - self.period + 1
         batches = rows.combine_chunks().to_batches()
         self.pieces = [p for b in batches for p in tb.pieces(b)]
-        longest = max((int(np.diff(tb.text_bytes(p.column("text"))[1]).max(initial=0)) for p in self.pieces), default=0)
+        longest = max((int(np.diff(self.units(p)[1]).max(initial=0)) for p in self.pieces), default=0)
         self.pattern = np.zeros(longest + self.period, bool)
         for c in cover:
             self.pattern[c::self.period] = True
@@ -112,14 +113,34 @@ class Part:
         keys = np.concatenate([np.zeros(0, np.uint64), *[k for _, k, _ in self.read], *[w for _, _, w in self.read]])
         self.samples, self.counts = np.unique(keys, return_counts=True)
 
+    def units(self, piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Prefix sums over the piece's bytes or words, and where each text's begin and end."""
+        data, offsets = tb.text_bytes(piece.column("text"))
+        if not self.words:
+            return tb.prefix_sums(data), offsets
+        words = tb.Words(data, offsets, tb.NOT_SPACE, lower=False)
+        prints = words.fingerprints()
+        return np.concatenate([np.zeros(1, np.uint64), np.cumsum(prints * tb.powers(len(prints))[0], dtype=np.uint64)]), words.rows
+
+    def bytes_of(self, piece: pa.RecordBatch, gone: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes that go with the units, and the texts' offsets. A word takes the space after it along."""
+        data, offsets = tb.text_bytes(piece.column("text"))
+        if not self.words:
+            return gone, offsets
+        words = tb.Words(data, offsets, tb.NOT_SPACE, lower=False)
+        until = np.minimum(np.append(words.starts[1:], len(data))[:len(words.starts)], offsets[1:][words.row_of_word()])
+        edge = np.zeros(len(data) + 1, np.int32)
+        np.add.at(edge, words.starts[gone], 1)
+        np.add.at(edge, until[gone], -1)
+        return np.cumsum(edge)[:-1] > 0, offsets
+
     def _read(self, piece: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sampled positions with their windows' fingerprints, and a fingerprint of each whole text."""
-        data, offsets = tb.text_bytes(piece.column("text"))
+        sums, offsets = self.units(piece)
         sizes, none = np.diff(offsets), np.zeros(self.window, bool)
         flags = [x for n in sizes for x in ((self.pattern[:n - self.window + 1], none[1:]) if n >= self.length else (np.zeros(n, bool),))]
         at = np.flatnonzero(np.concatenate([np.zeros(0, bool), *flags]))
-        sums = tb.prefix_sums(data)
-        whole = (sums[offsets[1:]] - sums[offsets[:-1]]) * tb.powers(len(data) + 1)[1][offsets[:-1]]
+        whole = (sums[offsets[1:]] - sums[offsets[:-1]]) * tb.powers(len(sums))[1][offsets[:-1]]
         whole = tb.mix(whole + sizes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         whole[sizes < self.length] = 0
         return at, self.prints(sums, at, self.window), whole
@@ -144,7 +165,7 @@ class Part:
         elsewhere, earlier = self.learn(answers, 1, self.samples)
         tied, seen, out = elsewhere | (self.counts > 1), set(), []
         for piece, (at, keys, whole) in zip(self.pieces, self.read, strict=True):
-            data, offsets = tb.text_bytes(piece.column("text"))
+            sums, offsets = self.units(piece)
             place = np.searchsorted(self.samples, whole)
             copied = tied[place] & (whole != 0)
             silent = copied & earlier[place]
@@ -154,14 +175,14 @@ class Part:
             at = at[tied[np.searchsorted(self.samples, keys)]]
             text = np.searchsorted(offsets, at, "right") - 1
             at, text = at[~silent[text]], text[~silent[text]]
-            near = np.zeros(len(data) + 1, np.int32)
+            near = np.zeros(len(sums), np.int32)
             first = np.maximum(at - self.period + 1, offsets[text])
             last = np.minimum(at, offsets[text + 1] - self.length) + 1
             good = last > first
             np.add.at(near, first[good], 1)
             np.add.at(near, last[good], -1)
             places = np.flatnonzero(np.cumsum(near))
-            out.append((copied, places, self.prints(tb.prefix_sums(data), places, self.length)))
+            out.append((copied, places, self.prints(sums, places, self.length)))
         return out
 
     def repeats(self, answers: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -171,14 +192,14 @@ class Part:
         again = self.learn(answers, 2, keys)[0] | (counts > 1)
         out = []
         for piece, (copied, places, own) in zip(self.pieces, found, strict=True):
-            data, offsets = tb.text_bytes(piece.column("text"))
-            edge = np.zeros(len(data) + 1, np.int32)
+            sums, offsets = self.units(piece)
+            edge = np.zeros(len(sums), np.int32)
             starts = places[again[np.searchsorted(keys, own)]]
             edge[starts] += 1
             edge[starts + self.length] -= 1
             np.add.at(edge, offsets[:-1][copied], 1)
             np.add.at(edge, offsets[1:][copied], -1)
-            out.append((np.cumsum(edge)[:-1] > 0, offsets))
+            out.append(self.bytes_of(piece, np.cumsum(edge)[:-1] > 0))
         return out
 
 
@@ -204,11 +225,12 @@ def report(part: Part, answers: pa.Table, texts: bool) -> pa.Table:
                      "kept_text": pa.array(columns["kept_text"], pa.string())})
 
 
-def find_repeats(docs: DataFrame, length: int = LENGTH, part_bytes: int = PART_BYTES, texts: bool = False) -> DataFrame:
+def find_repeats(docs: DataFrame, length: int = LENGTH, part_bytes: int = PART_BYTES, texts: bool = False,
+                 words: bool = False) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans, kept_sha256, and kept_text if ``texts`` is true.
 
     Passages are judged on the whole input: each byte of every copy is removed, in all documents and within one.
-    A null text counts as empty. Texts shorter than ``length`` bytes lose nothing. Where a cut falls inside a
+    With ``words``, ``length`` counts words. A null text counts as empty. Texts shorter than ``length`` lose nothing. Where a cut falls inside a
     character of several bytes, the digest covers the bytes that are left and kept_text leaves them out.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -220,30 +242,30 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, part_bytes: int = PART_B
     number = lambda rows: rows.column("part")[0].as_py()
 
     def first(rows: pa.Table) -> pa.Table:
-        return ask(number(rows), 1, Part(rows, length, parts).samples, parts)
+        return ask(number(rows), 1, Part(rows, length, parts, words).samples, parts)
 
     def second(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        keys = [k for _, _, k in Part(rows, length, parts).candidates(answers)]
+        keys = [k for _, _, k in Part(rows, length, parts, words).candidates(answers)]
         return ask(number(rows), 2, np.unique(np.concatenate(keys)), parts)
 
     sampled = by_part.applyInArrow(first, _ASKED).groupBy("bucket").applyInArrow(compare, _ANSWERED)
     ranked = (by_part.cogroup(sampled.groupBy("part")).applyInArrow(second, _ASKED)
               .groupBy("bucket").applyInArrow(compare, _ANSWERED))
     found = by_part.cogroup(sampled.unionByName(ranked).groupBy("part")).applyInArrow(
-        lambda rows, answers: report(Part(rows, length, parts), answers, texts),
+        lambda rows, answers: report(Part(rows, length, parts, words), answers, texts),
         "row long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
     found = found.withColumnRenamed("row", "doc_id")
     return found if texts else found.drop("kept_text")
 
 
-def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def drop_repeats(docs: DataFrame, length: int = LENGTH, words: bool = False) -> DataFrame:
     """The documents with a column ``kept_text``: their text without repeated passages.
 
     Rows are matched by a fingerprint of id and text, so repeated and null ids keep their own texts and no row is
     multiplied. A column ``kept_text`` of the input is replaced.
     """
     name = F.xxhash64("doc_id", "text")
-    found = find_repeats(docs.select(name.alias("doc_id"), "text"), length, texts=True).where("n_removed > 0")
+    found = find_repeats(docs.select(name.alias("doc_id"), "text"), length, texts=True, words=words).where("n_removed > 0")
     cut = found.select(F.col("doc_id").alias("_name"), F.col("kept_text").alias("_left")).dropDuplicates(["_name"])
     columns = [c for c in docs.columns if c != "kept_text"]
     return (docs.withColumn("_name", name).join(cut, "_name", "left")

@@ -29,3 +29,13 @@ def test_repeated_rows_and_missing_ids(spark, tmp_path):
     uncut = pipeline.drop_repeats(kept)
     assert uncut.where("kept_text = text").count() == 4
     assert sorted(r.text for r in pipeline.decontaminate(spark, kept, str(tmp_path)).collect()) == sorted([other, plain, "short"])
+
+
+def test_short_words_do_not_hide_a_repeated_passage(spark, tmp_path):
+    """Made-up texts that share 51 short words, 50 words, or a long passage without spaces."""
+    own = [" ".join(f"{a}{i}" for i in range(60)) for a in "abcdef"]
+    shared, less, unspaced = " ".join(f"s{i}" for i in range(51)), " ".join(f"t{i}" for i in range(50)), "".join(map(chr, range(0x4E00, 0x4E00 + 200)))
+    texts = [f"{own[0]} {shared} {own[1]}", f"{own[2]} {shared}", f"{own[3]} {less}", f"{less} {own[4]}", unspaced + "\u3042" * 9, "\u3044" * 9 + unspaced]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text.strip() for r in pipeline.drop_repeated_passages(spark, docs, str(tmp_path)).collect()}
+    assert got == {0: f"{own[0]} {own[1]}", 1: own[2], 2: texts[2], 3: texts[3], 4: "\u3042" * 9, 5: "\u3044" * 9}
