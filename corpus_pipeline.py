@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starfold.llm.benchmark_leaks import find_leaks
 from starfold.llm.groups import written
 from starfold.llm.line_rules import keep_clean
-from starfold.llm.near_documents import near_duplicates
+from starfold.llm.near_documents import near_rows, row_name
 from starfold.llm.repeated_passages import drop_repeats
 from starfold.llm.source_mix import mix, word_count
 from starfold.session import new_work_dir
@@ -37,17 +37,19 @@ def clean(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def without_repeated_rows(docs: DataFrame) -> DataFrame:
-    """One row for each id and text. Only ids that repeat have their texts compared."""
-    again = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1 and doc_id is not null").select("doc_id")
-    again = written(again, new_work_dir(docs.sparkSession, "repeated-ids"))
-    once = docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(again, "doc_id", "left_anti").unionByName(once)
+    """One row for each id and text, also where the id is missing. Only rows that repeat are moved."""
+    named = docs.withColumn("_name", row_name())
+    again = named.groupBy("_name").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_name")
+    again = written(again, new_work_dir(docs.sparkSession, "repeated-rows"))
+    once = named.join(again, "_name", "left_semi").dropDuplicates(["_name"])
+    return named.join(again, "_name", "left_anti").unionByName(once).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates, and one row of a document given twice."""
-    gone = near_duplicates(docs).where("not kept").select("doc_id")
-    return without_repeated_rows(docs).join(gone, "doc_id", "left_anti").select(docs.columns)
+    rows = without_repeated_rows(docs)
+    gone = near_rows(rows).where("not kept").select(F.col("name").alias("_name"))
+    return rows.withColumn("_name", row_name()).join(gone, "_name", "left_anti").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

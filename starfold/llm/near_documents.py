@@ -9,6 +9,8 @@
    each linked part is written as a star around its first document.
 4. Components of the links give each document the smallest id it can reach.
 
+A fingerprint of id and text names each row, so ids may repeat with other texts or be missing.
+
 Large buckets and families are dealt out as pairs of blocks, so no task holds one whole.
 """
 
@@ -20,7 +22,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfold.llm import textbytes as tb
@@ -36,7 +38,7 @@ MISS = 1e-6
 #: Members of a bucket, and texts of a family, that meet in one unit of work.
 BUCKET_ROWS, FAMILY_ROWS = 4000, 500
 
-_SIGNED = "doc_id long, n_shingles long, set_a long, set_b long, signature binary, bands array<long>"
+_SIGNED = "doc_id long, name long, n_shingles long, set_a long, set_b long, signature binary, bands array<long>"
 
 
 def sign(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
@@ -61,12 +63,12 @@ def sign(batches: Iterable[pa.RecordBatch], words: int) -> Iterator[pa.RecordBat
             bands = least.reshape(-1, BANDS, ROWS).astype(np.uint64) @ band_factors
             bands = tb.mix(bands + np.arange(BANDS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array(counts.astype(np.int64)),
+                batch.column("doc_id"), batch.column("name"), pa.array(counts.astype(np.int64)),
                 pa.array(sums[:, 0].view(np.int64)), pa.array(sums[:, 1].view(np.int64)),
                 pa.array([x.tobytes() for x in least.astype(np.uint8)], pa.binary()),
                 pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * BANDS),
                                          pa.array(bands.ravel()))],
-                ["doc_id", "n_shingles", "set_a", "set_b", "signature", "bands"])
+                ["doc_id", "name", "n_shingles", "set_a", "set_b", "signature", "bands"])
 
 
 @cache
@@ -178,20 +180,31 @@ def _parts(values: np.ndarray, starts: np.ndarray, side: np.ndarray, across: boo
     return part
 
 
+def row_name() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: float = MISS) -> DataFrame:
-    """One row per input row: doc_id, n_shingles, component_id and kept (the component's smallest id stays).
+    """``near_rows`` without the names of the rows."""
+    return near_rows(docs, words, percent, miss).drop("name")
+
+
+def near_rows(docs: DataFrame, words: int = 5, percent: int = 80, miss: float = MISS) -> DataFrame:
+    """One row per input row: name, doc_id, n_shingles, component_id and kept (the component's smallest id stays).
 
     Two texts are linked when 100 * shared shingles >= percent * all their shingles. A text of fewer than
     ``words`` words is one shingle; a null or empty text has none and is linked with nothing. Rows with a null
-    id are returned as their own component (null) and kept. An empty table gives an empty result.
+    id stay only where no row of their component has one; then component_id is null. Of an id's linked texts one
+    stays. Rows that repeat id and text are all kept or all not. An empty table gives an empty result.
     """
     work = new_work_dir(docs.sparkSession, "near")
-    signed = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    signed = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), row_name().alias("name"), "text")
               .mapInArrow(lambda b: sign(b, words), _SIGNED).checkpoint())
-    named = signed.where("n_shingles > 0 and doc_id is not null")
-    sets = named.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("id"))
-    first = (named.join(sets.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-             .select(F.col("doc_id").alias("id"), "signature", "bands").dropDuplicates(["id"]))
+    named = signed.where("n_shingles > 0")
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "name"))
+    sets = named.groupBy("set_a", "set_b", "n_shingles").agg(F.min("name").alias("id"), best.alias("best"))
+    first = (named.join(sets.select(F.col("id").alias("name")), "name", "left_semi")
+             .select(F.col("name").alias("id"), "signature", "bands").dropDuplicates(["id"]))
     met = first.select("id", F.explode("bands").alias("band"))
     shared = met.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
     members = met.join(shared, "band").join(first.select("id", "signature"), "id")
@@ -200,13 +213,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, miss: fl
                 .mapInArrow(lambda b: propose(b, threshold, miss), "a long, b long").distinct())
     proposed = written(proposed, f"{work}/proposed")
     families = linked_groups(proposed).withColumnRenamed("label", "family")
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    texts = docs.select(row_name().alias("id"), "text")
     dealt = block_pairs(families, "family", "id", FAMILY_ROWS).join(texts, "id")
     links = (together(dealt, "family", "left", "right")
              .mapInArrow(lambda b: confirm(b, words, percent), "a long, b long"))
     reached = linked_groups(written(links, f"{work}/links"))
-    sets = (sets.join(reached, "id", "left")
-            .select("set_a", "set_b", "n_shingles", F.coalesce("label", "id").alias("component_id")))
-    return (signed.select("doc_id", "n_shingles", "set_a", "set_b").join(sets, ["set_a", "set_b", "n_shingles"], "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
-            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+    of_label = sets.join(reached, "id").groupBy("label").agg(F.min("best").alias("first"))
+    sets = (sets.join(reached.join(of_label, "label"), "id", "left")
+            .select("set_a", "set_b", "n_shingles", F.coalesce("first", "best").alias("first")))
+    return (signed.select("name", "doc_id", "n_shingles", "set_a", "set_b").join(sets, ["set_a", "set_b", "n_shingles"], "left")
+            .select("name", "doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+                    F.coalesce(F.col("name") == F.col("first.name"), F.lit(True)).alias("kept")))

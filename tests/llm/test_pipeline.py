@@ -39,3 +39,12 @@ def test_short_words_do_not_hide_a_repeated_passage(spark, tmp_path):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.text.strip() for r in pipeline.drop_repeated_passages(spark, docs, str(tmp_path)).collect()}
     assert got == {0: f"{own[0]} {own[1]}", 1: own[2], 2: texts[2], 3: texts[3], 4: "\u3042" * 9, 5: "\u3044" * 9}
+
+
+def test_copies_go_by_row_not_by_id(spark, tmp_path):
+    """Made-up rows: an id with a copy and an unrelated text, and copies without an id."""
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(90)) for x in "abcd")
+    rows = [(1, a), (2, a), (2, b), (3, b + " end"), (None, c), (None, c), (None, c + " end"), (None, d), (4, d)]
+    kept = pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
+    found = sorted((r.text[0], r.doc_id) for r in kept)
+    assert found == [("a", 1), ("b", 2), ("c", None), ("d", 4)]
