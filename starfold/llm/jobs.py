@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfold.llm.benchmark_leaks import find_leaks
+from starfold.llm.collocations import collocations
 from starfold.llm.hidden_states import score_texts
 from starfold.llm.license_spans import license_report
 from starfold.llm.line_rules import judge_lines
@@ -14,6 +17,8 @@ from starfold.llm.repeated_passages import find_repeats
 from starfold.llm.site_quality import judge_quality
 from starfold.llm.source_mix import mix
 from starfold.llm.token_edits import count_after_edits
+from starfold.llm.token_files import read_tokens, write_tokens
+from starfold.session import new_work_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +72,19 @@ def quality_classes(spark: SparkSession, folder: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of each document under word counts and under the hidden Markov model."""
     return score_texts(table(spark, folder, "documents"))
+
+
+def token_files(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Write the documents' token ids as compressed files and report what the files hold for each document.
+
+    The tokenizer file is by default the word-level one in the folder named by TOKENIZER_DIR.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    files = new_work_dir(spark, "token-files")
+    write_tokens(table(spark, folder, "documents"), tokenizer, files)
+    return read_tokens(spark, files).drop("ids")
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return collocations(table(spark, folder, "documents"))
