@@ -22,12 +22,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfold.llm.groups import written
-from starfold.llm.textbytes import Words, mix, pieces, text_bytes
+from starfold.llm.textbytes import Words, mix, pieces, powers, prefix_sums, text_bytes
 from starfold.session import new_work_dir
 
 UNKNOWN = "und"
 #: Texts are counted in pieces of about this many bytes; larger pieces send fewer rows.
-COUNTED_BYTES = 8 << 20
+COUNTED_BYTES = 4 << 20
 #: Bits of the filter per frequent pair, and its bits at most (16 MB).
 BITS_PER_PAIR = 64
 MOST_BITS = 1 << 27
@@ -38,6 +38,13 @@ IN_WORD = ~BREAKS
 IN_WORD[[0x20, 0x09]] = False
 
 
+def spelling_fingerprints(spellings: pa.Array) -> np.ndarray:
+    """One 64-bit value per spelling; equal ones have equal values in every task."""
+    data, bounds = text_bytes(spellings)
+    sums, down = prefix_sums(data), powers(len(data) + 1)[1]
+    return mix((sums[bounds[1:]] - sums[bounds[:-1]]) * down[bounds[:-1]])
+
+
 class Phrases:
     """The words of a piece of texts as numbers, with the pairs that stand together."""
 
@@ -54,11 +61,11 @@ class Phrases:
         self.langs = langs.dictionary
         row = words.row_of_word()
         self.lang = langs.indices.to_numpy()[row].astype(np.int64)
-        part = np.cumsum(BREAKS[words.data])[words.starts] if len(row) else row
+        part = np.cumsum(BREAKS[words.data], dtype=np.int32)[words.starts] if len(row) else row
         self.joined = np.zeros(len(row), bool)
         self.joined[:-1] = (row[1:] == row[:-1]) & (part[1:] == part[:-1])
         names = [int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "little") for x in self.langs.to_pylist()]
-        word = words.fingerprints()
+        word = spelling_fingerprints(self.spellings)[self.codes]
         self.pairs = np.zeros(len(row), np.uint64)
         if len(row):
             factors = mix(np.arange(1, 3, dtype=np.uint64)) | np.uint64(1)
