@@ -142,7 +142,7 @@ def in_order(rows: DataFrame, path: str) -> DataFrame:
     tree = Window.partitionBy("tree_key")
     ahead = tree.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = (parts.withColumn("before", F.coalesce(F.sum("n").over(ahead), F.lit(0))).withColumn("size", F.sum("n").over(tree))
-             .withColumn("tree", F.dense_rank().over(Window.orderBy("tree_key")) - 1).drop("n"))
+             .withColumn("tree", (F.dense_rank().over(Window.orderBy("tree_key")) - 1).cast("long")).drop("n"))
     return (held.join(parts, ["tree_key", "_part"]).withColumn("at", F.col("_row") - F.col("first") + F.col("before"))
             .drop("_row", "_part", "first", "before"))
 

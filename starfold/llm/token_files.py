@@ -16,7 +16,9 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -51,27 +53,39 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_str(tokenizer), {}
+        self.lowers = "Lowercase" in str(self.tokenizer.normalizer)
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and where each text's ids begin and end."""
         split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
         coded = split.flatten().dictionary_encode()
-        spellings = coded.dictionary.to_pylist()
+        spellings = coded.dictionary
+        if self.lowers:  # special tokens are matched before letters are lowered
+            spellings = pc.if_else(pc.match_substring(spellings, "<"), spellings, pc.ascii_lower(spellings))
+        once = spellings.dictionary_encode()
+        codes = once.indices.take(coded.indices).to_numpy()
+        known = [self.known.get(s) for s in once.dictionary.to_pylist()]
+        new = [i for i, found in enumerate(known) if found is None]
+        texts_of_new = once.dictionary.take(pa.array(new, pa.int64())).to_pylist()
         if len(self.known) > MOST_KNOWN:
             self.known.clear()
-        new = [s for s in spellings if s not in self.known]
-        for s, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[s] = np.array(found.ids, np.uint32)
-        each = [self.known[s] for s in spellings]
-        sizes = np.array([len(x) for x in each], np.int64)
-        starts = np.concatenate([[0], np.cumsum(sizes)])
-        lists = pa.LargeListArray.from_arrays(pa.array(starts), pa.array(np.concatenate([*each, np.zeros(0, np.uint32)])))
-        ids = lists.take(coded.indices).flatten().to_numpy()
-        words = np.concatenate([[0], np.cumsum(sizes[coded.indices.to_numpy()])])
+        for i, s, found in zip(new, texts_of_new, self.tokenizer.encode_batch(texts_of_new, add_special_tokens=False), strict=True):
+            known[i] = self.known[s] = array("I", found.ids).tobytes()
+        sizes = np.array([len(x) // 4 for x in known], np.int64)
+        lists = pa.LargeListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)])),
+                                              pa.array(np.frombuffer(b"".join(known), np.uint32)))
+        ids = lists.take(pa.array(codes)).flatten().to_numpy()
+        words = np.concatenate([[0], np.cumsum(sizes[codes])])
         bounds = words[split.offsets.to_numpy() - split.offsets[0].as_py()]
         return np.insert(ids, bounds[1:], END), bounds + np.arange(len(bounds))
 
 
+@lru_cache(maxsize=1)
+def encoder_of(tokenizer: str) -> Encoder:
+    """One encoder per worker process, which remembers spellings from task to task."""
+    return Encoder(tokenizer)
+
+
 def train(samples: list[bytes]) -> bytes:
     """A dictionary for the samples; where they are too few to train one, their plain text serves."""
     import zstandard
@@ -86,7 +100,7 @@ def blocks_of(batches: Iterable[pa.RecordBatch], tokenizer: str, dictionary: byt
     import zstandard
     from pyspark import TaskContext
 
-    encoder, part = Encoder(tokenizer), TaskContext.get().partitionId()
+    encoder, part = encoder_of(tokenizer), TaskContext.get().partitionId()
     pack = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary), write_content_size=True)
     name = hashlib.sha256(dictionary).hexdigest()
     number, before, size, docs, counts, frames = 0, 0, 0, [], [], []
@@ -128,7 +142,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, block_tokens: int
         spec = spark.sparkContext.broadcast(f.read())
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sample = texts.where(F.length("text").between(1, SAMPLE_CHARS)).select("text").take(SAMPLE_DOCUMENTS)
-    ids, bounds = Encoder(spec.value).ids(pa.array([r.text for r in sample], pa.string()))
+    ids, bounds = encoder_of(spec.value).ids(pa.array([r.text for r in sample], pa.string()))
     dictionary = train([ids[a:b].astype("<u4").tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)])
     spark.createDataFrame([(hashlib.sha256(dictionary).hexdigest(), bytearray(dictionary))], "sha256 string, dictionary binary") \
         .coalesce(1).write.parquet(f"{folder}/dictionary")

@@ -30,6 +30,15 @@ def way(tree, at, k):
         at //= k
 
 
+@pytest.fixture(autouse=True)
+def many_partitions(spark):
+    """Keep small shuffle partitions apart, as large tables would."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.unset(name)
+
+
 @pytest.mark.parametrize(("fan_out", "unit_levels"), [(2, 12), (2, 2), (3, 2), (5, 1)])
 def test_matches_plain_hashing(spark, monkeypatch, fan_out, unit_levels):
     monkeypatch.setattr(M, "UNIT_LEVELS", unit_levels)
