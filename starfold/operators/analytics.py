@@ -89,9 +89,11 @@ def businesses_by_state_city(dim_business: DataFrame) -> DataFrame:
 
 def top_businesses_in_city(dim_business: DataFrame, city: str, k: int = 10,
                            min_reviews: int = 0) -> DataFrame:
-    candidates = (dim_business
-                  .where((F.col("city") == F.lit(city)) & (F.col("review_count") >= F.lit(min_reviews)))
-                  .select("business_id", "name", "stars", "review_count").distinct())
+    """The city's best businesses; one without a stated count drops out only if ``min_reviews`` asks for reviews."""
+    candidates = dim_business.where(F.col("city") == F.lit(city))
+    if min_reviews > 0:
+        candidates = candidates.where(F.col("review_count") >= F.lit(min_reviews))
+    candidates = candidates.select("business_id", "name", "stars", "review_count").distinct()
     return _ranked_first_k(candidates, best_order(), k).select(
         "rank", "business_id", "name", "stars", "review_count")
 

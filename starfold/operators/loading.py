@@ -15,6 +15,7 @@ write, since ``insertInto`` binds by position.
 
 from __future__ import annotations
 
+import dataclasses
 import os
 import uuid
 
@@ -27,6 +28,7 @@ from starfold.session import new_work_dir
 REPLACE = "delete-load"
 APPEND = "append"
 LOAD_MODES = (REPLACE, APPEND)
+FOLLOWING = "__following"  # ends the name of a table that is about to take another's place
 
 
 def check_mode(mode: str) -> str:
@@ -64,6 +66,8 @@ class Warehouse:
                        f"LOCATION '{quote(os.path.join(self.root, '_catalog'))}'")
         created = []
         for spec in (ALL_TABLES if tables is None else tables).values():
+            if not self.exists(spec.name) and self.exists(spec.name + FOLLOWING):
+                self._take_place(spec.name)  # a run stopped just before this step
             if not self.exists(spec.name):
                 self.create_table(spec)
                 created.append(spec.name)
@@ -85,37 +89,55 @@ class Warehouse:
         return df.select(*[(F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
                            for f in cols.fields])
 
-    def replace(self, table: str, df: DataFrame) -> None:
-        """Write ``df`` to a new folder, then point the table at it.
+    def partition_columns(self, table: str) -> tuple[str, ...]:
+        return tuple(c.name for c in self.spark.catalog.listColumns(self.qualified(table)) if c.isPartition)
 
-        The old folder is left untouched, so the table keeps its old rows if
-        the write fails, and readers never see a half-empty table.
+    def write_version(self, table: str, df: DataFrame, partitioned_by: tuple[str, ...] | None = None) -> str:
+        """Write ``df`` as a new version of a table, which readers don't see yet; returns its folder.
+
+        It is partitioned like the table, or as asked. Rebalancing then gathers small partitions and lets large
+        ones be written by several tasks.
         """
-        parts = self.partition_columns(table)
-        if parts:
-            self.lay_out_by(table, parts, df)
-            return
+        parts = self.partition_columns(table) if partitioned_by is None else partitioned_by
         target = os.path.join(self.root, table, f"v-{uuid.uuid4().hex[:12]}")
-        self._conformed(table, df).write.mode("errorifexists").parquet(target)
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{quote(target)}'")
+        rows = self._conformed(table, df)
+        if parts:
+            rows.hint("rebalance", *parts).write.mode("errorifexists").partitionBy(*parts).parquet(target)
+        else:
+            rows.write.mode("errorifexists").parquet(target)
+        return target
+
+    def point_at(self, table: str, folder: str, partitioned_by: tuple[str, ...] | None = None) -> None:
+        """Let a table show the version in ``folder``; doing so twice changes nothing.
+
+        A partitioned table is declared over the folder under another name first, which then takes its place.
+        """
+        parts = self.partition_columns(table) if partitioned_by is None else partitioned_by
+        if parts:
+            following = dataclasses.replace(ALL_TABLES[table], name=table + FOLLOWING)
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(following.name)}")
+            self.create_table(following, folder, parts)
+            self.spark.sql(f"ALTER TABLE {self.qualified(following.name)} RECOVER PARTITIONS")
+            self.spark.sql(f"DROP TABLE {self.qualified(table)}")
+            self._take_place(table)
+        else:
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{quote(folder)}'")
         self.spark.catalog.refreshTable(self.qualified(table))
 
-    def partition_columns(self, table: str) -> tuple[str, ...]:
-        return tuple(c.name for c in self.spark.catalog.listColumns(self.qualified(table)) if c.isPartition)
+    def _take_place(self, table: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(table + FOLLOWING)} RENAME TO {self.qualified(table)}")
 
-    def lay_out_by(self, table: str, columns: tuple[str, ...], df: DataFrame | None = None) -> None:
-        """Partition a warehouse table by ``columns``, holding ``df`` or, without it, the rows it has.
+    def replace(self, table: str, df: DataFrame) -> None:
+        """Write ``df`` to a new folder, then point the table at it.
 
-        The rows are written to a new folder first; then the table is declared anew over that folder. Rebalancing
-        gathers small partitions and lets large ones be written by several tasks.
+        The old folder is left untouched, so the table keeps its old rows if
+        the write fails, and readers never see a half-empty table.
         """
-        target = os.path.join(self.root, table, f"v-{uuid.uuid4().hex[:12]}")
-        rows = self._conformed(table, self.table(table) if df is None else df)
-        rows.hint("rebalance", *columns).write.mode("errorifexists").partitionBy(*columns).parquet(target)
-        self.spark.sql(f"DROP TABLE {self.qualified(table)}")
-        self.create_table(ALL_TABLES[table], target, columns)
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} RECOVER PARTITIONS")
-        self.spark.catalog.refreshTable(self.qualified(table))
+        self.point_at(table, self.write_version(table, df))
+
+    def lay_out_by(self, table: str, columns: tuple[str, ...]) -> None:
+        """Partition a warehouse table by ``columns``, keeping its rows."""
+        self.point_at(table, self.write_version(table, self.table(table), columns), columns)
 
     def append(self, table: str, df: DataFrame) -> None:
         self._conformed(table, df).write.insertInto(self.qualified(table))

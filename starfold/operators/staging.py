@@ -42,9 +42,8 @@ def stage_businesses(businesses: DataFrame) -> DataFrame:
     return _in_order(businesses.select(*business_columns(businesses)), "staging_businesses")
 
 
-def stage_users(reviewers: DataFrame) -> DataFrame:
-    """User feed -> staging_users (10 columns); an unparseable join time fails the job."""
-    out = reviewers.select(
+def user_columns(df: DataFrame) -> list:
+    return [
         conform_text("user_id", ID_WIDTH).alias("user_id"),
         F.col("average_stars").cast("float").alias("average_stars"),
         F.col("cool").cast("int").alias("cool"),
@@ -55,8 +54,12 @@ def stage_users(reviewers: DataFrame) -> DataFrame:
         F.col("review_count").cast("int").alias("review_count"),
         F.col("useful").cast("int").alias("useful"),
         parse_time_strict(conform_text("member_since"), "member_since").alias("member_since"),
-    )
-    return _in_order(out, "staging_users")
+    ]
+
+
+def stage_users(reviewers: DataFrame) -> DataFrame:
+    """User feed -> staging_users (10 columns); an unparseable join time fails the job."""
+    return _in_order(reviewers.select(*user_columns(reviewers)), "staging_users")
 
 
 def review_columns(df: DataFrame) -> list:
@@ -118,4 +121,4 @@ def stage_friends(edges: DataFrame) -> DataFrame:
 
 
 __all__ = ["stage_businesses", "stage_users", "stage_reviews", "stage_tips",
-           "stage_checkins", "stage_friends", "business_columns", "review_columns", "tip_columns"]
+           "stage_checkins", "stage_friends", "business_columns", "user_columns", "review_columns", "tip_columns"]

@@ -146,7 +146,7 @@ BUSINESSES_PER_STATE_CITY = _with(
 BEST_IN_CITY = _with(f"""
 SELECT CAST(row_number() OVER (ORDER BY {_BEST}) AS INTEGER) AS rank, business_id, name, stars, review_count
 FROM (SELECT DISTINCT business_id, name, stars, review_count FROM dim_business
-      WHERE city = 'Orvale' AND review_count >= 0)
+      WHERE city = 'Orvale')
 ORDER BY {_BEST} LIMIT 10""")
 YEARLY_REVIEWS_OF_BUSIEST = _with("""
 SELECT period, n_reviews, CAST(sum(n_reviews) OVER (ORDER BY period) AS BIGINT) AS cumulative_reviews
@@ -182,7 +182,7 @@ CHECKINS_PER_HOUR_OF_CITY_BEST = _with(f"""
 SELECT CAST(hour("timestamp") AS INTEGER) AS hour, count(*) AS n_checkins FROM fact_checkin
 WHERE year("timestamp") BETWEEN 2018 AND 2020
   AND business_id = (SELECT business_id FROM (SELECT DISTINCT business_id, name, stars, review_count
-                     FROM dim_business WHERE city = 'Orvale' AND review_count >= 0) ORDER BY {_BEST} LIMIT 1)
+                     FROM dim_business WHERE city = 'Orvale') ORDER BY {_BEST} LIMIT 1)
 GROUP BY 1""")
 CHECKINS_PER_WEEKDAY = _with("""
 SELECT CAST(isodow("timestamp") - 1 AS SMALLINT) AS weekday, count(*) AS n_checkins FROM fact_checkin GROUP BY 1""")

@@ -143,8 +143,11 @@ def conform_review_lines(feed_lines: DataFrame) -> DataFrame:
 TABLE_OF_FEED = {"business": "businesses", "user": "reviewers", "review": "reviews", "tip": "tips", "checkin": "checkins"}
 
 
-def records(feed_lines: DataFrame, feed: str) -> DataFrame:
-    """Good lines of one feed as rows of its raw table: text as it is, numbers as ``conform_lines`` reads them."""
+def records(feed_lines: DataFrame, feed: str, *keep: str) -> DataFrame:
+    """Good lines of one feed as rows of its raw table: text as it is, numbers as ``conform_lines`` reads them.
+
+    ``keep`` names columns of ``feed_lines`` that come first.
+    """
     def field(name: str, kind: str) -> Column:
         value = F.col("fields")[name]
         if name == "is_open":
@@ -152,7 +155,7 @@ def records(feed_lines: DataFrame, feed: str) -> DataFrame:
         return value if kind == "string" else _number(value, kind)
 
     return (good_lines(feed_lines.where(F.col("feed") == feed))
-            .select(*[field(c.name, c.dataType.simpleString()).alias(c.name) for c in RAW_SCHEMAS[TABLE_OF_FEED[feed]]]))
+            .select(*keep, *[field(c.name, c.dataType.simpleString()).alias(c.name) for c in RAW_SCHEMAS[TABLE_OF_FEED[feed]]]))
 
 
 def infer_feed_schema(feed_lines: DataFrame) -> DataFrame:
