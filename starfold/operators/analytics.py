@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starfold.functions.geo import haversine_km, latitude_band
+from starfold.operators.nearest import nearest_other
 
 # Ranking rule for "best" businesses: stated stars, then stated review count,
 # then id; NULLs sort last.
@@ -469,3 +470,87 @@ def category_rating_summary(fact_business_category: DataFrame, dim_business: Dat
         F.avg("stated").alias("avg_business_stars"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_reviews"),
         (F.sum("s") / F.sum("n")).alias("avg_review_stars"))
+
+
+# ------------------------------------------------------------ trends, keywords and friends
+
+def monthly_business_trends(fact_review: DataFrame) -> DataFrame:
+    """Per business and month: reviews, running total, mean stars of the month and of the last twelve months.
+
+    Windows run over monthly sums, so a busy business has one row per month. The twelve months are calendar months,
+    whether they have reviews or not.
+    """
+    monthly = (fact_review.groupBy("business_id", _month_of_key().alias("period"))
+               .agg(F.count(F.lit(1)).alias("n_reviews"), F.sum("stars").alias("stars")))
+    month = F.floor(F.col("period") / 100) * 12 + F.col("period") % 100
+    in_order = Window.partitionBy("business_id").orderBy(month)
+    year = in_order.rangeBetween(-11, 0)
+    return monthly.select(
+        "business_id", "period", "n_reviews",
+        F.sum("n_reviews").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("cumulative_reviews"),
+        (F.col("stars") / F.col("n_reviews")).alias("avg_stars"),
+        (F.sum("stars").over(year) / F.sum("n_reviews").over(year)).alias("avg_stars_12m"))
+
+
+def friend_led_reviews(fact_review: DataFrame, fact_friend: DataFrame) -> DataFrame:
+    """Per business, its reviews written after someone whom the writer lists as a friend had reviewed it.
+
+    Only the first day of each reviewer at each business matters. A friendship is looked up from the side of whoever
+    has reviewed fewer businesses, so that neither a busy reviewer nor a popular friend multiplies rows.
+    """
+    written = fact_review.groupBy("business_id", "user_id", "date_id").agg(F.count(F.lit(1)).alias("n"))
+    first = written.groupBy("business_id", "user_id").agg(F.min("date_id").alias("first_day"))
+    visits = first.groupBy("user_id").agg(F.count(F.lit(1)).alias("visits"))
+    edges = fact_friend.where("user_id != friend_id").select("user_id", "friend_id").distinct()
+    edges = (edges.join(visits.withColumnRenamed("visits", "own"), "user_id")
+             .join(visits.select(F.col("user_id").alias("friend_id"), F.col("visits").alias("theirs")), "friend_id"))
+    theirs = first.select("business_id", F.col("user_id").alias("friend_id"), F.col("first_day").alias("friend_day"))
+    own = first.select("business_id", "user_id")
+    met = (edges.where("own <= theirs").join(own, "user_id").join(theirs, ["business_id", "friend_id"])
+           .unionByName(edges.where("own > theirs").join(theirs, "friend_id").join(own, ["business_id", "user_id"]))
+           .groupBy("business_id", "user_id").agg(F.min("friend_day").alias("friend_day")))
+    led = F.coalesce(F.sum(F.when(F.col("friend_day") < F.col("date_id"), F.col("n"))), F.lit(0)).cast("long")
+    return (written.join(met, ["business_id", "user_id"], "left").groupBy("business_id")
+            .agg(F.sum("n").alias("n_reviews"), led.alias("n_friend_led"))
+            .withColumn("friend_led_share", F.col("n_friend_led") / F.col("n_reviews")))
+
+
+def category_keywords(fact_review: DataFrame, fact_business_category: DataFrame, k: int = 10) -> DataFrame:
+    """Per category the words whose share of its reviews most exceeds their share of all reviews.
+
+    Words are counted per business before categories are joined, so no review is repeated per category. Within a
+    category all shares have the same denominator, so their exact order is that of whole numbers.
+    """
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
+    per_business = (fact_review.select("business_id", F.explode(words).alias("word"))
+                    .groupBy("business_id", "word").agg(F.count(F.lit(1)).alias("n")))
+    sizes = fact_review.groupBy("business_id").agg(F.count(F.lit(1)).alias("reviews"))
+    categories = fact_business_category.select("category", "business_id").distinct()
+    held = categories.join(sizes, "business_id").groupBy("category").agg(F.sum("reviews").alias("held"))
+    overall = per_business.groupBy("word").agg(F.sum("n").alias("everywhere"))
+    everything = fact_review.agg(F.count(F.lit(1)).alias("total")).first()["total"]
+
+    def exact(c: Column) -> Column:
+        return c.cast("decimal(18, 0)")
+
+    total = exact(F.lit(everything))
+    ahead = exact(F.col("n_reviews")) * total - exact(F.col("everywhere")) * exact(F.col("held"))
+    found = (categories.join(per_business, "business_id").groupBy("category", "word").agg(F.sum("n").alias("n_reviews"))
+             .join(held, "category").join(overall, "word").withColumn("ahead", ahead).where("ahead > 0"))
+    return _ranked_per_group(found, "category", (F.desc("ahead"), F.asc("word")), k).select(
+        "category", "rank", "word", "n_reviews",
+        (F.col("ahead").cast("double") / (F.col("held").cast("double") * F.lit(float(everything)))).alias("excess"))
+
+
+def nearest_competitors(dim_business: DataFrame, fact_business_category: DataFrame) -> DataFrame:
+    """Per category, each open business with the nearest other one, their distance and its lead in stars."""
+    placed = (dim_business.where("is_open and latitude is not null and longitude is not null")
+              .select("business_id", "latitude", "longitude", "stars").distinct())
+    categories = fact_business_category.select("category", "business_id").distinct()
+    near = nearest_other(categories.join(placed, "business_id").select(
+        F.col("category").alias("group"), F.col("business_id").alias("id"), "latitude", "longitude"))
+    stars = placed.select("business_id", "stars")
+    return (near.select(F.col("group").alias("category"), F.col("id").alias("business_id"), F.col("other").alias("competitor_id"), "distance_km")
+            .join(stars, "business_id")
+            .join(stars.select(F.col("business_id").alias("competitor_id"), F.col("stars").alias("theirs")), "competitor_id")
+            .select("category", "business_id", "competitor_id", "distance_km", (F.col("stars") - F.col("theirs")).alias("stars_lead")))

@@ -526,3 +526,41 @@ reach AS (SELECT * FROM (
     SELECT adj.d, r.src FROM r JOIN adj ON adj.s = r.id)
   SELECT id, src FROM r))
 SELECT id AS user_id, min(src) AS component, count(*) AS component_size FROM reach GROUP BY id""")
+MONTHLY_TREND_PER_BUSINESS = _with(""",
+monthly AS (
+  SELECT business_id, CAST(date_id // 100 AS INTEGER) AS period, count(*) AS n, sum(stars) AS s,
+         CAST(date_id // 10000 * 12 + date_id // 100 % 100 AS INTEGER) AS month
+  FROM fact_review GROUP BY ALL)
+SELECT a.business_id, a.period, a.n AS n_reviews,
+       CAST(sum(b.n) AS BIGINT) AS cumulative_reviews, a.s / a.n AS avg_stars,
+       sum(b.s) FILTER (b.month >= a.month - 11) / sum(b.n) FILTER (b.month >= a.month - 11) AS avg_stars_12m
+FROM monthly a JOIN monthly b ON a.business_id = b.business_id AND b.month <= a.month
+GROUP BY a.business_id, a.period, a.n, a.s, a.month""")
+REVIEWS_AFTER_FRIENDS = _with("""
+SELECT business_id, count(*) AS n_reviews, count(*) FILTER (led) AS n_friend_led, count(*) FILTER (led) / count(*) AS friend_led_share
+FROM (SELECT r.business_id, EXISTS (
+        SELECT 1 FROM fact_friend f JOIN fact_review e ON e.user_id = f.friend_id
+        WHERE f.user_id = r.user_id AND f.friend_id <> f.user_id AND e.business_id = r.business_id AND e.date_id < r.date_id) AS led
+      FROM fact_review r)
+GROUP BY business_id""")
+WORDS_PER_CATEGORY = _with(""",
+numbered AS (SELECT row_number() OVER () AS id, business_id, text FROM fact_review),
+words AS (SELECT DISTINCT id, business_id, unnest(regexp_extract_all(lower(text), '\\p{L}+')) AS word FROM numbered),
+pairs AS (SELECT DISTINCT category, business_id FROM fact_business_category),
+held AS (SELECT category, count(*) AS held FROM pairs JOIN fact_review USING (business_id) GROUP BY 1),
+everywhere AS (SELECT word, count(*) AS everywhere FROM words GROUP BY 1),
+counted AS (SELECT category, word, count(*) AS n FROM pairs JOIN words USING (business_id) GROUP BY 1, 2),
+ahead AS (SELECT *, CAST(n AS HUGEINT) * (SELECT count(*) FROM fact_review) - CAST(everywhere AS HUGEINT) * held AS ahead
+          FROM counted JOIN held USING (category) JOIN everywhere USING (word))
+SELECT category, CAST(rank AS INTEGER) AS rank, word, n AS n_reviews, ahead / (CAST(held AS DOUBLE) * (SELECT count(*) FROM fact_review)) AS excess
+FROM (SELECT *, row_number() OVER (PARTITION BY category ORDER BY ahead DESC, word) AS rank FROM ahead WHERE ahead > 0)
+WHERE rank <= 10""")
+NEAREST_OF_CATEGORY = _with(""",
+places AS (SELECT DISTINCT category, b.business_id, radians(latitude) AS lat, radians(longitude) AS lon, stars
+           FROM (SELECT DISTINCT business_id, latitude, longitude, stars FROM dim_business
+                 WHERE is_open AND latitude IS NOT NULL AND longitude IS NOT NULL) b JOIN fact_business_category USING (business_id)),
+pairs AS (SELECT a.category, a.business_id, b.business_id AS competitor_id, a.stars - b.stars AS stars_lead,
+                 2 * 6371 * asin(least(1, sqrt(pow(sin((a.lat - b.lat) / 2), 2) + cos(a.lat) * cos(b.lat) * pow(sin((a.lon - b.lon) / 2), 2)))) AS distance_km
+          FROM places a JOIN places b ON a.category = b.category AND a.business_id <> b.business_id)
+SELECT category, business_id, competitor_id, distance_km, stars_lead
+FROM (SELECT *, row_number() OVER (PARTITION BY category, business_id ORDER BY distance_km, competitor_id) AS nth FROM pairs) WHERE nth = 1""")

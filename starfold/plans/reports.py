@@ -183,3 +183,22 @@ def category_rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     f = Feeds(spark, source_dir)
     return A.category_rating_summary(f.loaded("fact_business_category"), f.loaded("dim_business"),
                                      f.loaded("fact_review"))
+
+
+def monthly_business_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.monthly_business_trends(Feeds(spark, source_dir).loaded("fact_review"))
+
+
+def friend_led_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    f = Feeds(spark, source_dir)
+    return A.friend_led_reviews(f.loaded("fact_review"), f.loaded("fact_friend"))
+
+
+def category_keywords(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    f = Feeds(spark, source_dir)
+    return A.category_keywords(f.loaded("fact_review"), f.loaded("fact_business_category"), k)
+
+
+def nearest_competitors(spark: SparkSession, source_dir: str) -> DataFrame:
+    f = Feeds(spark, source_dir)
+    return A.nearest_competitors(f.loaded("dim_business"), f.loaded("fact_business_category"))

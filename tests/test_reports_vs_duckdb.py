@@ -51,6 +51,10 @@ CASES = {
     "tips_by_month": (reports.tips_by_month, R.TIPS_PER_MONTH),
     "review_star_join": (reports.review_star_join, R.REVIEWS_WITH_DIMENSIONS),
     "category_rating_summary": (reports.category_rating_summary, R.CATEGORY_RATINGS),
+    "monthly_business_trends": (reports.monthly_business_trends, R.MONTHLY_TREND_PER_BUSINESS),
+    "friend_led_reviews": (reports.friend_led_reviews, R.REVIEWS_AFTER_FRIENDS),
+    "category_keywords": (reports.category_keywords, R.WORDS_PER_CATEGORY),
+    "nearest_competitors": (reports.nearest_competitors, R.NEAREST_OF_CATEGORY),
     "city_name_variants": (reports.city_name_variants, R.CITY_SPELLINGS),
 }
 
