@@ -32,6 +32,23 @@ def written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+#: A filter of ids has 16 bits for each, and so many at most: half a million rows of 64 bits to broadcast.
+MOST_FILTER_BITS = 1 << 25
+
+
+def possibly_in(rows: DataFrame, ids: DataFrame, name: str = "id") -> DataFrame:
+    """The rows whose id may be among ``ids``: all that are, and few of the others. Both ids are 64-bit fingerprints.
+
+    The filter is broadcast; its size has a bound, beyond which it lets more of the others through.
+    """
+    bits = min(MOST_FILTER_BITS, 1 << max(10, (16 * ids.count()).bit_length()))
+    place = F.col(name).bitwiseAND(bits - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
+    held = ids.groupBy(F.shiftright(place, 6).alias("_at")).agg(F.bit_or(bit).alias("_bits"))
+    return (rows.withColumn("_at", F.shiftright(place, 6)).join(F.broadcast(held), "_at")
+            .where(F.col("_bits").bitwiseAND(bit) != 0).select(rows.columns))
+
+
 def linked_groups(pairs: DataFrame) -> DataFrame:
     """(id, label) for every id in ``pairs`` (a, b; both long): the smallest id it can reach.
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfold.llm import textbytes as tb
-from starfold.llm.groups import block_pairs, linked_groups, together, whole_groups, written
+from starfold.llm.groups import block_pairs, linked_groups, possibly_in, together, whole_groups, written
 from starfold.session import new_work_dir
 
 #: Bands times rows is the length of the signature. At similarity 0.8 no band agrees once in 20 million pairs.
@@ -212,8 +212,8 @@ def near_rows(docs: DataFrame, words: int = 5, percent: int = 80, miss: float =
     proposed = (together(block_pairs(members, "band", "id", BUCKET_ROWS), "band", "left", "right")
                 .mapInArrow(lambda b: propose(b, threshold, miss), "a long, b long").distinct())
     proposed = written(proposed, f"{work}/proposed")
-    families = linked_groups(proposed).withColumnRenamed("label", "family")
-    texts = docs.select(row_name().alias("id"), "text")
+    families = written(linked_groups(proposed).withColumnRenamed("label", "family"), f"{work}/families")
+    texts = possibly_in(docs.select(row_name().alias("id"), "text"), families)
     dealt = block_pairs(families, "family", "id", FAMILY_ROWS).join(texts, "id")
     links = (together(dealt, "family", "left", "right")
              .mapInArrow(lambda b: confirm(b, words, percent), "a long, b long"))

@@ -220,3 +220,15 @@ def test_words_are_split_as_by_a_pattern(spark):
     assert re.findall(r"[^\x20\x09-\x0D]+", "a\x0bb\x1fc") == ["a", "b\x1fc"]
     row = judge_lines(table(spark, [(1, "a\x0bb\x1fc")])).select("rules.n_words").first()
     assert row.n_words == 2
+
+
+def test_filter_keeps_every_listed_id(spark, monkeypatch):
+    """Also when the filter is far too small; with room enough, few others pass."""
+    from starfold.llm import groups
+    rows = spark.range(20000).select(F.xxhash64("id").alias("id"), (F.col("id") % 10 == 0).alias("listed"), F.lit("x").alias("_at0"))
+    ids = rows.where("listed").select("id")
+    passed = groups.possibly_in(rows, ids)
+    assert passed.where("listed").count() == 2000 and passed.count() < 4000 and passed.columns == rows.columns
+    monkeypatch.setattr(groups, "MOST_FILTER_BITS", 1 << 10)
+    assert groups.possibly_in(rows, ids).where("listed").count() == 2000
+    assert groups.possibly_in(rows, ids.limit(0)).count() == 0
