@@ -10,10 +10,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfold.operators import dictionary, surrogates
+from starfold.operators import dictionary, reviewers, surrogates
 from starfold.operators.loading import Warehouse
 from starfold.plans import reports
-from starfold.plans.warehouse import load_warehouse, run_together
+from starfold.plans.warehouse import load_one, load_warehouse, run_together
 from starfold.schema import Column, Table
 
 #: The analysis questions that a warehouse answers as stored tables, with the column each report counts in.
@@ -56,3 +56,15 @@ def data_dictionary(spark: SparkSession, source_dir: str, warehouse: Warehouse |
 def assign_surrogate_keys(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Number the warehouse's users and businesses and write its dimensions and facts with these numbers."""
     return surrogates.assign_keys(warehouse or load_warehouse(spark, source_dir))
+
+
+def distinct_reviewers_by_span(spark: SparkSession, source_dir: str, months: int = 12, warehouse: Warehouse | None = None) -> DataFrame:
+    """Different people who reviewed each business in the ``months`` up to each month, from stored monthly summaries.
+
+    Without a warehouse, one is made that holds the review fact alone.
+    """
+    wh = warehouse
+    if wh is None:
+        wh = Warehouse(spark)
+        load_one(spark, source_dir, "fact_review", wh)
+    return reviewers.reviewers_up_to(reviewers.store_summaries(wh), months)
