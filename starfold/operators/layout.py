@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfold.operators.loading import Warehouse
+from starfold.operators.numbering import kept
 
 FINER_BITS = 2  # rows inside a file are ordered by ranges four times as fine per key
 
@@ -36,6 +37,10 @@ def write_bucketed(wh: Warehouse, df: DataFrame, table: str, key: str, buckets:
     return wh.table(table)
 
 
+#: A clustered file has about so many rows at most; larger tables get more files.
+FILE_ROWS = 2_000_000
+
+
 def range_starts(df: DataFrame, key: str, ranges: int) -> list:
     """The smallest value of each but the first of up to ``ranges`` even ranges of a key, compared as whole values."""
     held = df.select(key).where(F.col(key).isNotNull()).repartitionByRange(ranges, key)
@@ -44,7 +49,10 @@ def range_starts(df: DataFrame, key: str, ranges: int) -> list:
 
 
 def z_order(df: DataFrame, keys: list[str], bits: int) -> Column:
-    """The interleaved range numbers of ``keys``, each cut into up to ``2 ** bits`` ranges; NULLs take the last one."""
+    """The interleaved range numbers of ``keys``, each cut into up to ``2 ** bits`` ranges; NULLs take the last one.
+
+    ``df`` needs the keys only, and is read once per key.
+    """
     z = F.lit(0).cast("long")
     for j, key in enumerate(keys):
         starts, last = range_starts(df, key, 1 << bits), (1 << bits) - 1
@@ -60,11 +68,15 @@ def z_order(df: DataFrame, keys: list[str], bits: int) -> Column:
 def write_clustered(df: DataFrame, path: str, keys: list[str], files: int) -> DataFrame:
     """Write ``df`` as at most ``files`` Parquet files clustered on ``keys`` with equal weight.
 
-    A file holds one cell of the grid of key ranges, so empty cells give fewer files. Returns the written rows.
+    A file holds one cell of the grid of key ranges, so empty cells give fewer files, and tables of more than
+    ``FILE_ROWS`` rows a file give more. ``df`` is computed once for its keys, which are written beside the result,
+    and once for its rows. Returns the written rows.
     """
-    cell_bits = files.bit_length() - 1
+    held = kept(df.select(*keys), f"{path}-keys")
+    cell_bits = max(files.bit_length() - 1, (held.count() // FILE_ROWS).bit_length())
+    files = 1 << cell_bits
     bits = -(-cell_bits // len(keys)) + FINER_BITS
-    ordered = df.withColumn("_z", z_order(df, keys, bits))
+    ordered = df.withColumn("_z", z_order(held, keys, bits))
     (ordered.withColumn("z_cell", F.shiftright("_z", bits * len(keys) - cell_bits))
      .repartitionByRange(files, "z_cell").sortWithinPartitions("z_cell", "_z").drop("_z")
      .write.mode("errorifexists").partitionBy("z_cell").parquet(path))

@@ -136,8 +136,8 @@ def check_keys(tables: Callable[[str], DataFrame]) -> DataFrame:
     """Audit declared primary and foreign keys, which loads do not enforce.
 
     Primary key: key values held by more than one row. Foreign key: child
-    rows whose non-NULL value matches no parent key, by a left anti join
-    (Spark broadcasts small parents and splits skewed child keys under AQE).
+    rows whose non-NULL value matches no parent key. Child rows are counted
+    per value first, so that a left anti join meets each value once.
     """
     parts = []
     for i, (table, column, parent, parent_col) in enumerate(key_constraints()):
@@ -146,10 +146,11 @@ def check_keys(tables: Callable[[str], DataFrame]) -> DataFrame:
             v = repeated_keys(tables(table), column)
         else:
             name = f"{table}.{column}->{parent}"
-            child = tables(table).select(F.col(column).alias("_k")).where(F.col("_k").isNotNull())
+            child = (tables(table).select(F.col(column).alias("_k")).where(F.col("_k").isNotNull())
+                     .groupBy("_k").agg(F.count(F.lit(1)).alias("_n")))
             keys = tables(parent).select(F.col(parent_col).alias("_k")).distinct()
             v = (child.join(keys, "_k", "left_anti")
-                 .agg(F.count(F.lit(1)).cast("bigint").alias("violations")))
+                 .agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations")))
         parts.append(v.select(F.lit(i).alias("_order"), F.lit(name).alias("constraint"), "violations"))
     report = parts[0]
     for p in parts[1:]:

@@ -69,9 +69,12 @@ class Feeds:
         return model.split_rejects(self.candidate(table), table)[1]
 
     def dim_date(self) -> DataFrame:
-        span = model.calendar_span(
-            (self.staged("staging_reviews"), "date"), (self.staged("staging_tips"), "date"),
-            (self.staged("staging_checkins"), "date"), (self.staged("staging_users"), "member_since"))
+        return self.calendar_of(("staging_reviews", "date"), ("staging_tips", "date"), ("staging_checkins", "date"),
+                                ("staging_users", "member_since"))
+
+    def calendar_of(self, *timed: tuple[str, str]) -> DataFrame:
+        """Calendar rows for the whole years of the given staging columns."""
+        span = model.calendar_span(*[(self.staged(table), column) for table, column in timed])
         if span is None:
             return self.spark.createDataFrame([], model.WAREHOUSE["dim_date"].struct)
         return model.calendar(self.spark, *span)

@@ -173,9 +173,10 @@ def approx_review_length_quantiles(spark: SparkSession, source_dir: str) -> Data
 
 
 def review_star_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reviews with their user, business and day; the calendar needs no more years than the reviews have."""
     f = Feeds(spark, source_dir)
-    return A.review_star_join(f.loaded("fact_review"), f.loaded("dim_user"), f.loaded("dim_business"),
-                              f.dim_date())
+    days = f.loaded("dim_date") if f.warehouse else f.calendar_of(("staging_reviews", "date"))
+    return A.review_star_join(f.loaded("fact_review"), f.loaded("dim_user"), f.loaded("dim_business"), days)
 
 
 def category_rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -141,7 +141,7 @@ def load_calendar_from_csv(spark: SparkSession, wh: Warehouse, path: str) -> boo
         return False
     rows = (spark.read.schema(CALENDAR_CSV).option("header", False).option("mode", "FAILFAST")
             .option("dateFormat", "yyyy-MM-dd").csv(path))
-    rows.count()
+    rows.agg(*[F.count(c) for c in rows.columns]).collect()  # a plain count would not parse the values
     return wh.load_if_empty("dim_date", rows)
 
 

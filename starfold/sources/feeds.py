@@ -29,14 +29,6 @@ def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(feed_path(source_dir, name))
 
 
-def read_json_feed(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read JSON Lines; with no schema Spark infers one in an extra pass over the input."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
-
-
 def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
     """Read every CSV part under a folder with a declared schema.
 
