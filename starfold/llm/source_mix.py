@@ -1,11 +1,10 @@
 """Mix sources to target weights with a low-discrepancy schedule.
 
-The mix is a sequence of slots, each one block of words long; a source's blocks are of even length. Slot i stands at the i-th golden-ratio point of
-[0, 1); the sources' shares cut that range into pieces, and the piece a point falls in names the slot's source.
-Every stretch of the sequence so has close to the target proportions. A source's slots are ranked, and slot r
-takes block r of that source's shuffled documents, starting over when they run out. The last slot is cut where the
-source reaches its target. A source that the sequence meets too seldom for that, as small ones are, gets the slots
-it lacks at the end.
+The mix is a sequence of slots, each one block of words long. As many slots are used as some Fibonacci number, for
+which the golden-ratio points fall on an even grid of [0, 1), one on each place. The sources' shares cut the grid into
+pieces; the piece a slot's point falls in names the slot's source, and every stretch of the sequence so has close to the
+target proportions. A source's slots are ranked in their order, and slot r takes block r of that source's shuffled
+documents, starting over when they run out. Blocks are of even length, so that all of them meet the target.
 
 Ranks and running word counts over a large source are built in two steps: totals of small parts, then places
 inside each part. No task ever holds a whole source.
@@ -23,7 +22,6 @@ MOST_REPEATS = 3
 BLOCK_WORDS = 256
 #: Rows per part of a running count, at most about.
 PART_ROWS = 20_000
-_GOLDEN = 0.6180339887498949
 
 
 def word_count(text: Column) -> Column:
@@ -63,6 +61,96 @@ def running(rows: DataFrame, group: str, part: str, order: list[str], value: Col
             .withColumn(name, (F.col("_inside") + F.col("_ahead")).cast("long")).drop("_inside", "_ahead"))
 
 
+def golden_grid(least: int) -> tuple[int, int]:
+    """The first Fibonacci number from ``least`` on, and the one before it: their quotient is close to the golden ratio."""
+    before, size = 1, 2
+    while size < least:
+        before, size = size, before + size
+    return size, before
+
+
+def slot_at(place: Column, size: int, step: int) -> Column:
+    """The slot whose golden-ratio point, ``slot * step % size``, is a given place of the grid; sizes up to 2 ** 40."""
+    back = pow(step, -1, size)
+    high, low = back >> 20, back & ((1 << 20) - 1)
+    return (place * F.lit(high) % F.lit(size) * F.lit(1 << 20) + place * F.lit(low)) % F.lit(size)
+
+
+def slots(goals: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
+    """The schedule: (key, source_size, slot, from, words), where ``from`` counts the source's words over all its rounds.
+
+    ``goals`` has key, source_size and goal (whole words, above 0). Every source gets a slot at least, and the others by
+    its share of all goals.
+    """
+    sums = goals.agg(F.count(F.lit(1)).alias("sources"), F.sum("goal").alias("words")).first()
+    words = sums["words"] or 1
+    size, step = golden_grid(sums["sources"] + -(-words // block))
+    in_order = Window.orderBy("key")
+    until = F.row_number().over(in_order) + F.floor(F.sum("goal").over(in_order) / F.lit(words) * F.lit(size - sums["sources"]))
+    pieces = (goals.withColumn("until", until.cast("long")).withColumn("since", F.lag("until", 1, 0).over(in_order).cast("long"))
+              .withColumn("n", F.col("until") - F.col("since")))
+    runs = pieces.withColumn("run", F.explode(F.sequence("since", F.col("until") - 1, F.lit(PART_ROWS)))).repartition("key", "run")
+    placed = (runs.withColumn("place", F.explode(F.sequence("run", F.least(F.col("run") + PART_ROWS, "until") - 1)))
+              .withColumn("slot", slot_at(F.col("place"), size, step))
+              .withColumn("part", F.floor(F.col("slot") / PART_ROWS)))
+    ranked = running(placed, "key", "part", ["slot"], F.lit(1), "rank")
+    even, longer = F.floor(F.col("goal") / F.col("n")), F.col("goal") % F.col("n")
+    return ranked.select("key", "source_size", "slot", (F.col("rank") * even + F.least("rank", longer)).alias("from"),
+                         (even + (F.col("rank") < longer).cast("long")).alias("words")).where("words > 0")
+
+
+def take(placed_docs: DataFrame, schedule: DataFrame, block: int = BLOCK_WORDS) -> DataFrame:
+    """(slot, round, key, start, first_word, words): the stretch of each document that each slot takes.
+
+    ``placed_docs`` has key, start (the source's words before the document) and size. Both sides are cut at the same
+    even places of their source and meet there.
+    """
+    size, end = F.col("source_size"), F.col("from") + F.col("words")
+    rounds = (schedule.withColumn("round", F.explode(F.sequence(F.floor(F.col("from") / size), F.floor((end - 1) / size))))
+              .select("key", "slot", "round", F.greatest(F.col("from") - F.col("round") * size, F.lit(0)).alias("a"),
+                      F.least(end - F.col("round") * size, size).alias("b")))
+    cells = lambda a, b: F.explode(F.sequence(F.floor(a / block), F.floor((b - 1) / block)))
+    asked = rounds.withColumn("cell", cells(F.col("a"), F.col("b")))
+    given = placed_docs.withColumn("cell", cells(F.col("start"), F.col("start") + F.col("size")))
+    first = F.greatest("a", "start", F.col("cell") * block)
+    last = F.least("b", F.col("start") + F.col("size"), (F.col("cell") + 1) * block)
+    return (asked.join(given.select("key", "start", "size", "cell"), ["key", "cell"])
+            .select("slot", "round", "key", "start", (first - F.col("start")).alias("first_word"), (last - first).alias("words"))
+            .where("words > 0"))
+
+
+class Mix:
+    """One mix of a table of documents: ``sequence`` is the mix itself, ``report`` sums it up for each document."""
+
+    def __init__(self, docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS,
+                 block: int = BLOCK_WORDS, seed: int = 17):
+        self.sizes = docs.select("doc_id", "source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key"),
+                                 word_count(F.col("text")).alias("size")).checkpoint()
+        self.goals = targets(self.sizes, weights, most).withColumn("goal", F.round("target").cast("long")).checkpoint()
+        parts = max(1, -(-self.sizes.count() // PART_ROWS))
+        order = F.xxhash64(F.lit(seed), "doc_id")
+        shuffled = self.sizes.where("size > 0").withColumn("order", order).withColumn("part", F.pmod(order, F.lit(parts)))
+        self.placed = running(shuffled, "key", "part", ["order", "doc_id", "size"], F.col("size"), "start")
+        self.taken = take(self.placed, slots(self.goals.where("goal > 0").select("key", "source_size", "goal"), block), block)
+
+    def sequence(self) -> DataFrame:
+        """slot, round, place, doc_id, source, first_word, words: sorted by the first three, this is the mix.
+
+        A slot takes ``words`` words of a document from ``first_word`` on. ``round`` counts how often the source had been
+        used up before, ``place`` the source's words ahead of these.
+        """
+        return (self.taken.join(self.placed.select("key", "start", "doc_id", "source"), ["key", "start"])
+                .select("slot", "round", (F.col("start") + F.col("first_word")).alias("place"), "doc_id", "source", "first_word", "words"))
+
+    def report(self) -> DataFrame:
+        taken = self.taken.groupBy("key", "start").agg(F.sum("words").alias("taken"))
+        nothing = F.lit(0).cast("long")
+        used = self.placed.select("key", "doc_id", "size", "start").join(taken, ["key", "start"], "left").drop("start")
+        whole = used.unionByName(self.sizes.where("size = 0").select("key", "doc_id", "size", nothing.alias("taken")))
+        return (whole.join(self.goals.drop("source"), "key")
+                .select("doc_id", "size", "source_size", "target", F.coalesce("taken", nothing).alias("taken")))
+
+
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS,
         block: int = BLOCK_WORDS, seed: int = 17) -> DataFrame:
     """One row per document: doc_id, size, source_size, target and taken (words the mix takes, repeats counted).
@@ -70,57 +158,4 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_RE
     Null texts have size 0 and are never taken; null sources are one source, last in order. Documents with equal
     ids and texts count separately. An empty table gives an empty result. The same input gives the same mix.
     """
-    spark = docs.sparkSession
-    sizes = docs.select("doc_id", "source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("key"),
-                        word_count(F.col("text")).alias("size")).checkpoint()
-    goals = targets(sizes, weights, most).checkpoint()
-    total = sizes.agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("rows")).first()
-    words, rows = total["words"] or 0, total["rows"]
-    plan = goals.select("key", "source_size", "target")
-
-    share = F.sum("target").over(Window.orderBy("key"))
-    pieces = (plan.withColumn("to", share / F.lit(float(words or 1)))
-              .withColumn("from", F.lag("to", 1, 0.0).over(Window.orderBy("key")))
-              .withColumn("width", F.ceil(F.col("source_size") / F.ceil(F.col("source_size") / block)))
-              .withColumn("blocks", F.ceil(F.col("source_size") / F.col("width")))
-              .withColumn("goal", F.round("target").cast("long"))
-              .withColumn("rounds", F.floor(F.col("goal") / F.col("source_size")))
-              .withColumn("rest", F.col("goal") % F.col("source_size"))
-              .withColumn("slots", F.col("rounds") * F.col("blocks") + F.ceil(F.col("rest") / F.col("width")))
-              .where("goal > 0"))
-    n_slots = words // block + 64 + words // (50 * block)
-    cells = 1024
-    grid = pieces.select("key", "from", "to", F.explode(F.sequence(
-        F.floor(F.col("from") * cells), F.floor(F.col("to") * cells))).alias("cell"))
-    slots = (spark.range(n_slots).withColumn("point", (F.col("id") * F.lit(_GOLDEN)) % 1.0)
-             .withColumn("cell", F.floor(F.col("point") * cells)))
-    placed = (slots.join(grid, "cell").where("point >= from and point < to")
-              .withColumn("part", F.floor(F.col("id") / PART_ROWS)))
-    ranked = running(placed.select("key", "id", "part"), "key", "part", ["id"], F.lit(1), "rank").select("key", "rank").checkpoint()
-    met = ranked.groupBy("key").agg(F.count(F.lit(1)).alias("met"))
-    lacking = (pieces.join(met, "key", "left").withColumn("met", F.coalesce("met", F.lit(0).cast("long"))).where("met < slots")
-               .select("key", F.explode(F.sequence("met", F.col("slots") - 1)).alias("rank")))
-    last = F.floor(F.col("rank") / F.col("blocks")) == F.col("rounds")
-    turns = (ranked.unionByName(lacking).join(pieces.select("key", "blocks", "slots", "rounds"), "key").where("rank < slots")
-             .groupBy("key", (F.col("rank") % F.col("blocks")).alias("block"))
-             .agg(F.count(F.when(~last, 1)).alias("times"), F.count(F.when(last, 1)).alias("last")))
-
-    parts = max(1, -(-rows // PART_ROWS))
-    order = F.xxhash64(F.lit(seed), "doc_id")
-    shuffled = (sizes.where("size > 0").withColumn("order", order).withColumn("part", F.pmod(order, F.lit(parts))))
-    placed_docs = running(shuffled, "key", "part", ["order", "doc_id", "size"], F.col("size"), "start")
-    cut = (placed_docs.join(pieces.select("key", "width", "rest"), "key")
-           .select("key", "size", "start", "width", "rest", F.explode(F.sequence(
-               F.floor(F.col("start") / F.col("width")),
-               F.floor((F.col("start") + F.col("size") - 1) / F.col("width")))).alias("block")))
-    begin = F.greatest("start", F.col("block") * F.col("width"))
-    end = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * F.col("width"))
-    words_taken = (end - begin) * F.col("times") + F.greatest(F.lit(0), F.least(end, "rest") - begin) * F.col("last")
-    taken = (cut.join(turns, ["key", "block"])
-             .groupBy("key", "start").agg(F.sum(words_taken).cast("long").alias("taken")))
-    nothing = F.lit(0).cast("long")
-    whole = (placed_docs.select("key", "doc_id", "size", "start").join(taken, ["key", "start"], "left")
-             .unionByName(sizes.where("size = 0").select("key", "doc_id", "size", nothing.alias("start"),
-                                                         nothing.alias("taken"))))
-    return (whole.join(plan, "key")
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+    return Mix(docs, weights, most, block, seed).report()

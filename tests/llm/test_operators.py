@@ -16,7 +16,7 @@ from starfold.llm.line_rules import judge_lines, keep_clean
 from starfold.llm.near_documents import near_duplicates
 from starfold.llm.repeated_passages import difference_cover, drop_repeats, find_repeats
 from starfold.llm.site_quality import judge_quality
-from starfold.llm.source_mix import mix
+from starfold.llm.source_mix import Mix, golden_grid, mix, slot_at
 from starfold.llm.url_lists import Rule, canonical, judge_urls
 
 #: Columns beyond those needed, some with names that the operators use themselves.
@@ -170,6 +170,38 @@ def test_small_sources_meet_their_targets(spark):
     assert {r.taken for r in rows if r.size == 40} == {120}
 
 
+def test_every_stretch_of_the_mix_has_the_target_proportions(spark):
+    """Read in order, the sequence gives each source its share early and late, and whole documents in each round."""
+    sizes = {i: 20 + i * 37 % 400 for i in range(240)}
+    source = {i: "abc"[min(2, i * 7 % 5)] for i in sizes}
+    plan = Mix(table(spark, [(i, prose(i, n)) for i, n in sizes.items()], source), block=16)
+    rows = sorted(plan.sequence().collect())
+    report = {r.doc_id: r for r in plan.report().collect()}
+    target = {source[i]: r.target for i, r in report.items()}
+    total, seen, used = sum(target.values()), Counter(), Counter()
+    assert len({r.slot for r in rows}) >= total / 16
+    stretch = len(rows) // 20
+    for at in range(0, len(rows) - stretch, stretch):
+        part = Counter()
+        for r in rows[at:at + stretch]:
+            part[r.source] += r.words
+        assert all(abs(part[k] / part.total() - t / total) < 0.05 for k, t in target.items()), part
+    for r in rows:
+        seen[r.doc_id] += r.words
+        used.update((r.doc_id, r["round"], w) for w in range(r.first_word, r.first_word + r.words))
+        assert r.source == source[r.doc_id]
+    assert set(used.values()) == {1} and all(seen[i] == r.taken for i, r in report.items())
+
+
+@pytest.mark.parametrize("least", [1, 50, 1 << 39])
+def test_slots_and_golden_points_name_each_other(spark, least):
+    size, step = golden_grid(least)
+    assert size >= least and abs(step / size - 0.618) < 0.12
+    slots = [*range(min(size, 50)), size - 1]
+    rows = spark.createDataFrame([(i, i * step % size) for i in slots], "slot long, place long")
+    assert all(r.slot == r.back for r in rows.withColumn("back", slot_at(F.col("place"), size, step)).collect())
+
+
 def test_urls_by_rule_then_list(spark):
     urls = ["http://A.example.org/es/x", "https://www.shop.net/a/?utm_source=q#top", "http://shop.net/b", None, "no scheme", "http://shop.net/a"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
