@@ -6,11 +6,14 @@
   interleaves the bits of the range numbers (Morton order). Each file holds one
   cell of that grid, so it covers a narrow slice of every key and Parquet
   min/max statistics skip files whichever key a filter uses.
+* ``write_for_lookup`` deals rows to folders by the hash of one key and gives every file a Bloom filter of it;
+  ``lookup`` then opens only folders that a wanted key belongs to and skips row groups that can't hold it.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,3 +84,48 @@ def write_clustered(df: DataFrame, path: str, keys: list[str], files: int) -> Da
      .repartitionByRange(files, "z_cell").sortWithinPartitions("z_cell", "_z").drop("_z")
      .write.mode("errorifexists").partitionBy("z_cell").parquet(path))
     return df.sparkSession.read.parquet(path).select(df.columns)
+
+
+#: Up to so many wanted keys are compared in the scan itself, where the Bloom filters of the files rule row groups out.
+SCANNED_KEYS = 100
+
+
+def cell_of(key: str, cells: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(cells)).cast("int")
+
+
+def write_for_lookup(df: DataFrame, path: str, key: str, cells: int) -> DataFrame:
+    """Write ``df`` for lookups by ``key`` and return the written rows with their folder number, ``key_cell``.
+
+    A key that holds a large share of the rows is written by several tasks. Keys are stored without a dictionary, which
+    unique values would only fill up.
+    """
+    dealt = df.withColumn("key_cell", cell_of(key, cells))
+    (dealt.hint("rebalance", "key_cell").sortWithinPartitions("key_cell", key)
+     .write.mode("errorifexists").partitionBy("key_cell")
+     .option(f"parquet.bloom.filter.enabled#{key}", "true").option("parquet.bloom.filter.adaptive.enabled", "true")
+     .option(f"parquet.enable.dictionary#{key}", "false")
+     .parquet(path))
+    return df.sparkSession.read.schema(dealt.schema).parquet(path)
+
+
+def possible_rows(stored: DataFrame, key: str, cells: int, wanted: DataFrame) -> DataFrame:
+    """The part of a table written for lookup that has to be read for the ``wanted`` keys (distinct, not null)."""
+    used = wanted.select(cell_of(key, cells).alias("key_cell")).distinct().collect()
+    part = stored.where(F.col("key_cell").isin([r.key_cell for r in used]))
+    few = [r[key] for r in wanted.select(key).limit(SCANNED_KEYS + 1).collect()]
+    if few and len(few) <= SCANNED_KEYS:
+        part = part.where(reduce(or_, [F.col(key) == value for value in few]))
+    return part.drop("key_cell")
+
+
+def lookup(stored: DataFrame, key: str, cells: int, wanted: DataFrame) -> DataFrame:
+    """All stored rows of each wanted key with ``found`` true, and one row with ``found`` false for a key without any.
+
+    A key wanted twice counts once; a missing key (null) asks for nothing. ``wanted`` is read several times.
+    """
+    wanted = wanted.select(key).where(F.col(key).isNotNull()).distinct()
+    part = possible_rows(stored, key, cells, wanted)
+    found = part.join(wanted, key, "left_semi").withColumn("found", F.lit(True))
+    absent = wanted.join(part.select(key), key, "left_anti").withColumn("found", F.lit(False))
+    return found.unionByName(absent, allowMissingColumns=True)

@@ -55,3 +55,33 @@ def test_keys_with_a_long_common_start_still_skip(spark, tmp_path):
     sample = rows.where("a is not null").orderBy(F.xxhash64("a")).limit(100).collect()
     files, shares = share_of_files(out, ["a", "b"], sample)
     assert files == 16 and max(shares.values()) <= 0.35, shares
+
+
+def rows_scanned(df):
+    """Rows that the scan of a plan without shuffles hands on, row groups skipped by their filters not counted."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().collectLeaves().apply(0).metrics().apply("numOutputRows").value()
+
+
+def test_lookup_reads_no_row_group_for_an_absent_key(spark, tmp_path):
+    rows = spark.range(0, 40000, 2).select(F.format_string("k%06d", "id").alias("k"), F.col("id").alias("key_no"))
+    stored = layout.write_for_lookup(rows, str(tmp_path / "rows"), "k", 4)
+    wanted = lambda *ids: spark.createDataFrame([(i,) for i in ids], "k string")
+    for absent in ("k000333", "k020001", "k039001"):  # between keys that are there
+        assert rows_scanned(layout.possible_rows(stored, "k", 4, wanted(absent))) == 0
+    assert 0 < rows_scanned(layout.possible_rows(stored, "k", 4, wanted("k020000"))) <= 6000
+    got = layout.lookup(stored, "k", 4, wanted("k020000", "k020000", "k020001", None)).collect()
+    assert sorted((r.k, r.found, r.key_no) for r in got) == [("k020000", True, 20000), ("k020001", False, None)]
+    assert layout.lookup(stored, "k", 4, wanted()).count() == 0
+
+
+def test_looked_up_reviews_are_those_loaded(spark):
+    for folder in ("odd", "sf0.01"):
+        src = data_dir(folder)
+        ids = {r.review_id for r in layout_jobs.reviews_to_look_up(spark, src).collect()} - {None}
+        fact = [r for r in model_jobs.build_fact_review(spark, src).collect() if r.review_id in ids]
+        got = layout_jobs.lookup_reviews(spark, src).collect()
+        assert canon_rows(r[:1] + r[2:] for r in got if r.found) == canon_rows(fact) and fact
+        absent = [r for r in got if not r.found]
+        assert sorted(r.review_id for r in absent) == sorted(ids - {r.review_id for r in fact})
+        assert all(set(r[2:]) == {None} for r in absent)
