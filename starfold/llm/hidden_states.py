@@ -6,7 +6,7 @@ trained by Baum-Welch: each task sums expected counts over its texts, the sums o
 A text is scored by the exact scaled forward recursion over its whole length.
 
 Word counts cover the whole training part of the corpus and are never held in one place. Texts lie in parts of
-bounded size; each part asks for its distinct words, packed by bucket, and a bucket adds up what all parts counted.
+bounded size. Each part counts its distinct words, these counts are summed by word, and the sums joined back to the parts.
 """
 
 from __future__ import annotations
@@ -20,13 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfold.llm import textbytes as tb
-from starfold.llm.repeated_passages import bucket_bounds, pack, unpack
-from starfold.session import checkpoint_root
+from starfold.llm.groups import written
+from starfold.session import checkpoint_root, new_work_dir
 
 CLASSES = 256
 STATES = 8
 ROUNDS = 12
-#: Texts are trained on in stretches of this many tokens, side by side.
+#: Texts are trained on in stretches of this many tokens, side by side; each begins with the last token of the one before.
 STRETCH = 64
 #: Part of a count that a word seen nowhere in training gets.
 UNSEEN = 0.1
@@ -83,25 +83,29 @@ def expected(batches: Iterable[pa.RecordBatch], model: Model) -> Iterator[pa.Rec
     total = np.zeros(k + k * k + k * CLASSES + 1)
     for batch in batches:
         data, offsets = tb.text_bytes(batch.column("classes"))
-        sizes = -(-np.diff(offsets) // STRETCH)
+        sizes = np.maximum(1, -(-(np.diff(offsets) - 1) // (STRETCH - 1)))
         inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        begin = np.repeat(offsets[:-1], sizes) + inside * STRETCH
+        begin = np.repeat(offsets[:-1], sizes) + inside * (STRETCH - 1)
         stop = np.minimum(begin + STRETCH, np.repeat(offsets[1:], sizes))
         for at in range(0, len(begin), 4096):
             place = begin[at:at + 4096] + np.arange(STRETCH)[:, None]
             real = place < stop[at:at + 4096]
-            seen = np.where(real, data[np.minimum(place, len(data) - 1)], CLASSES)
-            total += _stretches(seen, real, emit, model, k)
+            seen = np.where(real, data[np.minimum(place, len(data) - 1)].astype(np.int32), CLASSES)
+            total += _stretches(seen, real, inside[at:at + 4096] == 0, emit, model, k)
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], ["at", "value"])
 
 
-def _stretches(seen: np.ndarray, real: np.ndarray, emit: np.ndarray, model: Model, k: int) -> np.ndarray:
-    """Forward and backward over stretches side by side, in single precision; places past an end emit nothing."""
+def _stretches(seen: np.ndarray, real: np.ndarray, opens: np.ndarray, emit: np.ndarray, model: Model, k: int) -> np.ndarray:
+    """Forward and backward over stretches side by side, in single precision; places past an end emit nothing.
+
+    A stretch that doesn't open its text begins in the states' long-run shares. Its first token was counted before.
+    """
     steps, n = seen.shape
+    begin = np.where(opens[:, None], model.start, np.linalg.matrix_power(model.move, 64)[0])
     move, one = model.move.astype(np.float32), np.ones(k, np.float32)
     shown = emit[seen]
     state, scale = np.empty((steps, n, k), np.float32), np.empty((steps, n, 1), np.float32)
-    np.multiply(model.start.astype(np.float32), shown[0], out=state[0])
+    np.multiply(begin.astype(np.float32), shown[0], out=state[0])
     for t in range(steps):
         now = state[t]
         if t:
@@ -117,9 +121,10 @@ def _stretches(seen: np.ndarray, real: np.ndarray, emit: np.ndarray, model: Mode
         moves += state[t - 1].T @ (coming * real[t][:, None])
         np.matmul(coming, move.T, out=back)
         state[t - 1] *= back
+    seen[0, ~opens], real[0, ~opens] = CLASSES, False
     flat, by_state = seen.ravel(), state.reshape(-1, k).T.astype(np.float64)
     emitted = [np.bincount(flat, x, CLASSES + 1)[:CLASSES] for x in by_state]
-    return np.concatenate([state[0].sum(axis=0), (moves * model.move).ravel(), *emitted, [np.log(scale[..., 0][real]).sum()]])
+    return np.concatenate([state[0][opens].sum(axis=0), (moves * model.move).ravel(), *emitted, [np.log(scale[..., 0][real]).sum()]])
 
 
 def train(texts: DataFrame, states: int = STATES, rounds: int = ROUNDS) -> Model:
@@ -160,8 +165,8 @@ def held_out(doc_id: Column, folds: int = 10) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds == 0
 
 
-def ask(rows: pa.Table, buckets: int) -> pa.Table:
-    """A part's distinct words by bucket: packed fingerprints, training counts and classes."""
+def count_words(rows: pa.Table) -> pa.Table:
+    """A part's distinct words with their classes and training counts."""
     keys, counts, kinds = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint8)]
     for batch in rows.combine_chunks().to_batches():
         for piece in tb.pieces(batch):
@@ -172,28 +177,9 @@ def ask(rows: pa.Table, buckets: int) -> pa.Table:
             kinds.append(classes[first])
             counts.append(np.bincount(back, used, len(own)).astype(np.int64))
     own, first, back = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    n, kind = np.bincount(back, np.concatenate(counts), len(own)).astype(np.int64), np.concatenate(kinds)[first]
-    cuts = bucket_bounds(own, buckets)
-    full = np.flatnonzero(np.diff(cuts))
-    part = lambda x: pa.array([x[cuts[b]:cuts[b + 1]].tobytes() for b in full], pa.binary())
-    return pa.table({"part": pa.array(np.full(len(full), rows.column("part")[0].as_py(), np.int64)), "bucket": pa.array(full.astype(np.int64)),
-                     "keys": pa.array([pack(own[cuts[b]:cuts[b + 1]]) for b in full], pa.binary()), "counts": part(n), "classes": part(kind)})
-
-
-def add_up(rows: pa.Table) -> pa.Table:
-    """Total counts of a bucket's words for each part that asked, and the bucket's tokens and words by class."""
-    numbers = lambda name, kind: [np.frombuffer(x.as_py(), kind) for x in rows.column(name)]
-    lists = [unpack(x.as_py()) for x in rows.column("keys")]
-    known, first, back = np.unique(np.concatenate(lists), return_index=True, return_inverse=True)
-    total = np.zeros(len(known), np.int64)
-    np.add.at(total, back, np.concatenate(numbers("counts", np.int64)))
-    kinds = np.concatenate(numbers("classes", np.uint8))[first]
-    sums = [np.bincount(kinds, total, CLASSES), np.bincount(kinds, total > 0, CLASSES)]
-    answers = np.split(total[back], np.cumsum([len(x) for x in lists])[:-1])
-    return pa.table({"part": pa.concat_arrays([pa.array([None], pa.int64()), rows.column("part").combine_chunks()]),
-                     "bucket": pa.array([rows.column("bucket")[0].as_py()] * (rows.num_rows + 1), pa.int64()),
-                     "counts": pa.array([None, *[x.tobytes() for x in answers]], pa.binary()),
-                     "by_class": pa.array([np.concatenate(sums), *[None] * rows.num_rows], pa.list_(pa.float64()))})
+    n = np.bincount(back, np.concatenate(counts), len(own)).astype(np.int64)
+    return pa.table({"part": pa.array(np.full(len(own), rows.column("part")[0].as_py(), np.int64)), "word": pa.array(own.view(np.int64)),
+                     "class": pa.array(np.concatenate(kinds)[first].astype(np.int32)), "n": pa.array(n)})
 
 
 def score(rows: pa.Table, answers: pa.Table, model: Model, by_class: np.ndarray) -> pa.Table:
@@ -201,7 +187,7 @@ def score(rows: pa.Table, answers: pa.Table, model: Model, by_class: np.ndarray)
     batches = rows.combine_chunks().to_batches()
     read = [(p, *tokens(p)) for b in batches for p in tb.pieces(b)]
     known = np.unique(np.concatenate([np.zeros(0, np.uint64), *[x[1] for x in read]]))
-    counts = np.concatenate([np.zeros(0, np.int64), *[np.frombuffer(x.as_py(), np.int64) for x in answers.sort_by("bucket").column("counts")]])
+    counts = answers.column("total").to_numpy()[np.argsort(answers.column("word").to_numpy().view(np.uint64))]
     n, v = by_class[:CLASSES], by_class[CLASSES:]
     out = {name: [] for name in ("n_tokens", "n_known", "base_score", "word_score")}
     for _, prints, classes, bounds in read:
@@ -234,12 +220,13 @@ def score_texts(docs: DataFrame, states: int = STATES, rounds: int = ROUNDS, par
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", held_out(F.col("doc_id")).alias("held_out"))
     model = train(rows.where("not held_out"), states, rounds)
     parts = int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes + 1)
-    by_part = (rows.withColumn("part", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(parts)).cast("long"))
-               .repartition(parts, "part").groupBy("part"))
-    counted = (by_part.applyInArrow(lambda t: ask(t, parts), "part long, bucket long, keys binary, counts binary, classes binary")
-               .groupBy("bucket").applyInArrow(add_up, "part long, bucket long, counts binary, by_class array<double>").checkpoint())
-    sums = (counted.where("part is null").select(F.posexplode("by_class").alias("at", "value"))
-            .groupBy("at").agg(F.sum("value").alias("value")).toPandas().sort_values("at")["value"].to_numpy())
-    return by_part.cogroup(counted.where("part is not null").select("part", "bucket", "counts").groupBy("part")).applyInArrow(
-        lambda t, answers: score(t, answers, model, sums),
+    by_part = rows.withColumn("part", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(parts)).cast("long")).groupBy("part")
+    words = written(by_part.applyInArrow(count_words, "part long, word long, class int, n long"), new_work_dir(docs.sparkSession, "word-counts"))
+    totals = words.groupBy("word").agg(F.sum("n").alias("total"), F.min("class").alias("class"))
+    by_class = np.zeros(2 * CLASSES)
+    for r in totals.groupBy("class").agg(F.sum("total").alias("n"), F.count_if(F.col("total") > 0).alias("v")).collect():
+        by_class[r["class"]], by_class[CLASSES + r["class"]] = r.n, r.v
+    answers = words.select("part", "word").join(totals.select("word", "total"), "word").select("part", "word", "total")
+    return by_part.cogroup(answers.groupBy("part")).applyInArrow(
+        lambda t, answers: score(t, answers, model, by_class),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
