@@ -10,7 +10,9 @@ agree on a shorter window at a sampled position, and
    by the fingerprint of their first ``length`` bytes, and each bucket is sorted on its own.
 
 Texts stay in parts of bounded size. What travels is, per part and bucket, a sorted list of distinct fingerprints,
-packed as differences; what comes back is two bits for each. Passages can also be measured in words; every position
+packed as differences. There are as many buckets as the session has shuffle partitions, so a larger corpus has more parts but
+a part sends no more rows. A bucket is unpacked and sorted by Spark, which spills where memory is short, and read in
+order; what comes back are the fingerprints that another part has too. Passages can also be measured in words; every position
 and length then counts words, and a word's fingerprint stands for its bytes. Whole copies of a text are recognised in the first
 step and send no suffixes of their own. Fingerprints have 64 bits.
 """
@@ -18,6 +20,7 @@ step and send no suffixes of their own. Fingerprints have 64 bits.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
@@ -28,8 +31,10 @@ from pyspark.sql import functions as F
 from starfold.llm import textbytes as tb
 
 LENGTH = 400
-#: Text bytes that one task holds at a time; also about the number of fingerprints in a bucket.
+#: Text bytes that one task holds at a time.
 PART_BYTES = 4 << 20
+#: Fingerprints that a task of the comparison hands on at a time, at least.
+CHUNK_KEYS = 1 << 18
 
 
 @cache
@@ -68,39 +73,84 @@ def bucket_bounds(keys: np.ndarray, buckets: int) -> np.ndarray:
     return np.searchsorted(of_key, np.arange(buckets + 1, dtype=np.uint64))
 
 
-def ask(part: int, step: int, keys: np.ndarray, buckets: int) -> pa.Table:
+def ask(part: int, keys: np.ndarray, buckets: int) -> pa.Table:
     """One row per bucket that has keys of this part. ``keys`` are sorted and distinct."""
     cuts = bucket_bounds(keys, buckets)
     used = np.flatnonzero(np.diff(cuts))
-    return pa.table({"part": pa.array(np.full(len(used), part, np.int64)), "step": pa.array(np.full(len(used), step, np.int32)),
-                     "bucket": pa.array(used.astype(np.int64)),
+    return pa.table({"part": pa.array(np.full(len(used), part, np.int64)), "bucket": pa.array(used.astype(np.int32)),
                      "keys": pa.array([pack(keys[cuts[b]:cuts[b + 1]]) for b in used], pa.binary())})
 
 
-_ASKED = "part long, step int, bucket long, keys binary"
-_ANSWERED = "part long, step int, bucket long, elsewhere binary, earlier binary"
-
-
-def compare(rows: pa.Table) -> pa.Table:
-    """Sort one bucket: which keys does another part have too, and is that part an earlier one?"""
-    rows = rows.sort_by("part")
-    lists = [unpack(x.as_py()) for x in rows.column("keys")]
-    keys = np.concatenate(lists)
-    order = np.argsort(keys, kind="stable")
-    same = keys[order[1:]] == keys[order[:-1]]
-    earlier, later = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
-    earlier[order[1:]], later[order[:-1]] = same, same
-    ends = np.cumsum([len(x) for x in lists])
-    cut = lambda flags: pa.array([np.packbits(x).tobytes() for x in np.split(flags, ends[:-1])], pa.binary())
-    return pa.table({"part": rows.column("part"), "step": rows.column("step"), "bucket": rows.column("bucket"),
-                     "elsewhere": cut(earlier | later), "earlier": cut(earlier)})
+_ASKED = "part long, bucket int, keys binary"
+_TIED = "part long, step int, keys binary, earlier binary"
+
+
+def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each fingerprint of each part."""
+    lists, parts, waiting = [], [], 0
+
+    def rows() -> pa.RecordBatch:
+        of_part = np.repeat(np.array(parts, np.int64), [len(x) for x in lists])
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(lists).view(np.int64)), pa.array(of_part)], ["key", "part"])
+
+    for batch in batches:
+        for part, keys in zip(batch.column("part"), batch.column("keys"), strict=True):
+            lists.append(unpack(keys.as_py()))
+            parts.append(part.as_py())
+            waiting += len(lists[-1])
+            if waiting >= CHUNK_KEYS:
+                yield rows()
+                lists, parts, waiting = [], [], 0
+    if lists:
+        yield rows()
+
+
+def packed_ties(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]], step: int) -> pa.RecordBatch:
+    """Tied fingerprints by part: packed, with a bit for each that an earlier part has too."""
+    keys, parts, earlier = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.lexsort((keys, parts))
+    keys, parts, earlier = keys[order], parts[order], earlier[order]
+    own, first = np.unique(parts, return_index=True)
+    cuts = [*first, len(parts)]
+    spans = [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(own), pa.array(np.full(len(own), step, np.int32)), pa.array([pack(keys[x]) for x in spans], pa.binary()),
+         pa.array([np.packbits(earlier[x]).tobytes() for x in spans], pa.binary())], ["part", "step", "keys", "earlier"])
+
+
+def ties(batches: Iterable[pa.RecordBatch], step: int) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by fingerprint and part, those whose fingerprint another part has. One row is held back for its successor."""
+    keys, parts, same = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool)
+    found, waiting = [], 0
+    for batch in batches:
+        keys = np.concatenate([keys, batch.column("key").to_numpy().view(np.uint64)])
+        parts = np.concatenate([parts, batch.column("part").to_numpy()])
+        if not len(keys):
+            continue
+        same = np.concatenate([same if len(same) else [False], keys[1:] == keys[:-1]])
+        tied = np.flatnonzero(same[:-1] | same[1:])
+        found.append((keys[tied], parts[tied], same[tied]))
+        keys, parts, same = keys[-1:], parts[-1:], same[-1:]
+        waiting += len(tied)
+        if waiting >= 4 * CHUNK_KEYS:
+            yield packed_ties(found, step)
+            found, waiting = [], 0
+    found.append((keys[same], parts[same], same[same]))
+    if waiting or same.any():
+        yield packed_ties(found, step)
+
+
+def compare(asked: DataFrame, step: int, buckets: int) -> DataFrame:
+    """Sort each bucket and tell the parts which of their fingerprints others have."""
+    return (asked.repartitionById(buckets, "bucket").mapInArrow(unpacked, "key long, part long").sortWithinPartitions("key", "part")
+            .mapInArrow(lambda rows: ties(rows, step), _TIED))
 
 
 class Part:
     """The texts of one part, and what is known of their windows so far."""
 
-    def __init__(self, rows: pa.Table, length: int, buckets: int, words: bool = False):
-        self.length, self.buckets, self.words = length, buckets, words
+    def __init__(self, rows: pa.Table, length: int, words: bool = False):
+        self.length, self.words = length, words
         self.period, cover = difference_cover(length // 2)
         self.window = length - self.period + 1
         batches = rows.combine_chunks().to_batches()
@@ -150,15 +200,14 @@ class Part:
         return tb.mix((sums[at + length] - sums[at]) * tb.powers(len(sums))[1][at])
 
     def learn(self, answers: pa.Table, step: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The answers to this part's list of keys, in its order."""
-        rows = answers.filter(pa.compute.equal(answers.column("step"), step)).sort_by("bucket")
-        sizes = np.diff(bucket_bounds(keys, self.buckets))
-        sizes = sizes[sizes > 0]
-        both = []
-        for name in ("elsewhere", "earlier"):
-            bits = [np.unpackbits(np.frombuffer(x.as_py(), np.uint8), count=n) for x, n in zip(rows.column(name), sizes, strict=True)]
-            both.append(np.concatenate([np.zeros(0, np.uint8), *bits]).astype(bool))
-        return both[0], both[1]
+        """Which of this part's keys another part has too, and which an earlier one has."""
+        elsewhere, earlier = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
+        rows = answers.filter(pa.compute.equal(answers.column("step"), step))
+        for held, bits in zip(rows.column("keys"), rows.column("earlier"), strict=True):
+            at = np.searchsorted(keys, unpack(held.as_py()))
+            elsewhere[at] = True
+            earlier[at] = np.unpackbits(np.frombuffer(bits.as_py(), np.uint8), count=len(at))
+        return elsewhere, earlier
 
     def candidates(self, answers: pa.Table) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each piece: which texts have a whole copy, and the suffixes near a sampled tie with their fingerprints."""
@@ -234,25 +283,22 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, part_bytes: int = PART_B
     character of several bytes, the digest covers the bytes that are left and kept_text leaves them out.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = size // part_bytes + 1
-    held = (docs.select(F.col("doc_id").cast("long").alias("row"), "text")
-            .withColumn("part", F.pmod(F.xxhash64("row", F.octet_length("text")), F.lit(parts)))
-            .repartition(int(parts), "part"))
-    by_part = held.groupBy("part")
+    parts, buckets = size // part_bytes + 1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_part = (docs.select(F.col("doc_id").cast("long").alias("row"), "text")
+               .withColumn("part", F.pmod(F.xxhash64("row", F.octet_length("text")), F.lit(parts)).cast("long")).groupBy("part"))
     number = lambda rows: rows.column("part")[0].as_py()
 
     def first(rows: pa.Table) -> pa.Table:
-        return ask(number(rows), 1, Part(rows, length, parts, words).samples, parts)
+        return ask(number(rows), Part(rows, length, words).samples, buckets)
 
     def second(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        keys = [k for _, _, k in Part(rows, length, parts, words).candidates(answers)]
-        return ask(number(rows), 2, np.unique(np.concatenate(keys)), parts)
+        keys = [k for _, _, k in Part(rows, length, words).candidates(answers)]
+        return ask(number(rows), np.unique(np.concatenate(keys)), buckets)
 
-    sampled = by_part.applyInArrow(first, _ASKED).groupBy("bucket").applyInArrow(compare, _ANSWERED)
-    ranked = (by_part.cogroup(sampled.groupBy("part")).applyInArrow(second, _ASKED)
-              .groupBy("bucket").applyInArrow(compare, _ANSWERED))
+    sampled = compare(by_part.applyInArrow(first, _ASKED), 1, buckets)
+    ranked = compare(by_part.cogroup(sampled.groupBy("part")).applyInArrow(second, _ASKED), 2, buckets)
     found = by_part.cogroup(sampled.unionByName(ranked).groupBy("part")).applyInArrow(
-        lambda rows, answers: report(Part(rows, length, parts, words), answers, texts),
+        lambda rows, answers: report(Part(rows, length, words), answers, texts),
         "row long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
     found = found.withColumnRenamed("row", "doc_id")
     return found if texts else found.drop("kept_text")

@@ -5,10 +5,13 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from starfold.llm import hidden_states, token_edits
+from starfold.llm import repeated_passages as passages
 from starfold.llm.benchmark_leaks import find_leaks
 from starfold.llm.groups import linked_groups
 from starfold.llm.license_spans import find_licenses, license_report
@@ -96,6 +99,23 @@ def test_repeated_passages_match_a_plain_search(spark):
         assert kept[r.doc_id] in (None if not gone and not b else left.decode("utf-8", "ignore"), left.decode("utf-8", "ignore"))
 
 
+def test_ties_are_found_across_batches_and_rows_follow_the_parts(monkeypatch):
+    """Any cut into batches gives the same ties; a part sends at most one row for each bucket, however many parts there are."""
+    monkeypatch.setattr(passages, "CHUNK_KEYS", 5)
+    rng = np.random.default_rng(3)
+    own = {part: np.unique(rng.integers(0, 60, 25).astype(np.uint64) << np.uint64(58)) + np.uint64(part % 2) for part in range(6)}
+    asked = [passages.ask(part, keys, 4) for part, keys in own.items()]
+    assert all(t.num_rows <= 4 for t in asked)
+    rows = pa.Table.from_batches(passages.unpacked(b for t in asked for b in t.to_batches())).sort_by([("key", "ascending"), ("part", "ascending")])
+    for size in (1, 3, 1000):
+        got = {}
+        for batch in passages.ties(rows.combine_chunks().to_batches(max_chunksize=size), 1):
+            for r in batch.to_pylist():
+                bits = np.unpackbits(np.frombuffer(r["earlier"], np.uint8))
+                got |= {(r["part"], int(k)): bool(b) for k, b in zip(passages.unpack(r["keys"]), bits)}
+        assert got == {(p, int(k)): any(k in own[q] for q in range(p)) for p in own for k in own[p] if any(k in own[q] for q in own if q != p)}
+
+
 @pytest.mark.parametrize("most", [7, 20, 200])
 def test_any_two_positions_meet_on_the_cover(most):
     period, cover = difference_cover(most)
