@@ -295,7 +295,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, part_bytes: int = PART_B
         keys = [k for _, _, k in Part(rows, length, words).candidates(answers)]
         return ask(number(rows), np.unique(np.concatenate(keys)), buckets)
 
-    sampled = compare(by_part.applyInArrow(first, _ASKED), 1, buckets)
+    sampled = compare(by_part.applyInArrow(first, _ASKED), 1, buckets).repartition("part")  # one shuffle serves both later steps
     ranked = compare(by_part.cogroup(sampled.groupBy("part")).applyInArrow(second, _ASKED), 2, buckets)
     found = by_part.cogroup(sampled.unionByName(ranked).groupBy("part")).applyInArrow(
         lambda rows, answers: report(Part(rows, length, words), answers, texts),
