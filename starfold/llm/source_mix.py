@@ -8,6 +8,9 @@ documents, starting over when they run out. Blocks are of even length, so that a
 
 Ranks and running word counts over a large source are built in two steps: totals of small parts, then places
 inside each part. No task ever holds a whole source.
+
+The schedule is unfolded from a few rows, so Spark takes it for small until it is built. Joins between tables that grow
+with the texts are therefore marked as merge joins: left alone, Spark would send a whole schedule through its driver.
 """
 
 from __future__ import annotations
@@ -57,7 +60,7 @@ def running(rows: DataFrame, group: str, part: str, order: list[str], value: Col
     parts = parts.select(group, part, F.coalesce(F.sum("_sum").over(ahead), F.lit(0)).alias("_ahead"))
     inside = Window.partitionBy(group, part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (rows.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0)))
-            .join(parts, [group, part])
+            .join(parts.hint("merge"), [group, part])
             .withColumn(name, (F.col("_inside") + F.col("_ahead")).cast("long")).drop("_inside", "_ahead"))
 
 
@@ -114,7 +117,7 @@ def take(placed_docs: DataFrame, schedule: DataFrame, block: int = BLOCK_WORDS)
     given = placed_docs.withColumn("cell", cells(F.col("start"), F.col("start") + F.col("size")))
     first = F.greatest("a", "start", F.col("cell") * block)
     last = F.least("b", F.col("start") + F.col("size"), (F.col("cell") + 1) * block)
-    return (asked.join(given.select("key", "start", "size", "cell"), ["key", "cell"])
+    return (asked.join(given.select("key", "start", "size", "cell").hint("merge"), ["key", "cell"])
             .select("slot", "round", "key", "start", (first - F.col("start")).alias("first_word"), (last - first).alias("words"))
             .where("words > 0"))
 
@@ -139,13 +142,13 @@ class Mix:
         A slot takes ``words`` words of a document from ``first_word`` on. ``round`` counts how often the source had been
         used up before, ``place`` the source's words ahead of these.
         """
-        return (self.taken.join(self.placed.select("key", "start", "doc_id", "source"), ["key", "start"])
+        return (self.taken.join(self.placed.select("key", "start", "doc_id", "source").hint("merge"), ["key", "start"])
                 .select("slot", "round", (F.col("start") + F.col("first_word")).alias("place"), "doc_id", "source", "first_word", "words"))
 
     def report(self) -> DataFrame:
         taken = self.taken.groupBy("key", "start").agg(F.sum("words").alias("taken"))
         nothing = F.lit(0).cast("long")
-        used = self.placed.select("key", "doc_id", "size", "start").join(taken, ["key", "start"], "left").drop("start")
+        used = self.placed.select("key", "doc_id", "size", "start").join(taken.hint("merge"), ["key", "start"], "left").drop("start")
         whole = used.unionByName(self.sizes.where("size = 0").select("key", "doc_id", "size", nothing.alias("taken")))
         return (whole.join(self.goals.drop("source"), "key")
                 .select("doc_id", "size", "source_size", "target", F.coalesce("taken", nothing).alias("taken")))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 from collections import Counter
 
 import duckdb
@@ -48,3 +49,10 @@ def assert_same(spark_df, duck_result, name=""):
         only_d = list((d - s).items())[:5]
         raise AssertionError(f"{name}: {sum(s.values())} vs {sum(d.values())} rows; "
                              f"spark only {only_s}; duckdb only {only_d}")
+
+
+def broadcast_keys(frame):
+    """The keys of every join that sent one side to all tasks when the frame was run."""
+    frame.collect()
+    plan = frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"BroadcastHashJoin \[(.*?)\]", plan)]

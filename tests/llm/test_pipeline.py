@@ -1,6 +1,7 @@
 """The corpus pipeline from the documents table to the mix."""
 
 import corpus_pipeline as pipeline
+from tests.frames import broadcast_keys
 
 
 def test_stages_keep_columns_and_shrink(spark, data_root):
@@ -18,6 +19,11 @@ def test_run_returns_the_mix(spark, data_root):
     assert rows and all(0 <= r.taken <= 3 * r.size for r in rows)
 
 
+def test_mixing_sends_nothing_but_sources_to_every_task(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"w{i} " * 300, "ab"[i % 2]) for i in range(30)], "doc_id long, text string, source string")
+    assert set(broadcast_keys(pipeline.mix_sources(spark, docs, str(tmp_path)))) <= {"key"}
+
+
 def test_repeated_rows_and_missing_ids(spark, tmp_path):
     """Made-up rows: one given twice, one id with two texts, a leak without an id."""
     words = [f"w{i}" for i in range(400)]
