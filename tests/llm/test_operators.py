@@ -21,6 +21,7 @@ from starfold.llm.repeated_passages import difference_cover, drop_repeats, find_
 from starfold.llm.site_quality import judge_quality
 from starfold.llm.source_mix import Mix, golden_grid, mix, slot_at
 from starfold.llm.url_lists import Rule, canonical, judge_urls
+from tests.frames import broadcast_keys
 
 #: Columns beyond those needed, some with names that the operators use themselves.
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id long, part string, rules string"
@@ -190,6 +191,13 @@ def test_small_sources_meet_their_targets(spark):
     assert {r.taken for r in rows if r.size == 40} == {120}
 
 
+def test_no_schedule_of_a_mix_is_broadcast(spark):
+    """Only the table of sources may go to every task whole: schedule and documents grow with the texts."""
+    plan = Mix(table(spark, [(i, prose(i, 90)) for i in range(40)], {i: f"s{i % 3}" for i in range(40)}), block=16)
+    assert set(broadcast_keys(plan.report())) <= {"key"}
+    assert broadcast_keys(plan.sequence()) == []
+
+
 def test_every_stretch_of_the_mix_has_the_target_proportions(spark):
     """Read in order, the sequence gives each source its share early and late, and whole documents in each round."""
     sizes = {i: 20 + i * 37 % 400 for i in range(240)}
