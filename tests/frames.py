@@ -56,3 +56,18 @@ def broadcast_keys(frame):
     frame.collect()
     plan = frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"BroadcastHashJoin \[(.*?)\]", plan)]
+
+
+def shuffled_rows(frame):
+    """How many rows all shuffles of the frame's plan wrote when it was run."""
+    frame.collect()
+
+    def rows(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return rows(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return rows(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(rows(node.children().apply(i)) for i in range(node.children().size()))
+    return rows(frame._jdf.queryExecution().executedPlan())
