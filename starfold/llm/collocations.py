@@ -1,9 +1,10 @@
 """Collocations: word sequences that occur more often than their parts would by chance.
 
-Phrases are counted in two passes. The first counts words and, by fingerprint, pairs of words. A phrase can only be
-frequent if every pair in it is, so the second pass counts the text of those phrases alone whose pairs all pass a
-small filter of frequent pairs. The filter has a bounded size; where it is too full, more phrases are counted, and
-the result stays the same.
+Words are counted by text, and pairs of words by fingerprint, as numbers are much cheaper to sum up than texts. A
+phrase can only be frequent if everything in it is. So of three words in a row only those are counted, again by
+fingerprint, whose pairs both pass a small filter of frequent pairs, and the last pass counts the text of phrases
+whose pairs and triples all pass. The larger the corpus, the more pairs are frequent, but few of their chains are. The
+filters have a bounded size; where one is too full, more phrases are counted, and the result stays the same.
 
 The count streams are then merged in step. One copy of the phrases is in the order of their first parts, one in that
 of their last parts, and each is merged with the sorted counts. That gives the left and right counts of every cut,
@@ -26,12 +27,14 @@ from starfold.llm.textbytes import Words, mix, pieces, powers, prefix_sums, text
 from starfold.session import new_work_dir
 
 UNKNOWN = "und"
-#: Texts are counted in pieces of about this many bytes; larger pieces send fewer rows.
-COUNTED_BYTES = 4 << 20
-#: Bits of the filter per frequent pair, and its bits at most (16 MB).
-BITS_PER_PAIR = 64
+#: Texts are counted in pieces of about this many bytes; larger pieces send fewer rows and take more memory.
+COUNTED_BYTES = 2 << 20
+#: Bits of a filter per frequent pair or triple, and its bits at most (16 MB).
+BITS_PER_VALUE = 64
 MOST_BITS = 1 << 27
 
+Filter = Callable[[np.ndarray], np.ndarray]
+
 BREAKS = np.zeros(256, bool)
 BREAKS[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
 IN_WORD = ~BREAKS
@@ -46,7 +49,7 @@ def spelling_fingerprints(spellings: pa.Array) -> np.ndarray:
 
 
 class Phrases:
-    """The words of a piece of texts as numbers, with the pairs that stand together."""
+    """The words of a piece of texts as numbers, with those that stand together."""
 
     def __init__(self, piece: pa.RecordBatch):
         data, offsets = text_bytes(piece.column("text"))
@@ -65,14 +68,25 @@ class Phrases:
         self.joined = np.zeros(len(row), bool)
         self.joined[:-1] = (row[1:] == row[:-1]) & (part[1:] == part[:-1])
         names = [int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "little") for x in self.langs.to_pylist()]
-        word = spelling_fingerprints(self.spellings)[self.codes]
-        self.pairs = np.zeros(len(row), np.uint64)
-        if len(row):
-            factors = mix(np.arange(1, 3, dtype=np.uint64)) | np.uint64(1)
-            self.pairs[:-1] = mix(word[:-1] * factors[0] + word[1:] * factors[1] + np.array(names, np.uint64)[self.lang[:-1]])
+        self.lang_values = np.array(names, np.uint64)
+        self.word_values = spelling_fingerprints(self.spellings)
+
+    def fingerprints(self, at: np.ndarray, length: int) -> np.ndarray:
+        """One 64-bit value for each phrase of ``length`` words that begins at one of these places."""
+        factors = mix(np.arange(1, length + 1, dtype=np.uint64)) | np.uint64(1)
+        whole = self.lang_values[self.lang[at]]
+        for i in range(length):
+            whole += self.word_values[self.codes[at + i]] * factors[i]
+        return mix(whole)
+
+    def frequent_pairs(self, frequent: Filter) -> np.ndarray:
+        """For each word, whether it and the next one form a pair that passes the filter."""
+        passed, at = np.zeros(len(self.codes), bool), np.flatnonzero(self.joined)
+        passed[at] = frequent(self.fingerprints(at, 2))
+        return passed
 
     def counted(self, runs: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each length, one place of every phrase and how often it occurs; ``runs`` has the joined pairs from each word."""
+        """For each length, one place of every phrase and how often it occurs; from a word on, ``runs`` more belong to phrases."""
         at, size = np.arange(len(self.codes)), max(1, len(self.spellings))
         ids = self.lang
         for length in range(1, longest + 1):
@@ -88,68 +102,94 @@ class Phrases:
         return pc.binary_join_element_wise(*parts, " ") if length > 1 else parts[0]
 
 
-def rows(lang: pa.Array, phrase: pa.Array, pair: pa.Array, n: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([lang.cast(pa.string()), phrase, pair, pa.array(n.astype(np.int64))], ["lang", "phrase", "pair", "n"])
+def phrase_counts(p: Phrases, at: np.ndarray, length: int, n: np.ndarray) -> pa.RecordBatch:
+    lang = p.langs.take(pa.array(p.lang[at])).cast(pa.string())
+    return pa.RecordBatch.from_arrays([lang, p.text(at, length), pa.array(n.astype(np.int64))], ["lang", "phrase", "n"])
+
 
+def value_counts(values: np.ndarray) -> pa.RecordBatch:
+    value, n = np.unique(values, return_counts=True)
+    return pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(n.astype(np.int64))], ["value", "n"])
 
-def words_and_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of single words, of all words of a language (the phrase '') and of pairs by fingerprint."""
+
+def single_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of single words and of all words of a language (the phrase '')."""
     for batch in batches:
         for piece in pieces(batch, limit=COUNTED_BYTES):
             p = Phrases(piece)
             for _, at, n in p.counted(np.zeros(len(p.codes), np.int8), 1):
-                yield rows(p.langs.take(pa.array(p.lang[at])), p.text(at, 1), pa.nulls(len(at), pa.int64()), n)
-            total = np.bincount(p.lang, minlength=len(p.langs))
-            yield rows(p.langs, pa.array([""] * len(total), pa.string()), pa.nulls(len(total), pa.int64()), total)
-            pair, n = np.unique(p.pairs[p.joined], return_counts=True)
-            none = pa.nulls(len(pair), pa.string())
-            yield rows(none, none, pa.array(pair.view(np.int64)), n)
+                yield phrase_counts(p, at, 1, n)
+            total = np.bincount(p.lang, minlength=len(p.langs)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([p.langs.cast(pa.string()), pa.array([""] * len(total), pa.string()), pa.array(total)],
+                                             ["lang", "phrase", "n"])
+
+
+def word_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts, by fingerprint, of two words in a row."""
+    for batch in batches:
+        for piece in pieces(batch, limit=COUNTED_BYTES):
+            p = Phrases(piece)
+            yield value_counts(p.fingerprints(np.flatnonzero(p.joined), 2))
 
 
-def long_phrases(batches: Iterable[pa.RecordBatch], frequent: Callable[[np.ndarray], np.ndarray], longest: int) -> Iterator[pa.RecordBatch]:
-    """Counts of phrases of two words and more whose pairs all pass the filter."""
+def word_triples(batches: Iterable[pa.RecordBatch], pairs: Filter) -> Iterator[pa.RecordBatch]:
+    """Counts, by fingerprint, of three words in a row whose pairs both pass the filter."""
     for batch in batches:
         for piece in pieces(batch, limit=COUNTED_BYTES):
             p = Phrases(piece)
-            passed = p.joined & frequent(p.pairs)
-            runs, chain = np.zeros(len(passed) + 1, np.int8), passed.copy()
-            for step in range(1, longest):
-                runs[:-1] += chain
+            passed = p.frequent_pairs(pairs)
+            yield value_counts(p.fingerprints(np.flatnonzero(passed[:-1] & passed[1:]), 3))
+
+
+def long_phrases(batches: Iterable[pa.RecordBatch], pairs: Filter, triples: Filter, longest: int) -> Iterator[pa.RecordBatch]:
+    """Counts of phrases of two words and more whose pairs and triples all pass the filters."""
+    for batch in batches:
+        for piece in pieces(batch, limit=COUNTED_BYTES):
+            p = Phrases(piece)
+            pair = p.frequent_pairs(pairs)
+            passed, at = np.zeros(len(pair), bool), np.flatnonzero(pair[:-1] & pair[1:])
+            passed[at] = triples(p.fingerprints(at, 3))
+            runs, chain = pair.astype(np.int8), passed.copy()
+            for step in range(1, longest - 1):
+                runs += chain
                 chain[:-step] &= passed[step:]
                 chain[-step:] = False
             for length, at, n in p.counted(runs, longest):
                 if length > 1:
-                    yield rows(p.langs.take(pa.array(p.lang[at])), p.text(at, length), pa.nulls(len(at), pa.int64()), n)
+                    yield phrase_counts(p, at, length, n)
 
 
-def pair_filter(pairs: DataFrame) -> np.ndarray:
-    """One bit for each frequent pair, in 64-bit words; at most ``MOST_BITS`` whatever their number."""
-    bits = 1 << min(MOST_BITS.bit_length() - 1, max(16, (pairs.count() * BITS_PER_PAIR).bit_length()))
-    place = F.col("pair").bitwiseAND(bits - 1)
+def filter_of(values: DataFrame) -> Filter:
+    """Tells which fingerprints may be among ``values``: one bit for each, at most ``MOST_BITS`` whatever their number."""
+    bits = 1 << min(MOST_BITS.bit_length() - 1, max(16, (values.count() * BITS_PER_VALUE).bit_length()))
+    place = F.col("value").bitwiseAND(bits - 1)
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
-    set_ = pairs.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    set_ = values.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
     held = np.zeros(bits // 64, np.uint64)
     held[set_.column("at").to_numpy()] = set_.column("bits").to_numpy().view(np.uint64)
-    return held
+    sent = values.sparkSession.sparkContext.broadcast(held)
+
+    def passes(asked: np.ndarray) -> np.ndarray:
+        at = asked & np.uint64(64 * len(sent.value) - 1)
+        return (sent.value[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
+    return passes
 
 
 def count_phrases(docs: DataFrame, fewest: int, longest: int) -> DataFrame:
     """(lang, phrase, n) of every phrase of up to ``longest`` words with n >= ``fewest``; '' has all words of a language."""
     work = new_work_dir(docs.sparkSession, "phrases")
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
-    kind = "lang string, phrase string, pair long, n long"
-    first = texts.mapInArrow(words_and_pairs, kind).groupBy("lang", "phrase", "pair").agg(F.sum("n").alias("n"))
-    first = written(first.where((F.col("n") >= fewest) | (F.col("phrase") == "")), f"{work}/words")
-    held = docs.sparkSession.sparkContext.broadcast(pair_filter(first.where("pair is not null")))
-
-    def frequent(pairs: np.ndarray) -> np.ndarray:
-        place = pairs & np.uint64(64 * len(held.value) - 1)
-        return (held.value[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-    more = (texts.mapInArrow(lambda b: long_phrases(b, frequent, longest), kind)
-            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= fewest))
-    words = first.where("phrase is not null").select("lang", "phrase", "n")
-    return words.unionByName(written(more, f"{work}/phrases"))
+    by_text, by_value = "lang string, phrase string, n long", "value long, n long"
+
+    def summed(counts: DataFrame, name: str) -> DataFrame:
+        keys = [c for c in counts.columns if c != "n"]
+        enough = (F.col("n") >= fewest) | (F.col("phrase") == "") if "phrase" in keys else F.col("n") >= fewest
+        return written(counts.groupBy(*keys).agg(F.sum("n").alias("n")).where(enough), f"{work}/{name}")
+
+    words = summed(texts.mapInArrow(single_words, by_text), "words")
+    pairs = filter_of(summed(texts.mapInArrow(word_pairs, by_value), "pairs"))
+    triples = filter_of(summed(texts.mapInArrow(lambda b: word_triples(b, pairs), by_value), "triples"))
+    return words.unionByName(summed(texts.mapInArrow(lambda b: long_phrases(b, pairs, triples, longest), by_text), "phrases"))
 
 
 def cut_counts(counts: DataFrame) -> DataFrame:

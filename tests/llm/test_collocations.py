@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from starfold.llm import collocations as C
@@ -63,3 +65,16 @@ def test_scores_stay_exact_beyond_64_bits(spark):
     counts = spark.createDataFrame([("en", "a b", big), ("en", "a", big + 1), ("en", "b", big + 3), ("en", "", 10**15)], "lang string, phrase string, n long")
     row = C.score_cuts(C.cut_counts(counts), counts).select("cut.score").first()
     assert row.score == 1000 * big * 10**15 // ((big + 1) * (big + 3))
+
+
+def test_spells_out_only_chains_of_frequent_triples():
+    """Pairs grow frequent with the corpus; a longer phrase costs text only if all its triples are frequent too."""
+    def passing(*wanted):
+        phrases = C.Phrases(pa.record_batch({"lang": ["en"] * len(wanted), "text": list(wanted)}))
+        values = phrases.fingerprints(np.flatnonzero(phrases.joined[:-1] & phrases.joined[1:]), 3)
+        return lambda asked: np.isin(asked, values)
+
+    texts = pa.record_batch({"lang": ["en"], "text": ["a b c d e f, a b c"]})
+    found = C.long_phrases([texts], lambda asked: np.ones(len(asked), bool), passing("a b c", "b c d", "d e f"), 5)
+    counted = dict(pair for batch in found for pair in zip(batch["phrase"].to_pylist(), batch["n"].to_pylist(), strict=True))
+    assert counted == {"a b": 2, "b c": 2, "c d": 1, "d e": 1, "e f": 1, "a b c": 2, "b c d": 1, "d e f": 1, "a b c d": 1}
