@@ -18,6 +18,8 @@ from starfold.session import new_work_dir
 #: Width of the first cubes in earth radii: about 64 metres.
 FIRST_WIDTH = 1e-5
 GROWTH = 8
+#: Places that one task looks up, at most about; each counts once for every cube around it.
+TASK_ROWS = 500_000
 
 
 def nearest_other(places: DataFrame) -> DataFrame:
@@ -25,7 +27,7 @@ def nearest_other(places: DataFrame) -> DataFrame:
 
     Of equally near places the one with the smallest id is taken.
     """
-    work = new_work_dir(places.sparkSession, "nearest")
+    spark, work = places.sparkSession, new_work_dir(places.sparkSession, "nearest")
     pole, dateline = F.abs("latitude") == 90, F.col("longitude") == 180
     lon = F.when(pole, 0.0).when(dateline, -180.0).otherwise(F.col("longitude"))
     places = kept(places.select("group", "id", (F.col("latitude") + 0.0).alias("lat"), (lon + 0.0).alias("lon")), f"{work}/places")
@@ -45,11 +47,14 @@ def nearest_other(places: DataFrame) -> DataFrame:
     while not left.isEmpty():
         cube = [F.floor(F.col(c) / width) for c in "xyz"]
         near = [F.explode(F.sequence(c - 1, c + 1)) for c in cube]
-        asked = left.select("*", near[0].alias("cx")).select("*", near[1].alias("cy")).select("*", near[2].alias("cz"))
+        asked = (left.select("group", "id", "lat", "lon", "y", "z", near[0].alias("cx")).select("*", near[1].alias("cy"))
+                 .select("group", "id", "lat", "lon", "cx", "cy", near[2].alias("cz")))
         held = points.select("group", F.col("id").alias("other"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"),
                              *[c.alias(f"c{axis}") for c, axis in zip(cube, "xyz", strict=True)])
         distance = haversine_km(F.col("lat"), F.col("lon"), F.col("lat2"), F.col("lon2"))
-        best = (asked.join(held, ["group", "cx", "cy", "cz"]).where("id != other")
+        cell = ["group", "cx", "cy", "cz"]
+        tasks = max(spark.sparkContext.defaultParallelism, -(-27 * left.count() // TASK_ROWS))
+        best = (asked.repartition(tasks, *cell).join(held.repartition(tasks, *cell).hint("merge"), cell).where("id != other")
                 .groupBy("group", "id").agg(F.min(F.struct(distance.alias("distance_km"), "other")).alias("best")))
         # straight through the sphere, the distance is less than along it
         sure = F.lit(True) if width > 2 else 2 * F.sin(F.col("best.distance_km") / (2 * EARTH_RADIUS_KM)) <= width

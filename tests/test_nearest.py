@@ -5,7 +5,9 @@ import random
 
 import pytest
 
+from starfold.operators import nearest
 from starfold.operators.nearest import nearest_other
+from tests.frames import broadcast_keys
 
 
 def km(a, b):
@@ -41,3 +43,11 @@ def test_matches_all_distances(spark):
 
 def test_no_places(spark):
     assert nearest_other(spark.createDataFrame([], "group string, id string, latitude double, longitude double")).collect() == []
+
+
+def test_no_task_holds_all_places(spark, monkeypatch):
+    joined, keep = [], nearest.kept
+    monkeypatch.setattr(nearest, "kept", lambda rows, path: joined.extend(broadcast_keys(rows)) or keep(rows, path))
+    rows = [("cafes", f"cafe-{i}", float(i), 0.0) for i in range(3)]
+    assert nearest_other(spark.createDataFrame(rows, "group string, id string, latitude double, longitude double")).count() == 3
+    assert not [keys for keys in joined if "cx" in keys]
