@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from starfold.session import checkpoint_root
 
 HELD_OUT = r"^[A-H]"
+#: Reviews that one task learns from, at most about.
+TASK_ROWS = 20_000
 
 
 def is_held_out(review_id: Column) -> Column:
@@ -37,9 +39,9 @@ def rated(facts: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ text -> sentiment
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when they arrive in fewer partitions (a small input file)."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    """Spread rows over every core, and over more tasks the more rows there are, when they arrive in fewer partitions."""
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // TASK_ROWS))
+    return df.repartition(tasks) if df.rdd.getNumPartitions() < tasks else df
 
 
 def text_features(num_features: int) -> PipelineModel:

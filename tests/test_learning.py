@@ -55,3 +55,7 @@ def test_dense_index_is_a_bijection(spark):
     out = learning.dense_index(df, "user_id", buckets=8).collect()
     assert sorted(r.user_id_ix for r in out) == list(range(37))
     assert len({r.user_id for r in out}) == 37
+
+
+def test_more_reviews_are_learned_from_in_more_tasks(spark):
+    assert learning.spread(spark.range(0, 1_000_000, 1, 1)).rdd.getNumPartitions() == 50
