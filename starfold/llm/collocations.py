@@ -1,10 +1,15 @@
 """Collocations: word sequences that occur more often than their parts would by chance.
 
-Words are counted by text, and pairs of words by fingerprint, as numbers are much cheaper to sum up than texts. A
-phrase can only be frequent if everything in it is. So of three words in a row only those are counted, again by
-fingerprint, whose pairs both pass a small filter of frequent pairs, and the last pass counts the text of phrases
-whose pairs and triples all pass. The larger the corpus, the more pairs are frequent, but few of their chains are. The
-filters have a bounded size; where one is too full, more phrases are counted, and the result stays the same.
+Words are counted by text. A phrase can only be frequent if its words are, so the frequent words get numbers. From each
+place in the texts one row goes out: the chain of numbers of the words from there on, as far as a phrase may reach. Once
+the chains are sorted, those that begin with the same phrase stand together, which gives the count of phrases of every
+length. The rows grow with the text, whatever share of its phrases is frequent. Only frequent phrases are spelled out.
+A word's number is looked up by its 64-bit fingerprint.
+
+Every task holds the numbers. If a corpus has too many frequent words for that, phrases are counted by text instead,
+after two passes that count pairs and triples by fingerprint. Of three words in a row only those are counted whose pairs
+both pass a small filter of frequent pairs, and of longer phrases those whose pairs and triples all pass. The filters
+have a bounded size; where one is too full, more phrases are counted, and the result stays the same.
 
 The count streams are then merged in step. One copy of the phrases is in the order of their first parts, one in that
 of their last parts, and each is merged with the sorted counts. That gives the left and right counts of every cut,
@@ -32,6 +37,8 @@ COUNTED_BYTES = 2 << 20
 #: Bits of a filter per frequent pair or triple, and its bits at most (16 MB).
 BITS_PER_VALUE = 64
 MOST_BITS = 1 << 27
+#: A chain packs three numbers of words, of so many bits each, into one column.
+NUMBER_BITS, IN_COLUMN = 21, 3
 
 Filter = Callable[[np.ndarray], np.ndarray]
 
@@ -159,6 +166,103 @@ def long_phrases(batches: Iterable[pa.RecordBatch], pairs: Filter, triples: Filt
                     yield phrase_counts(p, at, length, n)
 
 
+def numbers_of(words: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """Gives fingerprints of single words their numbers, from 1 on; a word that is not among ``words`` has 0."""
+    def values(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Phrases(batch).fingerprints(np.arange(batch.num_rows), 1)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["value"])
+
+    found = words.mapInArrow(values, "value long").toArrow().column("value").to_numpy().view(np.uint64)
+    sent = words.sparkSession.sparkContext.broadcast(np.concatenate([np.zeros(1, np.uint64), np.sort(found)]))
+
+    def number(asked: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(sent.value, asked, "right") - 1
+        return np.where(sent.value[at] == asked, at, 0)
+    return number
+
+
+def chain_columns(longest: int) -> list[str]:
+    return [f"words_{i}" for i in range(-(-longest // IN_COLUMN))]
+
+
+def slot(length: int) -> tuple[int, int]:
+    """Which column has the last number of a chain of this length, and how many bits come after it."""
+    column, before = divmod(length - 1, IN_COLUMN)
+    return column, NUMBER_BITS * (IN_COLUMN - 1 - before)
+
+
+def runs_of(columns: list[np.ndarray]) -> np.ndarray:
+    """Where rows begin that differ from the one before."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return np.flatnonzero(new)
+
+
+def word_chains(batches: Iterable[pa.RecordBatch], number: Callable[[np.ndarray], np.ndarray], longest: int) -> Iterator[pa.RecordBatch]:
+    """From each place on, the numbers of up to ``longest`` frequent words in a row, two at least, and how often a piece has them."""
+    names = chain_columns(longest)
+    for batch in batches:
+        for piece in pieces(batch, limit=COUNTED_BYTES):
+            p = Phrases(piece)
+            size = len(p.codes)
+            numbers, joined = np.zeros(size + longest, np.int64), np.zeros(size + longest, bool)
+            numbers[:size], joined[:size] = number(p.fingerprints(np.arange(size), 1)), p.joined
+            at = np.flatnonzero(joined[:-1] & (numbers[:-1] > 0) & (numbers[1:] > 0))
+            if not len(at):
+                continue
+            columns, goes_on = [np.zeros(len(at), np.int64) for _ in names], np.ones(len(at), bool)
+            for length in range(1, longest + 1):
+                here = numbers[at + length - 1]
+                if length > 2:
+                    goes_on &= joined[at + length - 2] & (here > 0)
+                column, bits = slot(length)
+                columns[column] |= np.where(goes_on, here, 0) << bits
+            order = np.lexsort(columns[::-1])
+            columns = [c[order] for c in columns]
+            first = runs_of(columns)
+            yield pa.RecordBatch.from_arrays([*[pa.array(c[first]) for c in columns], pa.array(np.diff(first, append=len(at)))], [*names, "n"])
+
+
+def chain_beginnings(batches: Iterable[pa.RecordBatch], fewest: int, longest: int) -> Iterator[pa.RecordBatch]:
+    """From sorted chains, the frequent phrases that they begin with.
+
+    The first and the last phrase of a batch may go on in the next one, so their counts are handed on even if small.
+    """
+    names = chain_columns(longest)
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        chains, n, found = [batch.column(c).to_numpy() for c in names], batch.column("n").to_numpy(), []
+        for length in range(2, longest + 1):
+            column, bits = slot(length)
+            begun = [*chains[:column], chains[column] >> bits << bits]
+            first = runs_of(begun)
+            total = np.add.reduceat(n, first)
+            enough = total >= fewest
+            enough[[0, -1]] = True
+            enough &= (begun[column][first] >> bits) % (1 << NUMBER_BITS) > 0
+            rest = [np.zeros(enough.sum(), np.int64)] * (len(names) - column - 1)
+            found.append([*[c[first][enough] for c in begun], *rest, total[enough]])
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], [*names, "n"])
+
+
+def spelled_out(chains: DataFrame, words: DataFrame, number: Callable[[np.ndarray], np.ndarray], longest: int) -> DataFrame:
+    """The text of each chain of numbers."""
+    def numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = number(Phrases(batch).fingerprints(np.arange(batch.num_rows), 1))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], ["lang", "text", "number"])
+
+    names = chain_columns(longest)
+    places = [slot(length) for length in range(1, longest + 1)]
+    numbers = F.array(*[F.shiftright(names[column], bits).bitwiseAND((1 << NUMBER_BITS) - 1) for column, bits in places])
+    return (chains.select("*", F.posexplode(numbers).alias("at", "number")).where("number > 0")
+            .join(words.mapInArrow(numbered, "lang string, text string, number long"), "number")
+            .groupBy(*names, "n", "lang").agg(F.array_sort(F.collect_list(F.struct("at", "text"))).alias("words"))
+            .select("lang", F.array_join("words.text", " ").alias("phrase"), "n"))
+
+
 def filter_of(values: DataFrame) -> Filter:
     """Tells which fingerprints may be among ``values``: one bit for each, at most ``MOST_BITS`` whatever their number."""
     bits = 1 << min(MOST_BITS.bit_length() - 1, max(16, (values.count() * BITS_PER_VALUE).bit_length()))
@@ -187,6 +291,14 @@ def count_phrases(docs: DataFrame, fewest: int, longest: int) -> DataFrame:
         return written(counts.groupBy(*keys).agg(F.sum("n").alias("n")).where(enough), f"{work}/{name}")
 
     words = summed(texts.mapInArrow(single_words, by_text), "words")
+    frequent = words.where("phrase != ''").select("lang", F.col("phrase").alias("text"))
+    if frequent.count() < min(MOST_BITS // 64, 1 << NUMBER_BITS):
+        number, names = numbers_of(frequent), chain_columns(longest)
+        by_number = ", ".join(f"{c} long" for c in [*names, "n"])
+        chains = (texts.mapInArrow(lambda b: word_chains(b, number, longest), by_number)
+                  .repartition(F.shiftright(names[0], slot(2)[1])).sortWithinPartitions(*names))
+        found = summed(chains.mapInArrow(lambda b: chain_beginnings(b, fewest, longest), by_number), "chains")
+        return words.unionByName(written(spelled_out(found, frequent, number, longest), f"{work}/phrases"))
     pairs = filter_of(summed(texts.mapInArrow(word_pairs, by_value), "pairs"))
     triples = filter_of(summed(texts.mapInArrow(lambda b: word_triples(b, pairs), by_value), "triples"))
     return words.unionByName(summed(texts.mapInArrow(lambda b: long_phrases(b, pairs, triples, longest), by_text), "phrases"))

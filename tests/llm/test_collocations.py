@@ -78,3 +78,35 @@ def test_spells_out_only_chains_of_frequent_triples():
     found = C.long_phrases([texts], lambda asked: np.ones(len(asked), bool), passing("a b c", "b c d", "d e f"), 5)
     counted = dict(pair for batch in found for pair in zip(batch["phrase"].to_pylist(), batch["n"].to_pylist(), strict=True))
     assert counted == {"a b": 2, "b c": 2, "c d": 1, "d e": 1, "e f": 1, "a b c": 2, "b c d": 1, "d e f": 1, "a b c d": 1}
+
+
+def number_letters(text):
+    """Numbers words of one letter from 1 on, as if all of them were frequent."""
+    letters = sorted(set(text) - set(" ,"))
+    values = C.Phrases(pa.record_batch({"lang": ["en"] * len(letters), "text": letters})).fingerprints(np.arange(len(letters)), 1)
+    return lambda asked: (asked[:, None] == values) @ np.arange(1, len(letters) + 1)
+
+
+def test_a_place_sends_one_row_however_many_phrases_are_frequent():
+    text = "a b c d e f, a b c"
+    batch = pa.record_batch({"lang": ["en"], "text": [text]})
+    (sent,) = C.word_chains([batch], number_letters(text), 5)
+    chains = {}
+    for row in sent.to_pylist():
+        numbers = [(row[f"words_{i}"] >> bits) % (1 << C.NUMBER_BITS) for i, bits in map(C.slot, range(1, 6))]
+        chains["".join("-abcdef"[i] for i in numbers)] = row["n"]
+    assert chains == {"abcde": 1, "bcdef": 1, "cdef-": 1, "def--": 1, "ef---": 1, "abc--": 1, "bc---": 1}
+
+
+@pytest.mark.parametrize("size", [1, 3, 1000])
+def test_phrases_are_counted_across_batches(size):
+    text = "a b a b c a b, b a b a b a c c c a b"
+    chains = list(C.word_chains([pa.record_batch({"lang": ["en"], "text": [text]})], number_letters(text), 5))
+    got = Counter()
+    for found in C.chain_beginnings(pa.Table.from_batches(chains).to_batches(max_chunksize=size), 2, 5):
+        for row in found.to_pylist():
+            numbers = [(row[f"words_{i}"] >> bits) % (1 << C.NUMBER_BITS) for i, bits in map(C.slot, range(1, 6))]
+            got["".join("-abc"[i] for i in numbers).strip("-")] += row["n"]
+    pieces = [x.replace(" ", "") for x in text.split(",")]
+    wanted = Counter(x[i:i + k] for x in pieces for k in range(2, 6) for i in range(len(x) - k + 1))
+    assert {p: n for p, n in got.items() if n > 1} == {p: n for p, n in wanted.items() if n > 1}
