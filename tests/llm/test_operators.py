@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starfold.llm import hidden_states, token_edits
+from starfold.llm import hidden_states, jobs, token_edits
 from starfold.llm import repeated_passages as passages
 from starfold.llm.benchmark_leaks import find_leaks
 from starfold.llm.groups import linked_groups
@@ -100,6 +100,15 @@ def test_repeated_passages_match_a_plain_search(spark):
         assert kept[r.doc_id] in (None if not gone and not b else left.decode("utf-8", "ignore"), left.decode("utf-8", "ignore"))
 
 
+def test_repeated_passages_report_what_is_left(spark, tmp_path):
+    passage = prose(7, 90) + "."  # over 400 bytes
+    rows = [(1, f"First: {passage} One."), (2, f"{passage}"), (3, prose(4, 90)), (4, None), (5, f"{passage}Two.")]
+    table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in jobs.repeated_passages(spark, str(tmp_path)).collect()}
+    assert {i: r.kept_text for i, r in got.items()} == {i: (t or "").replace(passage, "") for i, t in rows}
+    assert all(hashlib.sha256(r.kept_text.encode()).hexdigest() == r.kept_sha256 for r in got.values())
+
+
 def test_ties_are_found_across_batches_and_rows_follow_the_parts(monkeypatch):
     """Any cut into batches gives the same ties; a part sends at most one row for each bucket, however many parts there are."""
     monkeypatch.setattr(passages, "CHUNK_KEYS", 5)
