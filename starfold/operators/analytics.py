category_keywords: split each review into words once

Symptom: category_keywords took 937 CPU seconds a GB and read the reviews four times, twice to split every text into words.
Evidence: Two stages of 27 and 30 task seconds wrote the same 4.87 million word counts; only one of them had a not-null filter on business_id, which the join with the categories adds, so Spark could not share the shuffle. Review totals took two more scans.
Fix: Join categories null-safely, which leaves the counts as they are, so that both uses read one shuffle. The total is the sum of the counts per business instead of a scan of its own.
Effect: at 1 GB of input CPU 1267 -> 915 s, shuffle 2.63 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 1.68 GB, longest task 59 -> 44 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 7061 -> 4691 s, shuffle 18.81 -> 9.59 GB, spill 0.00 -> 0.00 GB, read 20.17 -> 10.10 GB, longest task 65 -> 104 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1437 -> 961 s, shuffle 2.39 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 3.35 -> 1.68 GB, longest task 65 -> 49 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -520,26 +520,30 @@ def category_keywords(fact_review: DataFrame, fact_business_category: DataFrame,
 
     Words are counted per business before categories are joined, so no review is repeated per category. Within a
     category all shares have the same denominator, so their exact order is that of whole numbers.
+
+    Categories meet the counts in null-safe joins. A plain join would filter reviews without a business out of its own
+    side before counting; the counts for all reviews would then be other ones, made in another pass over the texts.
     """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
     per_business = (fact_review.select("business_id", F.explode(words).alias("word"))
                     .groupBy("business_id", "word").agg(F.count(F.lit(1)).alias("n")))
     sizes = fact_review.groupBy("business_id").agg(F.count(F.lit(1)).alias("reviews"))
-    categories = fact_business_category.select("category", "business_id").distinct()
-    held = categories.join(sizes, "business_id").groupBy("category").agg(F.sum("reviews").alias("held"))
+    categories = (fact_business_category.where("business_id is not null")
+                  .select("category", F.col("business_id").alias("member")).distinct())
+    of_member = F.col("member").eqNullSafe(F.col("business_id"))
+    held = (categories.join(sizes, of_member).groupBy("category").agg(F.sum("reviews").alias("held"))
+            .crossJoin(sizes.agg(F.sum("reviews").alias("total"))))
     overall = per_business.groupBy("word").agg(F.sum("n").alias("everywhere"))
-    everything = fact_review.agg(F.count(F.lit(1)).alias("total")).first()["total"]
 
-    def exact(c: Column) -> Column:
-        return c.cast("decimal(18, 0)")
+    def exact(c: str) -> Column:
+        return F.col(c).cast("decimal(18, 0)")
 
-    total = exact(F.lit(everything))
-    ahead = exact(F.col("n_reviews")) * total - exact(F.col("everywhere")) * exact(F.col("held"))
-    found = (categories.join(per_business, "business_id").groupBy("category", "word").agg(F.sum("n").alias("n_reviews"))
+    ahead = exact("n_reviews") * exact("total") - exact("everywhere") * exact("held")
+    found = (categories.join(per_business, of_member).groupBy("category", "word").agg(F.sum("n").alias("n_reviews"))
              .join(held, "category").join(overall, "word").withColumn("ahead", ahead).where("ahead > 0"))
     return _ranked_per_group(found, "category", (F.desc("ahead"), F.asc("word")), k).select(
         "category", "rank", "word", "n_reviews",
-        (F.col("ahead").cast("double") / (F.col("held").cast("double") * F.lit(float(everything)))).alias("excess"))
+        (F.col("ahead").cast("double") / (F.col("held").cast("double") * F.col("total").cast("double"))).alias("excess"))
 
 
 def nearest_competitors(dim_business: DataFrame, fact_business_category: DataFrame) -> DataFrame:
