@@ -68,8 +68,15 @@ def candidates(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {table: build(staged[source]) for table, (source, build) in model.BUILDERS.items()}
 
 
+def parse_once(lines: DataFrame, folder: str) -> DataFrame:
+    """The delivery's lines with their parsed fields, stored, as each kind of record and the bad lines are taken from them."""
+    parsed = json_lines.with_parse(lines).drop("line")
+    parsed.write.parquet(f"{folder}/lines")
+    return lines.sparkSession.read.schema(parsed.schema).parquet(f"{folder}/lines")
+
+
 def land(spark: SparkSession, lines: DataFrame, updates: DataFrame, folder: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    """All records of the delivery per kind, and those that count; each line is parsed once.
+    """All records of the delivery per kind, and those that count, from its parsed lines.
 
     Records are in order of their lines; business updates follow, by day.
     """
@@ -95,8 +102,9 @@ def land(spark: SparkSession, lines: DataFrame, updates: DataFrame, folder: str)
 
 def write_versions(wh: Warehouse, delivery: str, lines: DataFrame, updates: DataFrame) -> None:
     """Write every table's next version and name them in the ledger; no table shows its own yet."""
-    spark, entries = wh.spark, []
-    landed, last = land(spark, lines, updates, new_work_dir(spark, "delivery"))
+    spark, entries, folder = wh.spark, [], new_work_dir(wh.spark, "delivery")
+    lines = parse_once(lines, folder)
+    landed, last = land(spark, lines, updates, folder)
     new, everything = candidates(last), candidates(landed)
 
     def note(table: str, rows: DataFrame, added: DataFrame) -> None:

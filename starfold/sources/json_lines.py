@@ -53,7 +53,12 @@ def _is_one_object(line: Column) -> Column:
 
 
 def with_parse(feed_lines: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``fields`` (keys lower-cased -> value text) and ``reason`` (NULL for a good line)."""
+    """Add ``fields`` (keys lower-cased -> value text) and ``reason`` (NULL for a good line).
+
+    Lines that have both already, as they were parsed and stored before, come back as they are.
+    """
+    if {"fields", "reason"} <= set(feed_lines.columns):
+        return feed_lines
     keys = F.when(_is_one_object(F.col(line)), _keys(F.col(line)))
     has_dup = F.size(F.array_distinct(F.transform(keys, lambda k: F.lower(k)))) < F.size(keys)
     fields = F.when(keys.isNotNull() & ~has_dup, _lowered_map(F.col(line)))

@@ -107,3 +107,18 @@ def test_merge_into_a_fact_laid_out_by_day(spark):
     columns = plain.table("fact_review").columns
     assert canon_rows(by_day.table("fact_review").select(columns).collect()) == canon_rows(plain.table("fact_review").collect())
     assert by_day.table("dim_date").agg(F.max("date_id")).first()[0] >= by_day.table("fact_review").agg(F.max("date_id")).first()[0]
+
+
+def test_lines_are_parsed_once(spark, tmp_path):
+    # made-up lines: good ones, one with a key twice, a cut one, one without an id, no line, no feed, an unknown feed
+    lines = spark.createDataFrame([
+        (1, "tip", '{"User_ID": "u", "business_id": "b", "text": "nice", "date": "2020-01-02 03:04:05", "compliment_count": "2"}'),
+        (2, "tip", '{"user_id": "u", "business_id": "b", "text": null}'), (2, "tip", '{"user_id": "u", "business_id": "b", "text": null}'),
+        (3, "user", '{"user_id": "u", "USER_ID": "v"}'), (4, "business", '{"business_id": "b"'), (5, "review", '{"text": "no id"}'),
+        (6, "checkin", None), (7, None, '{"business_id": "b"}'), (8, "photo", '{"business_id": "b"}'),
+        (9, "business", '{"business_id": "b", "name": "", "hours": {"open": 8}}')], "line_id long, feed string, line string")
+    parsed = D.parse_once(lines, str(tmp_path))
+    for made in (D.json_lines.validate_feed_lines, *[lambda x, f=f: D.json_lines.records(x, f, "line_id") for f in D.json_lines.TABLE_OF_FEED]):
+        assert canon_rows(made(parsed).collect()) == canon_rows(made(lines).collect())
+        assert "json" not in made(parsed)._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert D.json_lines.validate_feed_lines(parsed).count() == 4 and D.json_lines.records(parsed, "tip").count() == 3
