@@ -75,12 +75,13 @@ def parse_once(lines: DataFrame, folder: str) -> DataFrame:
     return lines.sparkSession.read.schema(parsed.schema).parquet(f"{folder}/lines")
 
 
-def land(spark: SparkSession, lines: DataFrame, updates: DataFrame, folder: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    """All records of the delivery per kind, and those that count, from its parsed lines.
+def land(spark: SparkSession, lines: DataFrame, updates: DataFrame, folder: str) -> tuple[dict[str, DataFrame], ...]:
+    """Per kind all records of the delivery, those that count, and the ids of these, from its parsed lines.
 
-    Records are in order of their lines; business updates follow, by day.
+    Records are in order of their lines; business updates follow, by day. Ids are stored apart from the records, as
+    Spark goes by the size of the files, texts and all, when it decides whether it can broadcast them.
     """
-    landed, last = {}, {}
+    landed, last, ids = {}, {}, {}
 
     def write(feed: str, kind: str) -> None:
         rows = json_lines.records(lines, feed, "line_id")
@@ -95,33 +96,38 @@ def land(spark: SparkSession, lines: DataFrame, updates: DataFrame, folder: str)
             good = last_good_records(rows, kind)
             good.write.parquet(f"{folder}/last/{kind}")
             last[kind] = spark.read.schema(good.schema).parquet(f"{folder}/last/{kind}")
+            key = KEYED[kind][0]
+            last[kind].select(conform_text(key, ID_WIDTH).alias(key)).write.parquet(f"{folder}/ids/{kind}")
+            ids[kind] = spark.read.schema(f"{key} string").parquet(f"{folder}/ids/{kind}")
 
     run_together([lambda f=f, k=k: write(f, k) for f, k in json_lines.TABLE_OF_FEED.items()])
-    return landed, last
+    return landed, last, ids
 
 
 def write_versions(wh: Warehouse, delivery: str, lines: DataFrame, updates: DataFrame) -> None:
     """Write every table's next version and name them in the ledger; no table shows its own yet."""
     spark, entries, folder = wh.spark, [], new_work_dir(wh.spark, "delivery")
     lines = parse_once(lines, folder)
-    landed, last = land(spark, lines, updates, folder)
+    landed, last, ids = land(spark, lines, updates, folder)
     new, everything = candidates(last), candidates(landed)
 
-    def note(table: str, rows: DataFrame, added: DataFrame) -> None:
+    def note(table: str, rows: DataFrame, added: DataFrame | None = None) -> None:
+        """``added`` are the delivered rows among ``rows``; a table that only gains rows needs no count of them."""
         version = wh.write_version(table, rows)
-        entries.append((delivery, table, version, wh.row_count(table), added.count(), spark.read.parquet(version).count()))
+        before, after = wh.row_count(table), spark.read.parquet(version).count()
+        entries.append((delivery, table, version, before, after - before if added is None else added.count(), after))
 
     def merge(table: str) -> None:
         good, kept = model.split_rejects(new[table], table)[0], wh.table(table)
-        if table in REPLACED_BY:
-            kind = REPLACED_BY[table]
-            key = KEYED[kind][0]
-            kept = kept.join(last[kind].select(conform_text(key, ID_WIDTH).alias(key)), key, "left_anti").select(kept.columns)
+        if table not in REPLACED_BY:
+            return note(table, kept.unionByName(good))
+        kind = REPLACED_BY[table]
+        kept = kept.join(ids[kind], KEYED[kind][0], "left_anti").select(kept.columns)
         note(table, kept.unionByName(good), good)
 
     def quarantine(table: str) -> None:
         rejected, name = model.split_rejects(everything[table], table)[1], f"quarantine_{table}"
-        note(name, wh.table(name).unionByName(rejected), rejected)
+        note(name, wh.table(name).unionByName(rejected))
 
     def calendar() -> None:
         held = wh.table("dim_date")
@@ -130,7 +136,7 @@ def write_versions(wh: Warehouse, delivery: str, lines: DataFrame, updates: Data
                                    (staging.stage_checkins(unnest.unnest_checkins(last["checkins"])), "date"))
         if span:
             days = model.calendar(spark, *span).join(held, "date_id", "left_anti")
-            note("dim_date", held.unionByName(days), days)
+            note("dim_date", held.unionByName(days))
 
     bad = os.path.join(wh.root, "quarantine_feed_lines", f"delivery-{uuid.uuid4().hex[:12]}")
     run_together([lambda: json_lines.validate_feed_lines(lines).write.parquet(bad), calendar,

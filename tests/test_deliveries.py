@@ -122,3 +122,17 @@ def test_lines_are_parsed_once(spark, tmp_path):
         assert canon_rows(made(parsed).collect()) == canon_rows(made(lines).collect())
         assert "json" not in made(parsed)._jdf.queryExecution().optimizedPlan().toString().lower()
     assert D.json_lines.validate_feed_lines(parsed).count() == 4 and D.json_lines.records(parsed, "tip").count() == 3
+
+
+def test_ids_are_as_small_to_spark_as_they_are(spark, tmp_path):
+    # made-up reviews with long texts, each sent twice, and one without an id
+    text = " ".join(str(i * i) for i in range(3000))
+    line = '{"review_id": "%s", "user_id": "u", "business_id": "b", "stars": 4, "date": "2020-01-02 03:04:05", "text": "%s%s"}'
+    rows = [(i, "review", line % (f"r{i % 200}", i, text)) for i in range(400)] + [(400, "review", line % (" ", "", text))]
+    lines = D.parse_once(spark.createDataFrame(rows, "line_id long, feed string, line string"), str(tmp_path))
+    _, last, ids = D.land(spark, lines, spark.createDataFrame([], RAW_SCHEMAS["business_updates"]), str(tmp_path))
+    assert sorted(r.review_id for r in ids["reviews"].collect()) == sorted(f"r{i}" for i in range(200))
+
+    def estimated(rows):
+        return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    assert estimated(ids["reviews"]) * 5 < estimated(last["reviews"].select("review_id"))
